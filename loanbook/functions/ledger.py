@@ -100,6 +100,24 @@ def sum_among(rows: Column, cond: Column, value: str | Column = "amount") -> Col
     return F.sum(F.when(rows, F.when(cond, v).otherwise(F.lit(0))))
 
 
+def cents(value: str | Column = "amount") -> Column:
+    """A money value (two decimals) as an exact count of cents in a long.
+
+    Sums of longs stay in Spark's fast fixed-width aggregation buffers, while
+    a ``decimal(28,2)`` sum is kept as a big decimal per update; summing cents
+    and converting once per group is exact and several times faster.  Under
+    ANSI mode an overflow fails the job rather than wrapping.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return (v * F.lit(100)).cast("long")
+
+
+def from_cents(value: str | Column, to: str = "decimal(28,2)") -> Column:
+    """Cents back to a two-decimal money value (exact)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return (v.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(to)
+
+
 def count_if(cond: Column) -> Column:
     """Rows whose condition is true (NULL counts as false); never NULL."""
     return F.count(F.when(cond, F.lit(1)))

@@ -40,19 +40,22 @@ def balance_columns(as_of, rules: Rules = DEFAULT_RULES):
     """Outstanding and collected figures over a group of charges, before any
     zero default: unpaid principal, interest and balloon, the unpaid
     principal and balloon charge counts, instalments collected, rent still to
-    fall due on or after D, legal and collection fees, and the latest payment."""
+    fall due on or after D, legal and collection fees, and the latest payment.
+    Money sums are exact cents (``ledger.cents``)."""
     unpaid, paid = L.is_unpaid(), L.is_paid()
     prin, intr, ball = L.is_principal(rules), L.is_interest(rules), L.is_balloon(rules)
+    c = L.cents()
     return [
-        L.sum_if(prin & unpaid).alias("remainseed"),
-        L.sum_if(intr & unpaid).alias("remaininterest"),
-        L.sum_if(ball & unpaid).alias("remainremain"),
+        L.sum_if(prin & unpaid, c).alias("remainseed"),
+        L.sum_if(intr & unpaid, c).alias("remaininterest"),
+        L.sum_if(ball & unpaid, c).alias("remainremain"),
         L.count_if(prin & unpaid).alias("unpaid_principal_rows"),
         L.count_if(ball & unpaid).alias("unpaid_balloon_rows"),
-        L.sum_if((prin | intr) & paid).alias("realreceiverefundamount"),
-        L.sum_if((prin | intr | ball) & unpaid & (F.col("repaydate") >= dates.day_start(as_of))).alias("remainamount"),
-        L.sum_if(L.is_legal_fee(rules) & unpaid).alias("legalfee"),
-        L.sum_if(L.is_collection_fee(rules) & unpaid).alias("collectfee"),
+        L.sum_if((prin | intr) & paid, c).alias("realreceiverefundamount"),
+        L.sum_if((prin | intr | ball) & unpaid & (F.col("repaydate") >= dates.day_start(as_of)), c)
+        .alias("remainamount"),
+        L.sum_if(L.is_legal_fee(rules) & unpaid, c).alias("legalfee"),
+        L.sum_if(L.is_collection_fee(rules) & unpaid, c).alias("collectfee"),
         F.max("realpaiddate").alias("recentdeducttime"),
     ]
 
@@ -80,17 +83,18 @@ def loan_balances(eligible: DataFrame, schedule: DataFrame, as_of, rules: Rules
     none = F.col("has_charges").isNull()
     return joined.select(
         "applyid", "applycd",
-        *[F.when(none, F.lit(0)).otherwise(F.col(c)).cast(SUM28).alias(c) for c in _BALANCE_SUMS[:3]],
+        *[F.when(none, F.lit(0)).otherwise(L.from_cents(c)).cast(SUM28).alias(c) for c in _BALANCE_SUMS[:3]],
         F.when(none, F.lit(0)).otherwise(remaining_payments()).cast("int").alias("remaincount"),
-        *[F.when(none, F.lit(0)).otherwise(F.col(c)).cast(SUM28).alias(c) for c in _BALANCE_SUMS[3:]],
+        *[F.when(none, F.lit(0)).otherwise(L.from_cents(c)).cast(SUM28).alias(c) for c in _BALANCE_SUMS[3:]],
         "recentdeducttime",
     )
 
 
 def receivable_columns(rules: Rules = DEFAULT_RULES):
+    """Billed instalments and owed penalty over matured charges, in cents."""
     return [
-        L.sum_if(L.is_principal(rules) | L.is_interest(rules)).alias("receiverefundamount"),
-        L.sum_if(L.is_penalty_owed(rules)).alias("overduefine"),
+        L.sum_if(L.is_principal(rules) | L.is_interest(rules), L.cents()).alias("receiverefundamount"),
+        L.sum_if(L.is_penalty_owed(rules), L.cents()).alias("overduefine"),
     ]
 
 
@@ -103,8 +107,8 @@ def loan_receivables(applications: DataFrame, schedule: DataFrame, as_of,
             .groupBy("applyid").agg(*receivable_columns(rules))
             .join(loans, "applyid", "left_semi")
             .select("applyid",
-                    F.col("receiverefundamount").cast(SUM28).alias("receiverefundamount"),
-                    F.col("overduefine").cast(SUM28).alias("overduefine")))
+                    L.from_cents("receiverefundamount").alias("receiverefundamount"),
+                    L.from_cents("overduefine").alias("overduefine")))
 
 
 def _report_columns(as_of, rules: Rules):
@@ -149,21 +153,23 @@ def loan_position_facts(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES
     prin, intr, ball = L.is_principal(rules), L.is_interest(rules), L.is_balloon(rules)
     matured = L.is_matured(as_of)
     pd = L.is_past_due(as_of)
+    c = L.cents()
     terms = (schedule.where(F.col("applyid").isNotNull())
              .groupBy("applyid", "seqno")
              .agg(*balance_columns(as_of, rules),
-                  L.sum_among(matured, prin | intr).alias("receiverefundamount"),
-                  L.sum_among(matured, L.is_penalty_owed(rules)).alias("overduefine"),
+                  L.sum_among(matured, prin | intr, c).alias("receiverefundamount"),
+                  L.sum_among(matured, L.is_penalty_owed(rules), c).alias("overduefine"),
                   F.min(L.due_day()).alias("term_start"),
                   L.count_if(pd).alias("past_due_rows"),
-                  L.sum_among(pd, prin).alias("due_prin"),
-                  L.sum_among(pd, intr).alias("due_int"),
-                  L.sum_among(pd, ball).alias("due_balloon"),
+                  L.sum_among(pd, prin, c).alias("due_prin"),
+                  L.sum_among(pd, intr, c).alias("due_int"),
+                  L.sum_among(pd, ball, c).alias("due_balloon"),
                   F.min(F.when(pd, F.col("resultflg"))).alias("due_min_flag"),
                   F.max(F.when(pd, L.due_day())).alias("due_last_day"),
                   (L.any_true(L.is_waiver(rules)) & F.col("seqno").isNotNull()).alias("waived"),
                   L.any_true((prin | ball) & paid).alias("repaid")))
     sums = _BALANCE_SUMS + ["receiverefundamount", "overduefine"]
+    money = sums + ["dueseed", "dueinterest", "dueremain"]
     return (terms.groupBy("applyid")
             .agg(*[F.sum(c).alias(c) for c in sums],
                  F.sum("unpaid_principal_rows").alias("unpaid_principal_rows"),
@@ -171,6 +177,7 @@ def loan_position_facts(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES
                  F.max("recentdeducttime").alias("recentdeducttime"),
                  *ops.overdue_rollup_columns(as_of, rules),
                  L.count_if(F.col("repaid") & F.col("seqno").isNotNull()).alias("leasehold"))
+            .withColumns({m: L.from_cents(m) for m in money})
             .withColumn("chuckflg", ops.chuck_flag(rules=rules))
             .withColumn("has_charges", F.lit(True)))
 

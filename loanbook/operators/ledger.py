@@ -72,14 +72,15 @@ def term_facts(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> Data
     and term: a NULL key matches no charge.
     """
     pd = L.is_past_due(as_of)
+    c = L.cents()
     return schedule.groupBy("applyid", "seqno").agg(
         F.min(L.due_day()).alias("term_start"),
         F.count(F.lit(1)).alias("charges"),
         L.count_if(L.is_unpaid()).alias("unpaid"),
         L.count_if(pd).alias("past_due_rows"),
-        L.sum_among(pd, L.is_principal(rules)).alias("due_prin"),
-        L.sum_among(pd, L.is_interest(rules)).alias("due_int"),
-        L.sum_among(pd, L.is_balloon(rules)).alias("due_balloon"),
+        L.sum_among(pd, L.is_principal(rules), c).alias("due_prin"),
+        L.sum_among(pd, L.is_interest(rules), c).alias("due_int"),
+        L.sum_among(pd, L.is_balloon(rules), c).alias("due_balloon"),
         F.min(F.when(pd, F.col("resultflg"))).alias("due_min_flag"),
         F.max(F.when(pd, L.due_day())).alias("due_last_day"),
         (L.any_true(L.is_waiver(rules)) & F.col("applyid").isNotNull()
@@ -130,9 +131,9 @@ def overdue_summary(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) ->
             .select(
                 "applyid",
                 F.col("dueterms").cast("bigint").alias("dueterms"),
-                F.col("dueseed").cast("decimal(28,2)").alias("dueseed"),
-                F.col("dueinterest").cast("decimal(28,2)").alias("dueinterest"),
-                F.col("dueremain").cast("decimal(28,2)").alias("dueremain"),
+                L.from_cents("dueseed").alias("dueseed"),
+                L.from_cents("dueinterest").alias("dueinterest"),
+                L.from_cents("dueremain").alias("dueremain"),
                 "dueseqno", "maxduedate",
                 chuck_flag(rules=rules).alias("chuckflg"),
             ))

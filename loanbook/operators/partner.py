@@ -49,24 +49,26 @@ def partner_term_rollup(terms: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -
     return (terms.groupBy("applyid", "applycd")
             .agg(L.count_if(st == rules.overdue_status).alias("dueterms"),
                  L.count_if(open_).alias("remaincount"),
-                 L.sum_if(open_, F.col("termnomprin") + F.col("termovdprin")).alias("remainseed"),
-                 L.sum_if(open_, F.col("termnomint") + F.col("termovdint")).alias("remaininterest"),
+                 L.sum_if(open_, L.cents(F.col("termnomprin") + F.col("termovdprin"))).alias("remainseed"),
+                 L.sum_if(open_, L.cents(F.col("termnomint") + F.col("termovdint"))).alias("remaininterest"),
                  L.count_if(st == rules.settled_status).alias("leasehold"),
                  L.sum_if(F.col("termenddate") >= d,
-                          F.col("termnomprin") + F.col("termnomint")
-                          + F.col("termovdprin") + F.col("termovdint")).alias("remainamount"),
-                 L.sum_if(ended, F.col("termnomprin") + F.col("termnomint")
-                          + F.col("paidprinbal") + F.col("paidintbal")).alias("receiverefundamount"),
-                 L.sum_if(ended, F.col("paidprinbal") + F.col("paidintbal")).alias("realreceiverefundamount"),
+                          L.cents(F.col("termnomprin") + F.col("termnomint")
+                                  + F.col("termovdprin") + F.col("termovdint"))).alias("remainamount"),
+                 L.sum_if(ended, L.cents(F.col("termnomprin") + F.col("termnomint")
+                                         + F.col("paidprinbal") + F.col("paidintbal"))).alias("receiverefundamount"),
+                 L.sum_if(ended, L.cents(F.col("paidprinbal") + F.col("paidintbal"))).alias("realreceiverefundamount"),
                  F.min(F.when(arrears, F.col("termenddate"))).alias("duedate"),
                  F.min(F.when(arrears, F.col("termno"))).alias("dueseqno"),
                  F.max(F.when(arrears, F.col("termenddate"))).alias("maxduedate"))
             .select("applyid", "applycd",
                     F.col("dueterms").cast("bigint"), F.col("remaincount").cast("bigint"),
-                    F.col("remainseed").cast(SUM28), F.col("remaininterest").cast(SUM28),
+                    L.from_cents("remainseed").alias("remainseed"),
+                    L.from_cents("remaininterest").alias("remaininterest"),
                     F.col("leasehold").cast("bigint"),
-                    F.col("remainamount").cast(SUM28), F.col("receiverefundamount").cast(SUM28),
-                    F.col("realreceiverefundamount").cast(SUM28),
+                    L.from_cents("remainamount").alias("remainamount"),
+                    L.from_cents("receiverefundamount").alias("receiverefundamount"),
+                    L.from_cents("realreceiverefundamount").alias("realreceiverefundamount"),
                     "duedate", "dueseqno", "maxduedate",
                     F.datediff(d, F.col("duedate")).alias("overduedays")))
 

@@ -34,14 +34,35 @@ def publish_table(df: DataFrame, table: str) -> None:
     An absent table is created with the report's schema.
     """
     spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        try:
+            df.write.format("parquet").saveAsTable(table)
+            return
+        except Exception as e:
+            if "LOCATION_ALREADY_EXISTS" not in str(e):
+                raise
+            # The catalog forgot the table but its managed folder remains (a
+            # session-scoped catalog): register the table over that folder,
+            # then replace its rows below.
+            spark.catalog.createTable(table, path=_managed_location(spark, table),
+                                      source="parquet", schema=df.schema)
     if spark.catalog.tableExists(table):
         target = spark.table(table).schema
         have = set(df.columns)
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in have
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
         df.select(*cols).write.insertInto(table, overwrite=True)
+
+
+def _managed_location(spark: SparkSession, table: str) -> str:
+    """Where Spark keeps a managed table: its database folder plus its name."""
+    parts = table.split(".")
+    name = parts[-1]
+    if len(parts) > 1:
+        base = spark.catalog.getDatabase(parts[-2]).locationUri
     else:
-        df.write.format("parquet").saveAsTable(table)
+        base = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    return base.rstrip("/") + "/" + name
 
 
 def write_dated_partition(df: DataFrame, folder: str, as_of, column: str = "as_of") -> None:
