@@ -70,16 +70,18 @@ _BALANCE_SUMS = ["remainseed", "remaininterest", "remainremain", "realreceiveref
                  "remainamount", "legalfee", "collectfee"]
 
 
-def loan_balances(eligible: DataFrame, schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Outstanding and collected amounts per eligible loan on D, before zero defaults.
-
-    A loan with no charges gets zero sums and no payment time, exactly as a
-    sum over its single charge-less row would.
-    """
-    per_loan = (schedule.where(F.col("applyid").isNotNull())
-                .groupBy("applyid").agg(*balance_columns(as_of, rules))
-                .withColumn("has_charges", F.lit(True)))
-    joined = eligible.select("applyid", "applycd").join(per_loan, "applyid", "left")
+def ledger_balances(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``balance_columns`` per loan id over the whole ledger (cents)."""
+    return (schedule.where(F.col("applyid").isNotNull())
+            .groupBy("applyid").agg(*balance_columns(as_of, rules)))
+
+
+def balances_for_loans(eligible: DataFrame, per_loan: DataFrame) -> DataFrame:
+    """Attach per-loan ledger balances to eligible loans; a loan absent from
+    the ledger gets zero sums and no payment time, exactly as a sum over its
+    single charge-less row would."""
+    joined = eligible.select("applyid", "applycd").join(
+        per_loan.withColumn("has_charges", F.lit(True)), "applyid", "left")
     none = F.col("has_charges").isNull()
     return joined.select(
         "applyid", "applycd",
@@ -90,6 +92,12 @@ def loan_balances(eligible: DataFrame, schedule: DataFrame, as_of, rules: Rules
     )
 
 
+def loan_balances(eligible: DataFrame, schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Outstanding and collected amounts per eligible loan on D, before zero
+    defaults.  The ledger is aggregated per loan first, then joined."""
+    return balances_for_loans(eligible, ledger_balances(schedule, as_of, rules))
+
+
 def receivable_columns(rules: Rules = DEFAULT_RULES):
     """Billed instalments and owed penalty over matured charges, in cents."""
     return [

@@ -115,16 +115,8 @@ def chuck_flag(min_flag: str = "due_min_flag", rules: Rules = DEFAULT_RULES):
     return F.when(F.col(min_flag) == rules.card_batch_flag, F.lit(1)).otherwise(F.lit(0))
 
 
-def overdue_summary(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Arrears per loan on D over its overdue, non-waived charges.
-
-    dueterms counts overdue terms; dueseed, dueinterest and dueremain add the
-    principal, interest and balloon among those charges (any pay type makes a
-    term overdue); dueseqno is the first overdue term, maxduedate the latest
-    due day, chuckflg 1 when the lowest flag is the card-batch flag.  Loans
-    without overdue terms are absent.
-    """
-    terms = term_facts(schedule, as_of, rules)
+def overdue_summary_from_terms(terms: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per-loan arrears from ``term_facts`` rows (see ``overdue_summary``)."""
     return (terms.where(_late(rules))
             .groupBy("applyid")
             .agg(*overdue_rollup_columns(as_of, rules)[:7])
@@ -139,6 +131,18 @@ def overdue_summary(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) ->
             ))
 
 
+def overdue_summary(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Arrears per loan on D over its overdue, non-waived charges.
+
+    dueterms counts overdue terms; dueseed, dueinterest and dueremain add the
+    principal, interest and balloon among those charges (any pay type makes a
+    term overdue); dueseqno is the first overdue term, maxduedate the latest
+    due day, chuckflg 1 when the lowest flag is the card-batch flag.  Loans
+    without overdue terms are absent.
+    """
+    return overdue_summary_from_terms(term_facts(schedule, as_of, rules), as_of, rules)
+
+
 def term_ageing(schedule: DataFrame, as_of) -> DataFrame:
     """Start (earliest due day over all charges) and age on D of every term."""
     return (schedule.groupBy("applyid", "seqno")

@@ -41,6 +41,12 @@ def partner_term_rollup(terms: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -
     and first term of arrears follow amounts, while ``dueterms`` follows
     status, so the two can disagree.  An addition with a NULL part is NULL.
     """
+    return finish_partner_rollup(partner_term_aggregates(terms, as_of, rules), as_of)
+
+
+def partner_term_aggregates(terms: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The grouped part of ``partner_term_rollup``: counts, cent sums and
+    arrears extremes per (applyid, applycd), all mergeable across batches."""
     st = F.col("status")
     d = dates.date_lit(as_of)
     open_ = st != rules.settled_status
@@ -60,8 +66,13 @@ def partner_term_rollup(terms: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -
                  L.sum_if(ended, L.cents(F.col("paidprinbal") + F.col("paidintbal"))).alias("realreceiverefundamount"),
                  F.min(F.when(arrears, F.col("termenddate"))).alias("duedate"),
                  F.min(F.when(arrears, F.col("termno"))).alias("dueseqno"),
-                 F.max(F.when(arrears, F.col("termenddate"))).alias("maxduedate"))
-            .select("applyid", "applycd",
+                 F.max(F.when(arrears, F.col("termenddate"))).alias("maxduedate")))
+
+
+def finish_partner_rollup(agg: DataFrame, as_of) -> DataFrame:
+    """Types, money and days overdue of ``partner_term_aggregates`` rows."""
+    d = dates.date_lit(as_of)
+    return (agg.select("applyid", "applycd",
                     F.col("dueterms").cast("bigint"), F.col("remaincount").cast("bigint"),
                     L.from_cents("remainseed").alias("remainseed"),
                     L.from_cents("remaininterest").alias("remaininterest"),

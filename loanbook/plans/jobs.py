@@ -337,3 +337,44 @@ def backfill_report_history(spark, source) -> DataFrame:
     return daily.backfill_report_history(t, quality.snapshot_days(t.applications))
 
 
+
+
+# ---- streams --------------------------------------------------------------
+
+def _stream_state(spark, source, name) -> str:
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    return sinks.checkpoint_dir(spark).rstrip("/") + f"/streams/{name}_{tag}"
+
+
+def overdue_summary_stream(spark, source, as_of=None) -> DataFrame:
+    """Run the ledger as a stream through the overdue rollup; return its state."""
+    from loanbook.sources.tables import table_path
+    from loanbook.streaming import rollups
+    d = _day(spark, source, as_of)
+    return rollups.overdue_summary_stream(spark, table_path(source, "repay_schedule"),
+                                          _stream_state(spark, source, f"overdue_summary_{d}"), d)
+
+
+def loan_balances_stream(spark, source, as_of=None) -> DataFrame:
+    from loanbook.sources.tables import table_path
+    from loanbook.streaming import rollups
+    d = _day(spark, source, as_of)
+    t = _tables(spark, source)
+    eligible = loans.eligible_in_house_loans(t.applications, t.exclusions, d)
+    return rollups.loan_balances_stream(spark, table_path(source, "repay_schedule"),
+                                        _stream_state(spark, source, f"loan_balances_{d}"), eligible, d)
+
+
+def partner_term_rollup_stream(spark, source, as_of=None) -> DataFrame:
+    from loanbook.sources.tables import table_path
+    from loanbook.streaming import rollups
+    d = _day(spark, source, as_of)
+    return rollups.partner_term_rollup_stream(spark, table_path(source, "partner_terms"),
+                                              _stream_state(spark, source, f"partner_term_rollup_{d}"), d)
+
+
+def latest_loan_state_stream(spark, source) -> DataFrame:
+    from loanbook.sources.tables import table_path
+    from loanbook.streaming import rollups
+    return rollups.latest_loan_state_stream(spark, table_path(source, "loan_applications"),
+                                            _stream_state(spark, source, "latest_loan_state"))
