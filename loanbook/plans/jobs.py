@@ -378,3 +378,10 @@ def latest_loan_state_stream(spark, source) -> DataFrame:
     from loanbook.streaming import rollups
     return rollups.latest_loan_state_stream(spark, table_path(source, "loan_applications"),
                                             _stream_state(spark, source, "latest_loan_state"))
+
+
+def delinquency_propensity(spark, source, as_of=None) -> DataFrame:
+    """Score each open loan of D by its instalment history as known on D."""
+    from loanbook.operators import propensity
+    t = _tables(spark, source)
+    return propensity.delinquency_propensity(t.applications, t.schedule, _day(spark, source, as_of))
