@@ -25,9 +25,21 @@ SUM28 = "decimal(28,2)"
 
 def loan_charges(eligible: DataFrame, schedule: DataFrame) -> DataFrame:
     """Every ledger charge of each eligible loan; a loan without charges keeps
-    one row with NULL charge columns.  The loan's own code is shown."""
-    charges = schedule.drop("applycd")
-    return eligible.select("applyid", "applycd").join(charges, "applyid", "left").select(*ops.LEDGER_COLUMNS)
+    one row with NULL charge columns.  The loan's own code is shown.
+
+    Written as an inner join plus the charge-less loans, not as a left join:
+    adaptive execution can split a loan with a huge share of the ledger
+    across tasks in an inner join, but never on the outer side's partner.
+    The charge-less loans come from an anti join against distinct loan ids,
+    which Spark pre-aggregates before the shuffle.
+    """
+    loans = eligible.select("applyid", "applycd")
+    charges = schedule.drop("applycd").join(loans, "applyid", "inner").select(*ops.LEDGER_COLUMNS)
+    ids = schedule.select("applyid").where(F.col("applyid").isNotNull()).distinct()
+    empty = loans.join(ids, "applyid", "left_anti").select(
+        "applyid", "applycd",
+        *[F.lit(None).cast(schedule.schema[c].dataType).alias(c) for c in ops.LEDGER_COLUMNS[2:]])
+    return charges.unionByName(empty)
 
 
 def loan_matured_charges(applications: DataFrame, schedule: DataFrame, as_of) -> DataFrame:
