@@ -67,13 +67,22 @@ def eligible_snapshot_rows(applications: DataFrame, exclusions, as_of,
 
 def eligible_in_house_loans(applications: DataFrame, exclusions, as_of,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct (applyid, applycd) of open in-house loans of D with a code not excluded."""
-    return eligible_snapshot_rows(applications, exclusions, as_of, rules).select("applyid", "applycd").distinct()
+    """Distinct (applyid, applycd) of open in-house loans of D with a code not excluded.
+
+    The rows are hash-partitioned by applyid before deduplication: a snapshot
+    holds about one row per loan, so pre-aggregating would save nothing, and
+    the same partitioning then serves the join with per-loan ledger figures
+    without a second shuffle.
+    """
+    return (eligible_snapshot_rows(applications, exclusions, as_of, rules)
+            .select("applyid", "applycd").repartition("applyid").distinct())
 
 
 def eligible_with_institution(applications: DataFrame, exclusions, as_of,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Eligible pairs with the lowest institution code among their eligible rows."""
+    """Eligible pairs with the lowest institution code among their eligible rows
+    (partitioned by applyid, as ``eligible_in_house_loans``)."""
     return (eligible_snapshot_rows(applications, exclusions, as_of, rules)
+            .select("applyid", "applycd", "fininstid").repartition("applyid")
             .groupBy("applyid", "applycd")
             .agg(F.min("fininstid").alias("fininstid")))

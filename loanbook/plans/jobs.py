@@ -29,14 +29,24 @@ def _tables(spark: SparkSession, source: str) -> LoanTables:
 
 def latest_snapshot_day(spark: SparkSession, source: str):
     """The latest ``dt`` of the application snapshots (one small aggregate)."""
-    v = read_table(spark, source, "loan_applications").agg(F.max("dt")).first()[0]
+    return _latest_day(read_table(spark, source, "loan_applications"))
+
+
+def _latest_day(applications: DataFrame):
+    v = applications.agg(F.max("dt")).first()[0]
     if v is None:
         raise ValueError("loan_applications holds no snapshot")
     return as_date(v)
 
 
-def _day(spark, source, as_of):
-    return as_date(as_of) if as_of is not None else latest_snapshot_day(spark, source)
+def _day(spark, source, as_of, tables: LoanTables | None = None):
+    """D: the given date, or the latest snapshot day (from ``tables`` when the
+    caller has already read them)."""
+    if as_of is not None:
+        return as_date(as_of)
+    if tables is not None:
+        return _latest_day(tables.applications)
+    return latest_snapshot_day(spark, source)
 
 
 def _two_days(spark, source, d1, d2):
@@ -78,12 +88,13 @@ def read_partner_terms(spark, source) -> DataFrame:
 # ---- snapshot and ledger operators --------------------------------------
 
 def open_loans(spark, source, as_of=None) -> DataFrame:
-    return loans.open_loans(_tables(spark, source).applications, _day(spark, source, as_of))
+    t = _tables(spark, source)
+    return loans.open_loans(t.applications, _day(spark, source, as_of, t))
 
 
 def eligible_in_house_loans(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
-    return loans.eligible_in_house_loans(t.applications, t.exclusions, _day(spark, source, as_of))
+    return loans.eligible_in_house_loans(t.applications, t.exclusions, _day(spark, source, as_of, t))
 
 
 def normalize_schedule(spark, source) -> DataFrame:
@@ -154,30 +165,30 @@ def payments_after_as_of(spark, source, as_of=None) -> DataFrame:
 
 def loan_charges(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
-    d = _day(spark, source, as_of)
+    d = _day(spark, source, as_of, t)
     return in_house.loan_charges(loans.eligible_in_house_loans(t.applications, t.exclusions, d), t.schedule)
 
 
 def loan_matured_charges(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
-    return in_house.loan_matured_charges(t.applications, t.schedule, _day(spark, source, as_of))
+    return in_house.loan_matured_charges(t.applications, t.schedule, _day(spark, source, as_of, t))
 
 
 def loan_balances(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
-    d = _day(spark, source, as_of)
+    d = _day(spark, source, as_of, t)
     return in_house.loan_balances(loans.eligible_in_house_loans(t.applications, t.exclusions, d), t.schedule, d)
 
 
 def loan_receivables(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
-    return in_house.loan_receivables(t.applications, t.schedule, _day(spark, source, as_of))
+    return in_house.loan_receivables(t.applications, t.schedule, _day(spark, source, as_of, t))
 
 
 def in_house_positions(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
     return report.conform_result(
-        in_house.in_house_positions(t.applications, t.schedule, t.exclusions, _day(spark, source, as_of)))
+        in_house.in_house_positions(t.applications, t.schedule, t.exclusions, _day(spark, source, as_of, t)))
 
 
 # ---- partner book -------------------------------------------------------
@@ -193,7 +204,7 @@ def partner_term_rollup(spark, source, as_of=None) -> DataFrame:
 def partner_positions(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
     return report.conform_result(partner.partner_positions(
-        t.partner_terms, t.partner_summary, t.exclusions, _day(spark, source, as_of)))
+        t.partner_terms, t.partner_summary, t.exclusions, _day(spark, source, as_of, t)))
 
 
 def partner_summary_reconciliation(spark, source) -> DataFrame:
@@ -209,11 +220,13 @@ def partner_join_orphans(spark, source) -> DataFrame:
 
 def delinquency_report(spark, source, as_of=None) -> DataFrame:
     """The flagship: the per-loan balance and arrears report for D."""
-    return report.delinquency_report(_tables(spark, source), _day(spark, source, as_of))
+    t = _tables(spark, source)
+    return report.delinquency_report(t, _day(spark, source, as_of, t))
 
 
 def _tagged(spark, source, as_of=None) -> DataFrame:
-    return report.delinquency_report(_tables(spark, source), _day(spark, source, as_of), tagged=True)
+    t = _tables(spark, source)
+    return report.delinquency_report(t, _day(spark, source, as_of, t), tagged=True)
 
 
 def contract_violations(spark, source, as_of=None) -> DataFrame:
@@ -267,7 +280,8 @@ def quarantine_partner_terms(spark, source) -> DataFrame:
 
 
 def duplicate_snapshot_loans(spark, source, as_of=None) -> DataFrame:
-    return quality.duplicate_snapshot_loans(_tables(spark, source).applications, _day(spark, source, as_of))
+    apps = read_table(spark, source, "loan_applications")
+    return quality.duplicate_snapshot_loans(apps, as_date(as_of) if as_of is not None else _latest_day(apps))
 
 
 def snapshot_coverage(spark, source, start=None, end=None) -> DataFrame:
@@ -286,7 +300,7 @@ def snapshot_changes(spark, source, day1=None, day2=None) -> DataFrame:
 
 def closed_loans_with_balance(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
-    return quality.closed_loans_with_balance(t.applications, t.schedule, _day(spark, source, as_of))
+    return quality.closed_loans_with_balance(t.applications, t.schedule, _day(spark, source, as_of, t))
 
 
 def ledger_orphan_charges(spark, source) -> DataFrame:
@@ -358,8 +372,8 @@ def overdue_summary_stream(spark, source, as_of=None) -> DataFrame:
 def loan_balances_stream(spark, source, as_of=None) -> DataFrame:
     from loanbook.sources.tables import table_path
     from loanbook.streaming import rollups
-    d = _day(spark, source, as_of)
     t = _tables(spark, source)
+    d = _day(spark, source, as_of, t)
     eligible = loans.eligible_in_house_loans(t.applications, t.exclusions, d)
     return rollups.loan_balances_stream(spark, table_path(source, "repay_schedule"),
                                         _stream_state(spark, source, f"loan_balances_{d}"), eligible, d)
@@ -384,4 +398,4 @@ def delinquency_propensity(spark, source, as_of=None) -> DataFrame:
     """Score each open loan of D by its instalment history as known on D."""
     from loanbook.operators import propensity
     t = _tables(spark, source)
-    return propensity.delinquency_propensity(t.applications, t.schedule, _day(spark, source, as_of))
+    return propensity.delinquency_propensity(t.applications, t.schedule, _day(spark, source, as_of, t))

@@ -11,7 +11,6 @@ pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,13 @@ class MissingColumnsError(ValueError):
 
 
 def _conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
-    present = {c.lower() for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    found = {f.name.lower(): f for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name.lower() not in found]
     if missing:
         raise MissingColumnsError(f"{what} lacks required columns {missing}")
     cols = []
     for f in schema.fields:
-        src = df.schema[f.name].dataType if f.name in df.columns else None
+        src = found[f.name.lower()].dataType
         c = F.col(f.name)
         if src != f.dataType:
             # Text times are read leniently: an empty or malformed value is NULL.
@@ -85,26 +84,62 @@ def read_contract_exclusions(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "contract_exclusions")
 
 
-@dataclass(frozen=True)
 class LoanTables:
-    """The five inputs of the report, read lazily with declared schemas.
+    """The five inputs of the report.
 
+    Built either from DataFrames (in the order applications, schedule,
+    partner_terms, partner_summary, exclusions) or with ``LoanTables.read``,
+    which reads each table with its declared schema on first use, so a job
+    touching two tables lists and inspects only those two.
     ``applications`` holds every snapshot day; operators select the day of D
     themselves.
     """
 
-    applications: DataFrame
-    schedule: DataFrame
-    partner_terms: DataFrame
-    partner_summary: DataFrame
-    exclusions: DataFrame
+    _NAMES = {
+        "applications": "loan_applications",
+        "schedule": "repay_schedule",
+        "partner_terms": "partner_terms",
+        "partner_summary": "partner_summary",
+        "exclusions": "contract_exclusions",
+    }
+
+    def __init__(self, applications: DataFrame | None = None, schedule: DataFrame | None = None,
+                 partner_terms: DataFrame | None = None, partner_summary: DataFrame | None = None,
+                 exclusions: DataFrame | None = None, *, spark: SparkSession | None = None,
+                 source: str | None = None):
+        self._frames = {"applications": applications, "schedule": schedule, "partner_terms": partner_terms,
+                        "partner_summary": partner_summary, "exclusions": exclusions}
+        self._spark, self._source = spark, source
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "LoanTables":
-        return cls(
-            applications=read_table(spark, source, "loan_applications"),
-            schedule=read_table(spark, source, "repay_schedule"),
-            partner_terms=read_table(spark, source, "partner_terms"),
-            partner_summary=read_table(spark, source, "partner_summary"),
-            exclusions=read_table(spark, source, "contract_exclusions"),
-        )
+        return cls(spark=spark, source=source)
+
+    def _get(self, attr: str) -> DataFrame:
+        df = self._frames[attr]
+        if df is None:
+            if self._source is None:
+                raise ValueError(f"no {attr} table given")
+            df = read_table(self._spark, self._source, self._NAMES[attr])
+            self._frames[attr] = df
+        return df
+
+    @property
+    def applications(self) -> DataFrame:
+        return self._get("applications")
+
+    @property
+    def schedule(self) -> DataFrame:
+        return self._get("schedule")
+
+    @property
+    def partner_terms(self) -> DataFrame:
+        return self._get("partner_terms")
+
+    @property
+    def partner_summary(self) -> DataFrame:
+        return self._get("partner_summary")
+
+    @property
+    def exclusions(self) -> DataFrame:
+        return self._get("exclusions")
