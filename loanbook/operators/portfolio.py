@@ -124,3 +124,15 @@ def report_daily_changes(report_d1: DataFrame, report_d2: DataFrame) -> DataFram
                     F.coalesce("in_d2", F.lit(False)).alias("in_d2"),
                     F.col("dueterms_d1").cast("int"), F.col("overduedays_d1").cast("int"),
                     F.col("dueterms_d2").cast("int"), F.col("overduedays_d2").cast("int"))
+
+
+def newly_overdue_loans(report_d1: DataFrame, report_d2: DataFrame) -> DataFrame:
+    """Report rows of D2 in arrears (dueterms > 0) whose (applyid, applycd) was
+    not in arrears on D1: absent then, or with no overdue term.  This is the
+    day's intake for collections, with the overdue amounts and age."""
+    before = (report_d1.where(F.col("dueterms") > 0).select("applyid", "applycd").distinct())
+    now = report_d2.where(F.col("dueterms") > 0)
+    fresh = now.join(before, (now["applyid"].eqNullSafe(before["applyid"]))
+                     & (now["applycd"].eqNullSafe(before["applycd"])), "left_anti")
+    return fresh.select("applyid", "applycd", "dueterms", "dueseqno", "duedate", "overduedays",
+                        "dueseed", "dueinterest", "dueremain", "overduefine")

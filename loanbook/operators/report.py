@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook import schemas
@@ -56,13 +56,12 @@ def contract_violations(report: DataFrame) -> DataFrame:
     date text over 10 characters.  Empty output means the report can be
     published.
     """
-    counts = (report.where(F.col("applyid").isNotNull())
-              .groupBy("applyid").agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") > 1))
-    tagged = report.join(counts, "applyid", "left")
+    # Rows per loan id by a window: one shuffle by applyid, and the report is
+    # computed once instead of being joined with an aggregate of itself.
+    tagged = report.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("applyid")))
     checks = [
         ("null_applyid", F.col("applyid").isNull()),
-        ("repeated_applyid", F.col("_rows").isNotNull()),
+        ("repeated_applyid", F.col("applyid").isNotNull() & (F.col("_rows") > 1)),
         ("applyid_range", (F.col("applyid") < -2147483648) | (F.col("applyid") > 2147483647)),
         ("applycd_length", F.char_length("applycd") > 20),
         ("duedate_length", F.char_length("duedate") > 10),

@@ -399,3 +399,11 @@ def delinquency_propensity(spark, source, as_of=None) -> DataFrame:
     from loanbook.operators import propensity
     t = _tables(spark, source)
     return propensity.delinquency_propensity(t.applications, t.schedule, _day(spark, source, as_of, t))
+
+
+def newly_overdue_loans(spark, source, d1=None, d2=None) -> DataFrame:
+    """Loans in arrears on D2 that were not in arrears on D1 (default: the last
+    two snapshot days)."""
+    a, b = _two_days(spark, source, d1, d2)
+    t = _tables(spark, source)
+    return portfolio.newly_overdue_loans(report.delinquency_report(t, a), report.delinquency_report(t, b))
