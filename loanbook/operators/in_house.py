@@ -229,21 +229,47 @@ def in_house_positions(applications: DataFrame, schedule: DataFrame, exclusions,
     return filled.select(*out)
 
 
+def attach_receivables(balances: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Balances with each loan's receivables (NULL when it has no matured charge)."""
+    return balances.join(receivables, "applyid", "left")
+
+
+def attach_overdue(df: DataFrame, overdue: DataFrame) -> DataFrame:
+    """Add each loan's arrears figures (NULL when it has no overdue term)."""
+    return df.join(overdue, "applyid", "left")
+
+
+def attach_first_overdue_term(df: DataFrame, ageing: DataFrame) -> DataFrame:
+    """Add the start of the loan's first overdue term (``dueseqno``) from the
+    per-term ageing: a two-key lookup on (applyid, dueseqno = seqno)."""
+    start = ageing.select("applyid", F.col("seqno").alias("dueseqno"), "duedate")
+    return df.join(start, ["applyid", "dueseqno"], "left")
+
+
+def attach_paid_terms(df: DataFrame, paid: DataFrame) -> DataFrame:
+    """Add the number of repaid terms."""
+    return df.join(paid, "applyid", "left")
+
+
+def fill_in_house_defaults(df: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The in-house report columns: legalfee, collectfee, overduefine,
+    receiverefundamount, chuckflg, dueterms and leasehold turn NULL into 0,
+    the rest keep NULL; money as double, dates as yyyy-MM-dd text."""
+    return df.select(*_report_columns(as_of, rules))
+
+
 def in_house_positions_staged(applications: DataFrame, schedule: DataFrame, exclusions, as_of,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The same rows as ``in_house_positions`` by composing the staged operators
     (balances, receivables, overdue summary, first overdue term's age, repaid
     terms) with left joins on applyid.  Kept to prove the one-pass plan."""
     eligible = eligible_in_house_loans(applications, exclusions, as_of, rules)
-    balances = loan_balances(eligible, schedule, as_of, rules)
-    receivables = loan_receivables(applications, schedule, as_of, rules)
-    overdue = ops.overdue_summary(schedule, as_of, rules)
-    ageing = ops.term_ageing(schedule, as_of).select(
-        "applyid", F.col("seqno").alias("dueseqno"), "duedate")
-    paid = ops.paid_term_count(schedule, rules)
-    joined = (balances
-              .join(receivables, "applyid", "left")
-              .join(overdue, "applyid", "left")
-              .join(ageing, ["applyid", "dueseqno"], "left")
-              .join(paid, "applyid", "left"))
-    return joined.select(*_report_columns(as_of, rules))
+    joined = attach_paid_terms(
+        attach_first_overdue_term(
+            attach_overdue(
+                attach_receivables(loan_balances(eligible, schedule, as_of, rules),
+                                   loan_receivables(applications, schedule, as_of, rules)),
+                ops.overdue_summary(schedule, as_of, rules)),
+            ops.term_ageing(schedule, as_of)),
+        ops.paid_term_count(schedule, rules))
+    return fill_in_house_defaults(joined, as_of, rules)

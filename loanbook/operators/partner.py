@@ -99,6 +99,15 @@ def partner_positions(terms: DataFrame, summary: DataFrame, exclusions, as_of,
     dueterms and leasehold turn NULL into 0.
     """
     joined = join_partner_summary(partner_term_rollup(terms, as_of, rules), partner_arrears(summary))
+    aligned = align_partner_columns(joined, rules, with_institution)
+    return exclude_contracts(aligned, exclusions, rules)
+
+
+def align_partner_columns(joined: DataFrame, rules: Rules = DEFAULT_RULES,
+                          with_institution: bool = False) -> DataFrame:
+    """Partner rows in the report's 23 columns: constants and NULLs where the
+    partner has no such figure, zero defaults for overduefine,
+    receiverefundamount, dueterms and leasehold, dates as text."""
     zero = F.lit(0)
     cols = [
         "applyid", "applycd",
@@ -126,7 +135,7 @@ def partner_positions(terms: DataFrame, summary: DataFrame, exclusions, as_of,
     ]
     if with_institution:
         cols.append(F.lit(rules.partner_institution).cast("int").alias("fininstid"))
-    return exclude_contracts(joined.select(*cols), exclusions, rules)
+    return joined.select(*cols)
 
 
 def partner_summary_reconciliation(summary: DataFrame, terms: DataFrame) -> DataFrame:

@@ -407,3 +407,29 @@ def newly_overdue_loans(spark, source, d1=None, d2=None) -> DataFrame:
     a, b = _two_days(spark, source, d1, d2)
     t = _tables(spark, source)
     return portfolio.newly_overdue_loans(report.delinquency_report(t, a), report.delinquency_report(t, b))
+
+
+def in_house_loans(spark, source, as_of=None) -> DataFrame:
+    """Open snapshot rows of D of the in-house institutions, any code."""
+    t = _tables(spark, source)
+    return loans.in_house_loans(loans.open_loans(t.applications, _day(spark, source, as_of, t)))
+
+
+def exclude_contracts(spark, source, as_of=None) -> DataFrame:
+    """Open in-house snapshot rows of D without NULL or listed contract codes."""
+    t = _tables(spark, source)
+    return loans.eligible_snapshot_rows(t.applications, t.exclusions, _day(spark, source, as_of, t))
+
+
+def drop_waived_terms(spark, source, as_of=None) -> DataFrame:
+    """Past-due charges of D with every charge of a waived term removed."""
+    s = read_schedule(spark, source)
+    d = _day(spark, source, as_of)
+    return ledger.drop_waived_terms(ledger.past_due_charges(s, d), ledger.waived_terms(s))
+
+
+def join_partner_summary(spark, source, as_of=None) -> DataFrame:
+    """Partner rollup rows paired with every summary row of their loan."""
+    d = _day(spark, source, as_of)
+    return partner.join_partner_summary(partner.partner_term_rollup(read_partner_terms(spark, source), d),
+                                        partner.partner_arrears(read_partner_summary(spark, source)))
