@@ -105,10 +105,34 @@ def overdue_summary_stream(spark: SparkSession, ledger_path: str, state_dir: str
     ``waived`` flag, and the term drops out of the loan's arrears.
     """
     stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
-    run_to_log(ledger.term_facts(stream, as_of, rules), state_dir)
+    term_schema = _term_schema(spark, as_of, rules)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # The loans whose terms this batch changed, recomputed from the log,
+        # are the batch's updated result rows.
+        touched = batch.select("applyid").distinct()
+        rows = _read_log(spark, state_dir, term_schema)
+        terms = rows.join(touched, rows["applyid"].eqNullSafe(touched["applyid"]), "left_semi")
+        values = [f.name for f in term_schema.fields if f.name not in ("applyid", "seqno")]
+        latest = terms.groupBy("applyid", "seqno").agg(F.max_by(F.struct(*values), "batch_id").alias("v")) \
+            .select("applyid", "seqno", *[F.col("v")[c].alias(c) for c in values])
+        # A loan whose last overdue term was waived in this batch is emitted
+        # with dueterms 0, so readers of the changes can drop it.
+        updated = ledger.overdue_summary_from_terms(latest, as_of, rules)
+        gone = touched.join(updated, touched["applyid"].eqNullSafe(updated["applyid"]), "left_anti") \
+            .select("applyid", F.lit(0).cast("bigint").alias("dueterms"))
+        (updated.unionByName(gone, allowMissingColumns=True)
+         .write.mode("overwrite").parquet(os.path.join(state_dir, "emitted", f"batch_id={batch_id}")))
+
+    run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, on_batch=emit)
     return overdue_summary_state(spark, state_dir, as_of, rules)
 
 
+def emitted_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The per-loan rows each micro-batch emitted, with its ``batch_id``."""
+    return spark.read.parquet(os.path.join(state_dir, "emitted"))
+
+
 def _term_schema(spark, as_of, rules):
     return ledger.term_facts(spark.createDataFrame([], schemas.SCHEDULE), as_of, rules).schema
 
@@ -185,7 +209,7 @@ def eligible_loans(applications: DataFrame, exclusions, as_of, rules: Rules = DE
 
 __all__ = [
     "read_stream", "run_to_log", "latest_per_key",
-    "overdue_summary_stream", "overdue_summary_state",
+    "overdue_summary_stream", "overdue_summary_state", "emitted_changes",
     "loan_balances_stream", "loan_balances_state",
     "partner_term_rollup_stream", "partner_term_rollup_state",
     "latest_loan_state_stream", "latest_loan_state", "eligible_loans",

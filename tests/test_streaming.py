@@ -96,3 +96,17 @@ def test_rerun_without_new_files_changes_nothing(spark, tables, scratch_dir):
     first = bag(rollups.overdue_summary_stream(spark, watched, state, AS_OF))
     again = bag(rollups.overdue_summary_stream(spark, watched, state, AS_OF))
     assert first == again == bag(ledger.overdue_summary(tables.schedule, AS_OF))
+
+
+def test_overdue_stream_emits_updated_loans_per_batch(spark, tables, scratch_dir):
+    parts = split_into_files(tables.schedule, os.path.join(scratch_dir, "parts"), 3)
+    watched, state = os.path.join(scratch_dir, "watched"), os.path.join(scratch_dir, "state")
+    feed(parts, watched, 3)
+    final = rollups.overdue_summary_stream(spark, watched, state, AS_OF, max_files_per_trigger=1)
+    emitted = rollups.emitted_changes(spark, state)
+    assert emitted.select("batch_id").distinct().count() == 3
+    # The last emitted row of every loan agrees with the final state.
+    last = emitted.groupBy("applyid").agg(F.max_by(F.struct("dueterms", "dueseqno"), "batch_id").alias("v"))
+    got = {r["applyid"]: (r["v"]["dueterms"], r["v"]["dueseqno"]) for r in last.collect() if r["v"]["dueterms"]}
+    exp = {r["applyid"]: (r["dueterms"], r["dueseqno"]) for r in final.collect()}
+    assert got == exp
