@@ -11,7 +11,7 @@ loan with millions of charges reaches the join as a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import dates
@@ -54,6 +54,15 @@ def balance_columns(as_of, rules: Rules = DEFAULT_RULES):
     principal and balloon charge counts, instalments collected, rent still to
     fall due on or after D, legal and collection fees, and the latest payment.
     Money sums are exact cents (``ledger.cents``)."""
+    unpaid = L.is_unpaid()
+    inst = L.is_principal(rules) | L.is_interest(rules) | L.is_balloon(rules)
+    to_fall_due = inst & unpaid & (F.col("repaydate") >= dates.day_start(as_of))
+    return date_free_balance_columns(rules) + [L.sum_if(to_fall_due, L.cents()).alias("remainamount")]
+
+
+def date_free_balance_columns(rules: Rules = DEFAULT_RULES):
+    """The balance figures that do not depend on the business date (every one
+    but ``remainamount``): the ledger is not a snapshot, so paid means paid."""
     unpaid, paid = L.is_unpaid(), L.is_paid()
     prin, intr, ball = L.is_principal(rules), L.is_interest(rules), L.is_balloon(rules)
     c = L.cents()
@@ -64,8 +73,6 @@ def balance_columns(as_of, rules: Rules = DEFAULT_RULES):
         L.count_if(prin & unpaid).alias("unpaid_principal_rows"),
         L.count_if(ball & unpaid).alias("unpaid_balloon_rows"),
         L.sum_if((prin | intr) & paid, c).alias("realreceiverefundamount"),
-        L.sum_if((prin | intr | ball) & unpaid & (F.col("repaydate") >= dates.day_start(as_of)), c)
-        .alias("remainamount"),
         L.sum_if(L.is_legal_fee(rules) & unpaid, c).alias("legalfee"),
         L.sum_if(L.is_collection_fee(rules) & unpaid, c).alias("collectfee"),
         F.max("realpaiddate").alias("recentdeducttime"),
@@ -132,7 +139,8 @@ def loan_receivables(applications: DataFrame, schedule: DataFrame, as_of,
 
 
 def _report_columns(as_of, rules: Rules):
-    """Result columns from the joined per-loan figures, with the zero defaults:
+    """Result columns from the joined per-loan figures (``as_of`` a date or a
+    DATE column), with the zero defaults:
     legalfee, collectfee, overduefine, receiverefundamount, chuckflg, dueterms
     and leasehold turn NULL into 0; the rest keep NULL."""
     def money(c):
@@ -155,7 +163,8 @@ def _report_columns(as_of, rules: Rules):
         zero("dueterms", "int"),
         F.date_format("maxduedate", "yyyy-MM-dd").alias("maxduedate"),
         F.date_format("duedate", "yyyy-MM-dd").alias("duedate"),
-        F.datediff(dates.date_lit(as_of), F.col("duedate")).cast("int").alias("overduedays"),
+        F.datediff(as_of if isinstance(as_of, Column) else dates.date_lit(as_of),
+                   F.col("duedate")).cast("int").alias("overduedays"),
         zero("leasehold", "int"),
     ]
 
@@ -188,14 +197,21 @@ def loan_position_facts(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES
                   F.max(F.when(pd, L.due_day())).alias("due_last_day"),
                   (L.any_true(L.is_waiver(rules)) & F.col("seqno").isNotNull()).alias("waived"),
                   L.any_true((prin | ball) & paid).alias("repaid")))
+    return rollup_term_positions(terms, ["applyid"], rules)
+
+
+def rollup_term_positions(terms: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per-loan report figures from per-term partials (stage 2 of the one-pass
+    plan), grouped by ``keys`` (the loan id, and the business date when
+    several dates are computed at once)."""
     sums = _BALANCE_SUMS + ["receiverefundamount", "overduefine"]
     money = sums + ["dueseed", "dueinterest", "dueremain"]
-    return (terms.groupBy("applyid")
+    return (terms.groupBy(*keys)
             .agg(*[F.sum(c).alias(c) for c in sums],
                  F.sum("unpaid_principal_rows").alias("unpaid_principal_rows"),
                  F.sum("unpaid_balloon_rows").alias("unpaid_balloon_rows"),
                  F.max("recentdeducttime").alias("recentdeducttime"),
-                 *ops.overdue_rollup_columns(as_of, rules),
+                 *ops.overdue_rollup_columns(None, rules),
                  L.count_if(F.col("repaid") & F.col("seqno").isNotNull()).alias("leasehold"))
             .withColumns({m: L.from_cents(m) for m in money})
             .withColumn("chuckflg", ops.chuck_flag(rules=rules))

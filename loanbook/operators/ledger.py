@@ -94,9 +94,10 @@ def _late(rules: Rules = DEFAULT_RULES):
     return (F.col("past_due_rows") > 0) & ~F.col("waived") & F.col("seqno").isNotNull()
 
 
-def overdue_rollup_columns(as_of, rules: Rules = DEFAULT_RULES):
+def overdue_rollup_columns(as_of=None, rules: Rules = DEFAULT_RULES):
     """Per-loan arrears aggregates over ``term_facts`` rows (no ``otherwise``:
-    a loan without overdue terms gets NULL figures)."""
+    a loan without overdue terms gets NULL figures).  The date is already in
+    the term rows, so ``as_of`` is not used."""
     late = _late(rules)
     return [
         L.count_if(late).alias("dueterms"),

@@ -104,12 +104,13 @@ def partner_positions(terms: DataFrame, summary: DataFrame, exclusions, as_of,
 
 
 def align_partner_columns(joined: DataFrame, rules: Rules = DEFAULT_RULES,
-                          with_institution: bool = False) -> DataFrame:
+                          with_institution: bool = False, keep=()) -> DataFrame:
     """Partner rows in the report's 23 columns: constants and NULLs where the
     partner has no such figure, zero defaults for overduefine,
-    receiverefundamount, dueterms and leasehold, dates as text."""
+    receiverefundamount, dueterms and leasehold, dates as text.  Columns in
+    ``keep`` are carried in front."""
     zero = F.lit(0)
-    cols = [
+    cols = [*keep,
         "applyid", "applycd",
         F.col("remainseed").cast("double").alias("remainseed"),
         F.col("remaininterest").cast("double").alias("remaininterest"),

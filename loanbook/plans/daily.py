@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook import schemas
 from loanbook.functions.dates import as_date, iso
+from loanbook.operators.history import delinquency_report_over_days
 from loanbook.operators.report import contract_violations, delinquency_report
 from loanbook.rules import DEFAULT_RULES, Rules
 from loanbook.sources import sinks
@@ -88,10 +89,16 @@ def export_report_folder(tables: LoanTables, as_of, folder: str, rules: Rules =
 
 
 def upsert_report_history(tables: LoanTables, dates, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Merge each date's report into a history folder keyed by business date,
-    in the given order: a date's partition is replaced, other dates stay."""
-    for d in dates:
-        export_report_folder(tables, as_date(d), folder, rules)
+    """Merge the reports of ``dates`` into a history folder keyed by business
+    date: each date's partition is replaced, other dates stay.
+
+    The final folder does not depend on the order or repetition of ``dates``,
+    so all of them are computed in one pass over the inputs and written in
+    one job that replaces exactly their partitions.
+    """
+    days = sorted({as_date(d) for d in dates})
+    if days:
+        sinks.write_dated_partitions(delinquency_report_over_days(tables, days, rules), folder)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,17 +106,10 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_report_history(tables: LoanTables, days, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The report for every given snapshot day, tagged ``as_of``.
-
-    One report plan per day, unioned: the number of days is one per calendar
-    day, and each day's plan is the ordinary aggregate-then-join plan.
-    """
-    parts = [delinquency_report(tables, d, rules).select(F.lit(as_date(d)).alias("as_of"), "*")
-             for d in days]
-    if not parts:
+    """The report for every given day, tagged ``as_of``, from one pass over
+    each input (see ``operators.history``)."""
+    days = list(days)
+    if not days:
         spark = tables.applications.sparkSession
         return spark.createDataFrame([], schemas.REPORT_HISTORY)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return delinquency_report_over_days(tables, days, rules)

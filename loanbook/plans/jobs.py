@@ -49,6 +49,15 @@ def _day(spark, source, as_of, tables: LoanTables | None = None):
     return latest_snapshot_day(spark, source)
 
 
+def _two_reports(t: LoanTables, a, b):
+    """Reports of D1 and D2 from one pass over the inputs: both are filters of
+    the same two-date plan, whose shuffles Spark computes once and reuses."""
+    from loanbook.operators import history
+    both = history.delinquency_report_over_days(t, [a, b])
+    return (both.where(F.col("as_of") == F.lit(a)).drop("as_of"),
+            both.where(F.col("as_of") == F.lit(b)).drop("as_of"))
+
+
 def _two_days(spark, source, d1, d2):
     if d1 is not None and d2 is not None:
         return as_date(d1), as_date(d2)
@@ -247,14 +256,12 @@ def overdue_ageing_buckets(spark, source, as_of=None, starts=portfolio.DEFAULT_B
 
 def roll_rate_matrix(spark, source, d1=None, d2=None, starts=portfolio.DEFAULT_BUCKETS) -> DataFrame:
     a, b = _two_days(spark, source, d1, d2)
-    t = _tables(spark, source)
-    return portfolio.roll_rate_matrix(report.delinquency_report(t, a), report.delinquency_report(t, b), starts)
+    return portfolio.roll_rate_matrix(*_two_reports(_tables(spark, source), a, b), starts)
 
 
 def report_daily_changes(spark, source, d1=None, d2=None) -> DataFrame:
     a, b = _two_days(spark, source, d1, d2)
-    t = _tables(spark, source)
-    return portfolio.report_daily_changes(report.delinquency_report(t, a), report.delinquency_report(t, b))
+    return portfolio.report_daily_changes(*_two_reports(_tables(spark, source), a, b))
 
 
 def top_overdue_loans(spark, source, as_of=None, k: int = 100) -> DataFrame:
@@ -405,8 +412,7 @@ def newly_overdue_loans(spark, source, d1=None, d2=None) -> DataFrame:
     """Loans in arrears on D2 that were not in arrears on D1 (default: the last
     two snapshot days)."""
     a, b = _two_days(spark, source, d1, d2)
-    t = _tables(spark, source)
-    return portfolio.newly_overdue_loans(report.delinquency_report(t, a), report.delinquency_report(t, b))
+    return portfolio.newly_overdue_loans(*_two_reports(_tables(spark, source), a, b))
 
 
 def in_house_loans(spark, source, as_of=None) -> DataFrame:

@@ -80,6 +80,17 @@ def write_dated_partition(df: DataFrame, folder: str, as_of, column: str = "as_o
      .parquet(folder))
 
 
+def write_dated_partitions(df: DataFrame, folder: str, column: str = "as_of") -> None:
+    """Write ``df`` into a Parquet folder partitioned by ``column``, replacing
+    exactly the partitions of the dates present in ``df`` (dynamic partition
+    overwrite); other dates stay."""
+    out = df.select(column, *[c for c in df.columns if c != column])
+    (out.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column)
+     .parquet(folder))
+
+
 def read_dated_folder(spark: SparkSession, folder: str, schema, column: str = "as_of") -> DataFrame:
     """Read a date-partitioned report folder back with the declared columns."""
     df = spark.read.schema(schema).option("basePath", folder).parquet(folder)
