@@ -127,12 +127,9 @@ def in_house_positions_over_days(applications: DataFrame, schedule: DataFrame, e
                         F.array_position(F.array(*[F.lit(x) for x in iso_days]), F.col("dt")).cast("int").alias("k"))
                 .repartition("applyid").distinct())
     facts = in_house_facts_over_days(schedule, days, rules)
-    none = F.col("has_charges").isNull()
-    filled = (eligible.join(facts, ["applyid", "k"], "left")
-              .withColumns({x: F.when(none, F.lit(0)).otherwise(F.col(x)) for x in in_house._BALANCE_SUMS})
-              .withColumn("remaincount", F.when(none, F.lit(0)).otherwise(in_house.remaining_payments()))
-              .withColumn("as_of", _day_of_index(days)))
-    return filled.select("as_of", *in_house._report_columns(F.col("as_of"), rules))
+    as_of = _day_of_index(days)
+    return (eligible.join(facts, ["applyid", "k"], "left")
+            .select(as_of.alias("as_of"), *in_house._report_columns(as_of, rules, fill_missing_loan=True)))
 
 
 def partner_positions_over_days(terms: DataFrame, summary: DataFrame, exclusions, days: Sequence,

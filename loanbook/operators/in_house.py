@@ -138,21 +138,36 @@ def loan_receivables(applications: DataFrame, schedule: DataFrame, as_of,
                     L.from_cents("overduefine").alias("overduefine")))
 
 
-def _report_columns(as_of, rules: Rules):
+def _report_columns(as_of, rules: Rules, fill_missing_loan: bool = False):
     """Result columns from the joined per-loan figures (``as_of`` a date or a
     DATE column), with the zero defaults:
     legalfee, collectfee, overduefine, receiverefundamount, chuckflg, dueterms
-    and leasehold turn NULL into 0; the rest keep NULL."""
+    and leasehold turn NULL into 0; the rest keep NULL.
+
+    With ``fill_missing_loan`` the input comes straight from the join of
+    eligible loans with ``loan_position_facts``: a loan the ledger does not
+    know gets the sums of one charge-less row, 0, and only the join's own
+    miss is filled, so a real NULL sum survives.
+    """
+    none = F.col("has_charges").isNull()
+
+    def base(c):
+        if fill_missing_loan and c in _BALANCE_SUMS:
+            return F.when(none, F.lit(0)).otherwise(F.col(c))
+        return F.col(c)
+
     def money(c):
-        return F.col(c).cast("double").alias(c)
+        return base(c).cast("double").alias(c)
 
     def zero(c, t="double"):
-        return F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+        return F.coalesce(base(c), F.lit(0)).cast(t).alias(c)
 
+    remaincount = (F.when(none, F.lit(0)).otherwise(remaining_payments()) if fill_missing_loan
+                   else F.col("remaincount"))
     return [
         "applyid", "applycd",
         money("remainseed"), money("remaininterest"), money("remainremain"),
-        F.col("remaincount").cast("int").alias("remaincount"),
+        remaincount.cast("int").alias("remaincount"),
         money("realreceiverefundamount"), money("remainamount"),
         zero("legalfee"), zero("collectfee"),
         "recentdeducttime",
@@ -169,6 +184,27 @@ def _report_columns(as_of, rules: Rules):
     ]
 
 
+def charge_flags(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each charge with the tests the report applies to it, computed once per
+    row: its cents, due day, kind, paid state, and maturity on D."""
+    unpaid = L.is_unpaid()
+    return schedule.select(
+        "applyid", "seqno", "resultflg", "realpaiddate",
+        L.cents().alias("c"),
+        L.due_day().alias("due_day"),
+        L.is_principal(rules).alias("prin"),
+        L.is_interest(rules).alias("intr"),
+        L.is_balloon(rules).alias("ball"),
+        unpaid.alias("unpaid"),
+        L.is_legal_fee(rules).alias("legal"),
+        L.is_collection_fee(rules).alias("collect"),
+        L.is_penalty_owed(rules).alias("fine"),
+        L.is_waiver(rules).alias("waiver"),
+        L.is_matured(as_of).alias("matured"),
+        (F.col("repaydate") >= dates.day_start(as_of)).alias("to_fall_due"),
+    )
+
+
 def loan_position_facts(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every per-loan figure of the in-house report from one pass over the ledger.
 
@@ -176,26 +212,36 @@ def loan_position_facts(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES
     arrears partials plus the term's start, waiver and repayment.  Stage 2
     groups the terms by applyid.  Partial sums keep the NULL rules of a sum
     over the whole loan because ``sum`` skips NULL partials and is NULL only
-    when every partial is.
+    when every partial is.  Each charge's tests are computed once
+    (``charge_flags``) and the aggregates refer to them.
     """
-    unpaid, paid = L.is_unpaid(), L.is_paid()
-    prin, intr, ball = L.is_principal(rules), L.is_interest(rules), L.is_balloon(rules)
-    matured = L.is_matured(as_of)
-    pd = L.is_past_due(as_of)
-    c = L.cents()
-    terms = (schedule.where(F.col("applyid").isNotNull())
+    col = F.col
+    unpaid, paid = col("unpaid"), ~col("unpaid")
+    prin, intr, ball = col("prin"), col("intr"), col("ball")
+    matured = col("matured")
+    pd = matured & unpaid & (col("seqno") > 0)
+    terms = (charge_flags(schedule.where(F.col("applyid").isNotNull()), as_of, rules)
              .groupBy("applyid", "seqno")
-             .agg(*balance_columns(as_of, rules),
-                  L.sum_among(matured, prin | intr, c).alias("receiverefundamount"),
-                  L.sum_among(matured, L.is_penalty_owed(rules), c).alias("overduefine"),
-                  F.min(L.due_day()).alias("term_start"),
+             .agg(L.sum_if(prin & unpaid, "c").alias("remainseed"),
+                  L.sum_if(intr & unpaid, "c").alias("remaininterest"),
+                  L.sum_if(ball & unpaid, "c").alias("remainremain"),
+                  L.count_if(prin & unpaid).alias("unpaid_principal_rows"),
+                  L.count_if(ball & unpaid).alias("unpaid_balloon_rows"),
+                  L.sum_if((prin | intr) & paid, "c").alias("realreceiverefundamount"),
+                  L.sum_if((prin | intr | ball) & unpaid & col("to_fall_due"), "c").alias("remainamount"),
+                  L.sum_if(col("legal") & unpaid, "c").alias("legalfee"),
+                  L.sum_if(col("collect") & unpaid, "c").alias("collectfee"),
+                  F.max("realpaiddate").alias("recentdeducttime"),
+                  L.sum_among(matured, prin | intr, "c").alias("receiverefundamount"),
+                  L.sum_among(matured, col("fine"), "c").alias("overduefine"),
+                  F.min("due_day").alias("term_start"),
                   L.count_if(pd).alias("past_due_rows"),
-                  L.sum_among(pd, prin, c).alias("due_prin"),
-                  L.sum_among(pd, intr, c).alias("due_int"),
-                  L.sum_among(pd, ball, c).alias("due_balloon"),
-                  F.min(F.when(pd, F.col("resultflg"))).alias("due_min_flag"),
-                  F.max(F.when(pd, L.due_day())).alias("due_last_day"),
-                  (L.any_true(L.is_waiver(rules)) & F.col("seqno").isNotNull()).alias("waived"),
+                  L.sum_among(pd, prin, "c").alias("due_prin"),
+                  L.sum_among(pd, intr, "c").alias("due_int"),
+                  L.sum_among(pd, ball, "c").alias("due_balloon"),
+                  F.min(F.when(pd, col("resultflg"))).alias("due_min_flag"),
+                  F.max(F.when(pd, col("due_day"))).alias("due_last_day"),
+                  (L.any_true(col("waiver")) & col("seqno").isNotNull()).alias("waived"),
                   L.any_true((prin | ball) & paid).alias("repaid")))
     return rollup_term_positions(terms, ["applyid"], rules)
 
@@ -206,16 +252,17 @@ def rollup_term_positions(terms: DataFrame, keys: list[str], rules: Rules = DEFA
     several dates are computed at once)."""
     sums = _BALANCE_SUMS + ["receiverefundamount", "overduefine"]
     money = sums + ["dueseed", "dueinterest", "dueremain"]
-    return (terms.groupBy(*keys)
-            .agg(*[F.sum(c).alias(c) for c in sums],
-                 F.sum("unpaid_principal_rows").alias("unpaid_principal_rows"),
-                 F.sum("unpaid_balloon_rows").alias("unpaid_balloon_rows"),
-                 F.max("recentdeducttime").alias("recentdeducttime"),
-                 *ops.overdue_rollup_columns(None, rules),
-                 L.count_if(F.col("repaid") & F.col("seqno").isNotNull()).alias("leasehold"))
-            .withColumns({m: L.from_cents(m) for m in money})
-            .withColumn("chuckflg", ops.chuck_flag(rules=rules))
-            .withColumn("has_charges", F.lit(True)))
+    counts = ["unpaid_principal_rows", "unpaid_balloon_rows", "recentdeducttime", "dueterms", "dueseqno",
+              "maxduedate", "duedate", "leasehold"]
+    rolled = (terms.groupBy(*keys)
+              .agg(*[F.sum(c).alias(c) for c in sums],
+                   F.sum("unpaid_principal_rows").alias("unpaid_principal_rows"),
+                   F.sum("unpaid_balloon_rows").alias("unpaid_balloon_rows"),
+                   F.max("recentdeducttime").alias("recentdeducttime"),
+                   *ops.overdue_rollup_columns(None, rules),
+                   L.count_if(F.col("repaid") & F.col("seqno").isNotNull()).alias("leasehold")))
+    return rolled.select(*keys, *[L.from_cents(m).alias(m) for m in money], *counts,
+                         ops.chuck_flag(rules=rules).alias("chuckflg"), F.lit(True).alias("has_charges"))
 
 
 def in_house_positions(applications: DataFrame, schedule: DataFrame, exclusions, as_of,
@@ -233,16 +280,10 @@ def in_house_positions(applications: DataFrame, schedule: DataFrame, exclusions,
     else:
         eligible = eligible_in_house_loans(applications, exclusions, as_of, rules)
     facts = loan_position_facts(schedule, as_of, rules)
-    # A loan absent from the ledger gets the sums of one charge-less row: 0.
-    # Only the join's own miss is filled, so a real NULL sum survives.
-    none = F.col("has_charges").isNull()
-    filled = (eligible.join(facts, "applyid", "left")
-              .withColumns({c: F.when(none, F.lit(0)).otherwise(F.col(c)) for c in _BALANCE_SUMS})
-              .withColumn("remaincount", F.when(none, F.lit(0)).otherwise(remaining_payments())))
-    out = _report_columns(as_of, rules)
+    out = _report_columns(as_of, rules, fill_missing_loan=True)
     if with_institution:
         out = out + ["fininstid"]
-    return filled.select(*out)
+    return eligible.join(facts, "applyid", "left").select(*out)
 
 
 def attach_receivables(balances: DataFrame, receivables: DataFrame) -> DataFrame:

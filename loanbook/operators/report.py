@@ -16,7 +16,11 @@ REPORT_COLUMNS = [f.name for f in schemas.REPORT.fields]
 
 
 def conform_result(df: DataFrame) -> DataFrame:
-    """Order and type the 23 report columns as ``schemas.REPORT`` declares."""
+    """Order and type the 23 report columns as ``schemas.REPORT`` declares
+    (returned as is when it already has exactly those names and types)."""
+    want = [(f.name, f.dataType) for f in schemas.REPORT.fields]
+    if [(f.name, f.dataType) for f in df.schema.fields] == want:
+        return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields])
 
 
