@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from loanbook import schemas
@@ -116,8 +115,7 @@ def test_loan_charges_keeps_loans_without_charges(spark):
     assert sum(1 for r in got if r["applyid"] == 1) == 12
 
 
-@pytest.mark.parametrize("rule", ["Q5"])
-def test_first_overdue_term_start_includes_paid_charges(spark, rule):
+def test_first_overdue_term_start_includes_paid_charges(spark):
     from loanbook.operators.ledger import first_overdue_term
     rows = {r["applyid"]: r for r in first_overdue_term(G.tables(spark).schedule, G.AS_OF).collect()}
     assert rows[1]["dueseqno"] == 1 and rows[1]["duedate"] == dt.date(2020, 1, 10)
