@@ -86,6 +86,7 @@ def top_overdue_loans(report: DataFrame, k: int = 100) -> DataFrame:
              + F.coalesce("dueremain", F.lit(0.0)) + F.coalesce("overduefine", F.lit(0.0)))
     order = [F.col("total").desc(), F.col("applyid").asc_nulls_first(), F.col("applycd").asc_nulls_first()]
     top = report.select("applyid", "applycd", total.alias("total"), "overduedays").orderBy(*order).limit(k)
+    # The ranking window is unpartitioned but sees only the k rows kept.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "applyid", "applycd", "total", "overduedays")
 

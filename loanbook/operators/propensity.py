@@ -84,15 +84,20 @@ def later_delinquency(schedule: DataFrame, start, end, rules: Rules = DEFAULT_RU
             .groupBy("applyid").agg(F.max(F.when(late, 1).otherwise(0)).alias("delinquent")))
 
 
-def auc(scored: DataFrame, score: str = "score", label: str = "delinquent") -> float:
-    """Area under the ROC curve by the rank-sum formula, computed in Spark
-    (average ranks for ties; the only driver-side values are four sums)."""
+def auc(scored: DataFrame, score: str = "score", label: str = "delinquent", bins: int = 100_000) -> float:
+    """Area under the ROC curve of scores in [0, 1] by the rank-sum formula.
+
+    Scores are first counted per fixed bin (a grouped aggregate, partial in
+    every task), so the ordered pass that turns counts into ranks sees at
+    most ``bins`` rows whatever the number of loans; scores in one bin count
+    as ties, an error below 1 / ``bins`` of the ranking.
+    """
     from pyspark.sql import Window
-    ranked = scored.select(score, label).groupBy(score).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranked.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    ranked = ranked.withColumn("avg_rank", F.col("before") + (F.col("n") + 1) / 2.0)
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)).cast("int")
+    per_bin = scored.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
+    w = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (per_bin.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+              .withColumn("avg_rank", F.col("before") + (F.col("n") + 1) / 2.0))
     r = ranked.agg(F.sum(F.col("avg_rank") * F.col("pos")).alias("rank_sum"),
                    F.sum("pos").alias("p"), F.sum("n").alias("n")).first()
     p, n = float(r["p"] or 0), float(r["n"] or 0)
