@@ -111,3 +111,17 @@ def test_declared_types_are_applied(spark, data_dir):
     for df, schema in [(t.applications, schemas.APPLICATIONS), (t.schedule, schemas.SCHEDULE),
                        (t.partner_terms, schemas.PARTNER_TERMS), (t.partner_summary, schemas.PARTNER_SUMMARY)]:
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def test_catalog_source_reads_tables_by_name(spark):
+    t = G.tables(spark)
+    views = {"loan_applications": t.applications, "repay_schedule": t.schedule,
+             "partner_terms": t.partner_terms, "partner_summary": t.partner_summary,
+             "contract_exclusions": t.exclusions}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    from loanbook.plans import jobs
+    got = jobs.delinquency_report(spark, "catalog:", as_of=G.AS_OF)
+    assert bag(got) == bag(report.delinquency_report(t, G.AS_OF))
+    for name in views:
+        spark.catalog.dropTempView(name)
