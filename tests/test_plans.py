@@ -43,3 +43,14 @@ def test_ledger_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(report.delinquency_report(t, "2020-03-15"))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema") and "seqno" in line]
     assert schemas and all("applycd" not in line for line in schemas)
+
+
+def test_snapshot_read_prunes_dt_partitions(spark, data_dir, scratch_dir):
+    from loanbook.sources.tables import read_applications
+    src = LoanTables.read(spark, os.path.join(data_dir, "sf0.001")).applications
+    src.write.partitionBy("dt").parquet(os.path.join(scratch_dir, "loan_applications.parquet"))
+    df = read_applications(spark, scratch_dir, "2020-03-15")
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(dt" in text and "(dt#" in text
+    assert "2020-03-15" in [line for line in text.splitlines() if line.startswith("PartitionFilters")][0]
+    assert df.count() == src.where("dt = '2020-03-15'").count()

@@ -110,3 +110,20 @@ def test_overdue_stream_emits_updated_loans_per_batch(spark, tables, scratch_dir
     got = {r["applyid"]: (r["v"]["dueterms"], r["v"]["dueseqno"]) for r in last.collect() if r["v"]["dueterms"]}
     exp = {r["applyid"]: (r["dueterms"], r["dueseqno"]) for r in final.collect()}
     assert got == exp
+
+
+def test_waiver_in_a_later_batch_removes_the_term(spark, scratch_dir):
+    # Made-up charges: an overdue principal charge, then its term's waived penalty.
+    from loanbook import schemas
+    from tests import golden as G
+    first = [(5, None, 1, 12, G.m(100), 1, G.ts("2020-02-01"), None, "202002")]
+    later = [(5, None, 1, 16, G.m(3), 6, G.ts("2020-02-05"), None, "202002")]
+    watched, state = os.path.join(scratch_dir, "watched"), os.path.join(scratch_dir, "state")
+    spark.createDataFrame(first, schemas.SCHEDULE).coalesce(1).write.parquet(os.path.join(watched, "b0"))
+    got = rollups.overdue_summary_stream(spark, os.path.join(watched, "*"), state, AS_OF)
+    assert [(r["applyid"], r["dueterms"]) for r in got.collect()] == [(5, 1)]
+    spark.createDataFrame(later, schemas.SCHEDULE).coalesce(1).write.parquet(os.path.join(watched, "b1"))
+    got = rollups.overdue_summary_stream(spark, os.path.join(watched, "*"), state, AS_OF)
+    assert got.count() == 0
+    emitted = rollups.emitted_changes(spark, state).orderBy("batch_id").collect()
+    assert [(r["applyid"], r["dueterms"]) for r in emitted] == [(5, 1), (5, 0)]
