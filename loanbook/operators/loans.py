@@ -30,20 +30,21 @@ def resolve_exclusions(exclusions: DataFrame | Sequence[str] | None,
                        rules: Rules = DEFAULT_RULES) -> list[str] | DataFrame:
     """Turn an exclusion table into a short code list when its size allows.
 
-    Up to ``rules.max_inline_exclusions`` distinct codes are brought to the
-    driver (the bounded ``limit`` proves the size) and become an ``IN``
-    filter that reaches the scan.  A longer list stays a DataFrame and is
+    A table of up to ``rules.max_inline_exclusions`` rows is brought to the
+    driver (the bounded ``limit`` proves the size) and becomes an ``IN``
+    filter that reaches the scan.  A longer one stays a DataFrame and is
     applied with an anti join.
     """
     if exclusions is None:
         return []
     if not isinstance(exclusions, DataFrame):
         return [c for c in exclusions if c is not None]
-    codes = exclusions.select("applycd").where(F.col("applycd").isNotNull()).distinct()
+    codes = exclusions.select("applycd").where(F.col("applycd").isNotNull())
+    # At most N + 1 rows come back (no shuffle); fewer means the whole list.
     head = codes.limit(rules.max_inline_exclusions + 1).collect()
     if len(head) <= rules.max_inline_exclusions:
-        return sorted(r[0] for r in head)
-    return codes
+        return sorted({r[0] for r in head})
+    return codes.distinct()
 
 
 def exclude_contracts(df: DataFrame, exclusions, rules: Rules = DEFAULT_RULES) -> DataFrame:
