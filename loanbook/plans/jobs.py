@@ -14,13 +14,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from loanbook.functions.dates import as_date
-from loanbook.operators import in_house, ledger, loans, partner, portfolio, quality, report
+from loanbook.operators import history, in_house, ledger, loans, partner, portfolio, propensity, quality, report
 from loanbook.plans import daily
-
 from loanbook.sources import sinks
-from loanbook.sources.tables import LoanTables, read_table
+from loanbook.sources.tables import LoanTables, read_table, table_path
+from loanbook.sources.tables import read_applications as read_snapshot
+from loanbook.streaming import rollups
 
 
 def _tables(spark: SparkSession, source: str) -> LoanTables:
@@ -52,7 +52,6 @@ def _day(spark, source, as_of, tables: LoanTables | None = None):
 def _two_reports(t: LoanTables, a, b):
     """Reports of D1 and D2 from one pass over the inputs: both are filters of
     the same two-date plan, whose shuffles Spark computes once and reuses."""
-    from loanbook.operators import history
     both = history.delinquency_report_over_days(t, [a, b])
     return (both.where(F.col("as_of") == F.lit(a)).drop("as_of"),
             both.where(F.col("as_of") == F.lit(b)).drop("as_of"))
@@ -77,8 +76,7 @@ def _named(spark: SparkSession, source: str, name: str) -> str:
 
 def read_applications(spark, source, as_of=None) -> DataFrame:
     """Application snapshot of D with declared types."""
-    from loanbook.sources.tables import read_applications as read
-    return read(spark, source, _day(spark, source, as_of))
+    return read_snapshot(spark, source, _day(spark, source, as_of))
 
 
 def read_schedule(spark, source) -> DataFrame:
@@ -369,16 +367,12 @@ def _stream_state(spark, source, name) -> str:
 
 def overdue_summary_stream(spark, source, as_of=None) -> DataFrame:
     """Run the ledger as a stream through the overdue rollup; return its state."""
-    from loanbook.sources.tables import table_path
-    from loanbook.streaming import rollups
     d = _day(spark, source, as_of)
     return rollups.overdue_summary_stream(spark, table_path(source, "repay_schedule"),
                                           _stream_state(spark, source, f"overdue_summary_{d}"), d)
 
 
 def loan_balances_stream(spark, source, as_of=None) -> DataFrame:
-    from loanbook.sources.tables import table_path
-    from loanbook.streaming import rollups
     t = _tables(spark, source)
     d = _day(spark, source, as_of, t)
     eligible = loans.eligible_in_house_loans(t.applications, t.exclusions, d)
@@ -387,23 +381,18 @@ def loan_balances_stream(spark, source, as_of=None) -> DataFrame:
 
 
 def partner_term_rollup_stream(spark, source, as_of=None) -> DataFrame:
-    from loanbook.sources.tables import table_path
-    from loanbook.streaming import rollups
     d = _day(spark, source, as_of)
     return rollups.partner_term_rollup_stream(spark, table_path(source, "partner_terms"),
                                               _stream_state(spark, source, f"partner_term_rollup_{d}"), d)
 
 
 def latest_loan_state_stream(spark, source) -> DataFrame:
-    from loanbook.sources.tables import table_path
-    from loanbook.streaming import rollups
     return rollups.latest_loan_state_stream(spark, table_path(source, "loan_applications"),
                                             _stream_state(spark, source, "latest_loan_state"))
 
 
 def delinquency_propensity(spark, source, as_of=None) -> DataFrame:
     """Score each open loan of D by its instalment history as known on D."""
-    from loanbook.operators import propensity
     t = _tables(spark, source)
     return propensity.delinquency_propensity(t.applications, t.schedule, _day(spark, source, as_of, t))
 
