@@ -102,8 +102,19 @@ def overdue_summary_stream(spark: SparkSession, ledger_path: str, state_dir: str
     """Consume the ledger stream, keep per-term partials, return arrears per loan.
 
     Terms are the state's keys: a waiver arriving later flips its term's
-    ``waived`` flag, and the term drops out of the loan's arrears.
+    ``waived`` flag, and the term drops out of the loan's arrears.  Runs what
+    the source holds and stops; ``start_overdue_summary`` keeps running.
     """
+    start_overdue_summary(spark, ledger_path, state_dir, as_of, rules, max_files_per_trigger)
+    return overdue_summary_state(spark, state_dir, as_of, rules)
+
+
+def start_overdue_summary(spark: SparkSession, ledger_path: str, state_dir: str, as_of,
+                          rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                          available_now: bool = True):
+    """Start the overdue rollup; with ``available_now`` False it keeps running
+    and the StreamingQuery is returned (read results with
+    ``overdue_summary_state`` and ``emitted_changes``)."""
     stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
     term_schema = _term_schema(spark, as_of, rules)
 
@@ -124,8 +135,8 @@ def overdue_summary_stream(spark: SparkSession, ledger_path: str, state_dir: str
         (updated.unionByName(gone, allowMissingColumns=True)
          .write.mode("overwrite").parquet(os.path.join(state_dir, "emitted", f"batch_id={batch_id}")))
 
-    run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, on_batch=emit)
-    return overdue_summary_state(spark, state_dir, as_of, rules)
+    return run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, on_batch=emit,
+                      available_now=available_now)
 
 
 def emitted_changes(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -149,11 +160,18 @@ def loan_balances_stream(spark: SparkSession, ledger_path: str, state_dir: str,
     """Consume the ledger stream, keep per-loan balance partials, and return
     the balances of the (static) eligible loans, zeros for loans without
     charges."""
-    stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
-    run_to_log(in_house.ledger_balances(stream, as_of, rules), state_dir)
+    start_loan_balances(spark, ledger_path, state_dir, as_of, rules, max_files_per_trigger)
     return loan_balances_state(spark, state_dir, eligible, as_of, rules)
 
 
+def start_loan_balances(spark: SparkSession, ledger_path: str, state_dir: str, as_of,
+                        rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                        available_now: bool = True):
+    """Start the per-loan balance rollup (see ``start_overdue_summary``)."""
+    stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
+    return run_to_log(in_house.ledger_balances(stream, as_of, rules), state_dir, available_now=available_now)
+
+
 def loan_balances_state(spark: SparkSession, state_dir: str, eligible: DataFrame, as_of,
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
     schema = in_house.ledger_balances(spark.createDataFrame([], schemas.SCHEDULE), as_of, rules).schema
@@ -167,11 +185,19 @@ def partner_term_rollup_stream(spark: SparkSession, terms_path: str, state_dir:
                                rules: Rules = DEFAULT_RULES,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the partner plan stream and return the rollup per loan and code."""
-    stream = read_stream(spark, terms_path, schemas.PARTNER_TERMS, max_files_per_trigger)
-    run_to_log(partner.partner_term_aggregates(stream, as_of, rules), state_dir)
+    start_partner_term_rollup(spark, terms_path, state_dir, as_of, rules, max_files_per_trigger)
     return partner_term_rollup_state(spark, state_dir, as_of, rules)
 
 
+def start_partner_term_rollup(spark: SparkSession, terms_path: str, state_dir: str, as_of,
+                              rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                              available_now: bool = True):
+    """Start the partner rollup (see ``start_overdue_summary``)."""
+    stream = read_stream(spark, terms_path, schemas.PARTNER_TERMS, max_files_per_trigger)
+    return run_to_log(partner.partner_term_aggregates(stream, as_of, rules), state_dir,
+                      available_now=available_now)
+
+
 def partner_term_rollup_state(spark: SparkSession, state_dir: str, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
     schema = partner.partner_term_aggregates(spark.createDataFrame([], schemas.PARTNER_TERMS), as_of, rules).schema
     agg = latest_per_key(spark, state_dir, ["applyid", "applycd"], schema)
@@ -185,10 +211,16 @@ def latest_loan_state_stream(spark: SparkSession, applications_path: str, state_
     """Consume snapshot rows as a stream; return, per loan, the distinct rows
     of its greatest snapshot day.  New distinct rows are logged per batch; an
     older day arriving late never displaces a newer one."""
+    start_latest_loan_state(spark, applications_path, state_dir, max_files_per_trigger)
+    return latest_loan_state(spark, state_dir)
+
+
+def start_latest_loan_state(spark: SparkSession, applications_path: str, state_dir: str,
+                            max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start logging new distinct snapshot rows (see ``start_overdue_summary``)."""
     stream = read_stream(spark, applications_path, schemas.APPLICATIONS, max_files_per_trigger)
     cols = [f.name for f in schemas.APPLICATIONS.fields]
-    run_to_log(stream.dropDuplicates(cols), state_dir, output_mode="append")
-    return latest_loan_state(spark, state_dir)
+    return run_to_log(stream.dropDuplicates(cols), state_dir, output_mode="append", available_now=available_now)
 
 
 def latest_loan_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -209,6 +241,7 @@ def eligible_loans(applications: DataFrame, exclusions, as_of, rules: Rules = DE
 
 __all__ = [
     "read_stream", "run_to_log", "latest_per_key",
+    "start_overdue_summary", "start_loan_balances", "start_partner_term_rollup", "start_latest_loan_state",
     "overdue_summary_stream", "overdue_summary_state", "emitted_changes",
     "loan_balances_stream", "loan_balances_state",
     "partner_term_rollup_stream", "partner_term_rollup_state",

@@ -127,3 +127,17 @@ def test_waiver_in_a_later_batch_removes_the_term(spark, scratch_dir):
     assert got.count() == 0
     emitted = rollups.emitted_changes(spark, state).orderBy("batch_id").collect()
     assert [(r["applyid"], r["dueterms"]) for r in emitted] == [(5, 1), (5, 0)]
+
+
+def test_continuous_query_picks_up_files_as_they_arrive(spark, tables, scratch_dir):
+    parts = split_into_files(tables.schedule, os.path.join(scratch_dir, "parts"), 3)
+    watched, state = os.path.join(scratch_dir, "watched"), os.path.join(scratch_dir, "state")
+    feed(parts, watched, 1)
+    q = rollups.start_overdue_summary(spark, watched, state, AS_OF, available_now=False)
+    try:
+        q.processAllAvailable()
+        feed(parts, watched, 3)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert bag(rollups.overdue_summary_state(spark, state, AS_OF)) == bag(ledger.overdue_summary(tables.schedule, AS_OF))
