@@ -82,10 +82,25 @@ def published_rows(spark: SparkSession, target: str) -> DataFrame:
     return spark.createDataFrame([], schemas.REPORT)
 
 
+def _replace_dates(report: DataFrame, days, folder: str) -> None:
+    """Make each date of ``days`` hold exactly its rows of ``report`` (which
+    carries ``as_of``): the report is computed once (checkpoint), the dates
+    with rows replace their partitions in one write, and a date whose report
+    is empty gets an empty partition."""
+    spark = report.sparkSession
+    report = materialize(report)
+    present = {r[0] for r in report.select("as_of").distinct().collect()}
+    if present:
+        sinks.write_dated_partitions(report, folder)
+    for d in sorted(set(days) - present):
+        sinks.empty_dated_partition(spark, folder, d, schemas.REPORT_HISTORY)
+
+
 def export_report_folder(tables: LoanTables, as_of, folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Write the report for D as the ``as_of = D`` partition of a Parquet folder,
     replacing only that date."""
-    sinks.write_dated_partition(delinquency_report(tables, as_of, rules), folder, as_of)
+    d = as_date(as_of)
+    _replace_dates(delinquency_report(tables, d, rules).select(F.lit(d).alias("as_of"), "*"), [d], folder)
 
 
 def upsert_report_history(tables: LoanTables, dates, folder: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -98,7 +113,7 @@ def upsert_report_history(tables: LoanTables, dates, folder: str, rules: Rules =
     """
     days = sorted({as_date(d) for d in dates})
     if days:
-        sinks.write_dated_partitions(delinquency_report_over_days(tables, days, rules), folder)
+        _replace_dates(delinquency_report_over_days(tables, days, rules), days, folder)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
@@ -91,6 +92,16 @@ def write_dated_partitions(df: DataFrame, folder: str, column: str = "as_of") ->
      .parquet(folder))
 
 
+def empty_dated_partition(spark: SparkSession, folder: str, day, schema, column: str = "as_of") -> None:
+    """Replace the partition ``column = day`` of a Parquet folder with no rows
+    (a date whose new content is empty; dynamic overwrite cannot express it)."""
+    from loanbook.functions.dates import as_date
+
+    fields = [f for f in schema.fields if f.name != column]
+    empty = spark.createDataFrame([], T.StructType(fields))
+    empty.write.mode("overwrite").parquet(folder.rstrip("/") + f"/{column}={as_date(day).isoformat()}")
+
+
 def read_dated_folder(spark: SparkSession, folder: str, schema, column: str = "as_of") -> DataFrame:
     """Read a date-partitioned report folder back with the declared columns."""
     df = spark.read.schema(schema).option("basePath", folder).parquet(folder)

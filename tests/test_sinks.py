@@ -125,3 +125,19 @@ def test_catalog_source_reads_tables_by_name(spark):
     assert bag(got) == bag(report.delinquency_report(t, G.AS_OF))
     for name in views:
         spark.catalog.dropTempView(name)
+
+
+def test_a_date_whose_report_became_empty_is_emptied(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "history")
+    d = dt.date(2020, 3, 16)  # no snapshot: only partner rows
+    daily.upsert_report_history(G.tables(spark), [G.AS_OF, d], folder)
+    assert daily.read_history(spark, folder).where(F.col("as_of") == d).count() == 2
+    # Partner tables whose loans never meet: the report for d is now empty.
+    no_partner = G.tables(spark, partner_terms=[(21, "P21", 1, "normal", "2020-04-15", 50, 5, 0, 0, 0, 0)],
+                          partner_summary=[(24, 9, 9, 9, 9)])
+    daily.upsert_report_history(no_partner, [d], folder)
+    back = daily.read_history(spark, folder)
+    assert back.where(F.col("as_of") == d).count() == 0
+    assert back.where(F.col("as_of") == G.AS_OF).count() == 6
+    daily.export_report_folder(no_partner, d, folder)
+    assert daily.read_history(spark, folder).where(F.col("as_of") == d).count() == 0
