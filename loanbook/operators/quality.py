@@ -22,6 +22,14 @@ def _reasons(checks) -> "F.Column":
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
 
 
+def with_outcome(df: DataFrame, checks) -> DataFrame:
+    """Every row once per failed rule with its ``reason``, or once with a NULL
+    reason when it passes; ``outcome`` says 'quarantined' or 'clean'."""
+    return (df.select("*", F.explode_outer(_reasons(checks)).alias("reason"))
+            .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean"))
+                        .otherwise(F.lit("quarantined"))))
+
+
 def schedule_row_checks():
     """(reason, failing condition) pairs for ledger rows; NULL amounts, flags
     and billing months are allowed."""

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook import schemas
 from loanbook.functions.dates import as_date, iso
@@ -128,3 +130,27 @@ def backfill_report_history(tables: LoanTables, days, rules: Rules = DEFAULT_RUL
         spark = tables.applications.sparkSession
         return spark.createDataFrame([], schemas.REPORT_HISTORY)
     return delinquency_report_over_days(tables, days, rules)
+
+
+def write_quarantine(df: DataFrame, checks, folder: str) -> None:
+    """Split rows into a clean table and a quarantine table (one row per failed
+    rule, with its reason) in one pass over the input: a single write
+    partitioned by outcome, so ``<folder>/outcome=clean`` and
+    ``<folder>/outcome=quarantined`` are the two tables."""
+    from loanbook.operators.quality import with_outcome
+    (with_outcome(df, checks).write.mode("overwrite").partitionBy("outcome").parquet(folder))
+
+
+def read_quarantine(spark: SparkSession, folder: str, schema, outcome: str) -> DataFrame:
+    """One of the two tables written by ``write_quarantine``: the input's
+    columns, plus ``reason`` for the quarantined rows."""
+    cols = list(schema.fields)
+    if outcome == "quarantined":
+        cols.append(T.StructField("reason", T.StringType()))
+    full = T.StructType(cols)
+    try:
+        return spark.read.schema(full).parquet(folder.rstrip("/") + f"/outcome={outcome}")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], full)
+        raise

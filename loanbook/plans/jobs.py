@@ -276,12 +276,22 @@ def approx_overdue_days_quantiles(spark, source, as_of=None) -> DataFrame:
 
 # ---- data quality -------------------------------------------------------
 
-def quarantine_schedule_rows(spark, source) -> DataFrame:
-    return quality.quarantine_schedule_rows(read_schedule(spark, source))
-
-
-def quarantine_partner_terms(spark, source) -> DataFrame:
-    return quality.quarantine_partner_terms(read_partner_terms(spark, source))
+def quarantine_schedule_rows(spark, source, folder: str | None = None) -> DataFrame:
+    """Write the ledger's clean and quarantined rows as two tables under
+    ``folder`` and return the quarantined rows with their reasons."""
+    from loanbook import schemas
+    folder = folder or _named(spark, source, "repay_schedule_quarantine")
+    daily.write_quarantine(read_schedule(spark, source), quality.schedule_row_checks(), folder)
+    return daily.read_quarantine(spark, folder, schemas.SCHEDULE, "quarantined")
+
+
+def quarantine_partner_terms(spark, source, folder: str | None = None) -> DataFrame:
+    """Write the partner plan's clean and quarantined lines as two tables
+    under ``folder`` and return the quarantined lines with their reasons."""
+    from loanbook import schemas
+    folder = folder or _named(spark, source, "partner_terms_quarantine")
+    daily.write_quarantine(read_partner_terms(spark, source), quality.partner_term_checks(), folder)
+    return daily.read_quarantine(spark, folder, schemas.PARTNER_TERMS, "quarantined")
 
 
 def duplicate_snapshot_loans(spark, source, as_of=None) -> DataFrame:

@@ -141,3 +141,32 @@ def test_a_date_whose_report_became_empty_is_emptied(spark, scratch_dir):
     assert back.where(F.col("as_of") == G.AS_OF).count() == 6
     daily.export_report_folder(no_partner, d, folder)
     assert daily.read_history(spark, folder).where(F.col("as_of") == d).count() == 0
+
+
+@pytest.mark.parametrize("table", ["repay_schedule", "partner_terms"])
+def test_quarantine_writes_clean_and_quarantined_tables(spark, data_dir, scratch_dir, table):
+    from loanbook import schemas
+    from loanbook.operators import quality
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir, "sf0.001")
+    src = read_table(spark, folder, table)
+    if table == "repay_schedule":
+        checks, schema = quality.schedule_row_checks(), schemas.SCHEDULE
+        clean_rows, bad_rows = quality.clean_schedule_rows(src), quality.quarantine_schedule_rows(src)
+    else:
+        checks, schema = quality.partner_term_checks(), schemas.PARTNER_TERMS
+        clean_rows, bad_rows = quality.clean_partner_terms(src), quality.quarantine_partner_terms(src)
+    out = os.path.join(scratch_dir, "q")
+    daily.write_quarantine(src, checks, out)
+    clean = daily.read_quarantine(spark, out, schema, "clean")
+    quarantined = daily.read_quarantine(spark, out, schema, "quarantined")
+    assert quarantined.count() > 0
+    assert bag(clean) == bag(clean_rows)
+    assert bag(quarantined) == bag(bad_rows)
+    # Every input row lands on exactly one side, repeats included.
+    failing = src.count() - clean_rows.count()
+    cols = [f.name for f in schema.fields]
+    assert quarantined.count() >= failing
+    assert clean.count() + failing == src.count()
+    assert clean.select(*cols).intersect(quarantined.select(*cols)).count() == 0
