@@ -132,15 +132,20 @@ def start_overdue_summary(spark: SparkSession, ledger_path: str, state_dir: str,
         updated = ledger.overdue_summary_from_terms(latest, as_of, rules)
         gone = touched.join(updated, touched["applyid"].eqNullSafe(updated["applyid"]), "left_anti") \
             .select("applyid", F.lit(0).cast("bigint").alias("dueterms"))
-        (updated.unionByName(gone, allowMissingColumns=True)
-         .write.mode("overwrite").parquet(os.path.join(state_dir, "emitted", f"batch_id={batch_id}")))
+        _write_emitted(updated.unionByName(gone, allowMissingColumns=True), state_dir, batch_id)
 
     return run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, on_batch=emit,
                       available_now=available_now)
 
 
+def _write_emitted(rows: DataFrame, state_dir: str, batch_id: int) -> None:
+    """The rows a micro-batch emitted, replaced as a whole if the batch is replayed."""
+    rows.write.mode("overwrite").parquet(os.path.join(state_dir, "emitted", f"batch_id={batch_id}"))
+
+
 def emitted_changes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The per-loan rows each micro-batch emitted, with its ``batch_id``."""
+    """The result rows each micro-batch emitted (the keys it changed, in
+    finished form), with its ``batch_id``."""
     return spark.read.parquet(os.path.join(state_dir, "emitted"))
 
 
@@ -160,16 +165,23 @@ def loan_balances_stream(spark: SparkSession, ledger_path: str, state_dir: str,
     """Consume the ledger stream, keep per-loan balance partials, and return
     the balances of the (static) eligible loans, zeros for loans without
     charges."""
-    start_loan_balances(spark, ledger_path, state_dir, as_of, rules, max_files_per_trigger)
+    start_loan_balances(spark, ledger_path, state_dir, eligible, as_of, rules, max_files_per_trigger)
     return loan_balances_state(spark, state_dir, eligible, as_of, rules)
 
 
-def start_loan_balances(spark: SparkSession, ledger_path: str, state_dir: str, as_of,
+def start_loan_balances(spark: SparkSession, ledger_path: str, state_dir: str, eligible: DataFrame, as_of,
                         rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
-    """Start the per-loan balance rollup (see ``start_overdue_summary``)."""
+    """Start the per-loan balance rollup (see ``start_overdue_summary``).
+    Each batch emits the finished balances of the eligible loans it touched."""
     stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
-    return run_to_log(in_house.ledger_balances(stream, as_of, rules), state_dir, available_now=available_now)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        touched = eligible.join(batch.select("applyid"), "applyid", "left_semi")
+        _write_emitted(in_house.balances_for_loans(touched, batch), state_dir, batch_id)
+
+    return run_to_log(in_house.ledger_balances(stream, as_of, rules), state_dir, on_batch=emit,
+                      available_now=available_now)
 
 
 def loan_balances_state(spark: SparkSession, state_dir: str, eligible: DataFrame, as_of,
@@ -194,7 +206,11 @@ def start_partner_term_rollup(spark: SparkSession, terms_path: str, state_dir: s
                               available_now: bool = True):
     """Start the partner rollup (see ``start_overdue_summary``)."""
     stream = read_stream(spark, terms_path, schemas.PARTNER_TERMS, max_files_per_trigger)
-    return run_to_log(partner.partner_term_aggregates(stream, as_of, rules), state_dir,
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        _write_emitted(partner.finish_partner_rollup(batch, as_of), state_dir, batch_id)
+
+    return run_to_log(partner.partner_term_aggregates(stream, as_of, rules), state_dir, on_batch=emit,
                       available_now=available_now)
 
 
@@ -220,7 +236,14 @@ def start_latest_loan_state(spark: SparkSession, applications_path: str, state_d
     """Start logging new distinct snapshot rows (see ``start_overdue_summary``)."""
     stream = read_stream(spark, applications_path, schemas.APPLICATIONS, max_files_per_trigger)
     cols = [f.name for f in schemas.APPLICATIONS.fields]
-    return run_to_log(stream.dropDuplicates(cols), state_dir, output_mode="append", available_now=available_now)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # The batch's new distinct rows are the changes; whether a row is its
+        # loan's newest is settled when the state is read.
+        _write_emitted(batch, state_dir, batch_id)
+
+    return run_to_log(stream.dropDuplicates(cols), state_dir, output_mode="append", on_batch=emit,
+                      available_now=available_now)
 
 
 def latest_loan_state(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -141,3 +141,36 @@ def test_continuous_query_picks_up_files_as_they_arrive(spark, tables, scratch_d
     finally:
         q.stop()
     assert bag(rollups.overdue_summary_state(spark, state, AS_OF)) == bag(ledger.overdue_summary(tables.schedule, AS_OF))
+
+
+def test_every_stream_emits_finished_rows_per_batch(spark, tables, scratch_dir):
+    eligible = loans.eligible_in_house_loans(tables.applications, tables.exclusions, AS_OF)
+    runs = {
+        "balances": (tables.schedule, lambda w, s: rollups.loan_balances_stream(
+            spark, w, s, eligible, AS_OF, max_files_per_trigger=1), ["applyid", "applycd"]),
+        "partner": (tables.partner_terms, lambda w, s: rollups.partner_term_rollup_stream(
+            spark, w, s, AS_OF, max_files_per_trigger=1), ["applyid", "applycd"]),
+    }
+    for name, (df, run, keys) in runs.items():
+        base = os.path.join(scratch_dir, name)
+        parts = split_into_files(df, os.path.join(base, "parts"), 2)
+        watched, state = os.path.join(base, "watched"), os.path.join(base, "state")
+        feed(parts, watched, 2)
+        final = run(watched, state)
+        emitted = rollups.emitted_changes(spark, state)
+        assert emitted.select("batch_id").distinct().count() == 2
+        # The last emitted row of each key equals the final state.
+        cols = [c for c in final.columns]
+        last = (emitted.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id")
+                                           .alias("v"))
+                .select(*keys, *[F.col("v")[c].alias(c) for c in cols if c not in keys]))
+        seen = last.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = None
+        for k in keys:
+            c = final[k].eqNullSafe(seen[f"_{k}"])
+            same = c if same is None else same & c
+        touched = final.join(seen, same, "left_semi")
+        assert bag(last.select(*cols)) == bag(touched.select(*cols)), name
+        # Keys no batch touched are eligible loans without charges, shown with zero sums.
+        untouched = final.join(seen, same, "left_anti").collect()
+        assert all(r["remainseed"] == 0 and r["recentdeducttime"] is None for r in untouched), name
