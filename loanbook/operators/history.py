@@ -70,27 +70,41 @@ def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules =
     """``in_house.loan_position_facts`` for each of ``days``, keyed (applyid, k)."""
     days = _sorted_days(days)
     K = len(days)
-    unpaid, paid = L.is_unpaid(), L.is_paid()
-    prin, intr, ball = L.is_principal(rules), L.is_interest(rules), L.is_balloon(rules)
-    c = L.cents()
-    real_term = F.col("seqno") > 0
-    balances = in_house.date_free_balance_columns(rules)
-    buckets = (schedule.where(F.col("applyid").isNotNull())
-               .withColumn("m_idx", _first_index(days, L.is_matured))
-               .withColumn("r_idx", _count_true(days, lambda d: F.col("repaydate") >= dates.day_start(d)))
-               .groupBy("applyid", "seqno", "m_idx", "r_idx")
-               .agg(*balances,
-                    L.sum_if((prin | intr | ball) & unpaid, c).alias("to_fall_due"),
-                    L.sum_if(prin | intr, c).alias("billed"),
-                    L.sum_if(L.is_penalty_owed(rules), c).alias("fine"),
-                    F.min(L.due_day()).alias("term_start"),
-                    L.count_if(unpaid & real_term).alias("pd_rows"),
-                    L.sum_among(unpaid & real_term, prin, c).alias("pd_prin"),
-                    L.sum_among(unpaid & real_term, intr, c).alias("pd_int"),
-                    L.sum_among(unpaid & real_term, ball, c).alias("pd_balloon"),
-                    F.min(F.when(unpaid & real_term, F.col("resultflg"))).alias("pd_min_flag"),
-                    F.max(F.when(unpaid & real_term, L.due_day())).alias("pd_last_day"),
-                    L.any_true(L.is_waiver(rules)).alias("waiver"),
+    col = F.col
+    # Each charge's date-free tests and its two date indices, computed once.
+    flags = (schedule.where(col("applyid").isNotNull())
+             .select("applyid", "seqno", "resultflg", "realpaiddate",
+                     L.cents().alias("c"), L.due_day().alias("due_day"),
+                     L.is_principal(rules).alias("prin"), L.is_interest(rules).alias("intr"),
+                     L.is_balloon(rules).alias("ball"), L.is_unpaid().alias("unpaid"),
+                     L.is_legal_fee(rules).alias("legal"), L.is_collection_fee(rules).alias("collect"),
+                     L.is_penalty_owed(rules).alias("fine_owed"), L.is_waiver(rules).alias("waiver_row"),
+                     _first_index(days, L.is_matured).alias("m_idx"),
+                     _count_true(days, lambda d: col("repaydate") >= dates.day_start(d)).alias("r_idx")))
+    unpaid, paid = col("unpaid"), ~col("unpaid")
+    prin, intr, ball = col("prin"), col("intr"), col("ball")
+    open_term = unpaid & (col("seqno") > 0)
+    buckets = (flags.groupBy("applyid", "seqno", "m_idx", "r_idx")
+               .agg(L.sum_if(prin & unpaid, "c").alias("remainseed"),
+                    L.sum_if(intr & unpaid, "c").alias("remaininterest"),
+                    L.sum_if(ball & unpaid, "c").alias("remainremain"),
+                    L.count_if(prin & unpaid).alias("unpaid_principal_rows"),
+                    L.count_if(ball & unpaid).alias("unpaid_balloon_rows"),
+                    L.sum_if((prin | intr) & paid, "c").alias("realreceiverefundamount"),
+                    L.sum_if(col("legal") & unpaid, "c").alias("legalfee"),
+                    L.sum_if(col("collect") & unpaid, "c").alias("collectfee"),
+                    F.max("realpaiddate").alias("recentdeducttime"),
+                    L.sum_if((prin | intr | ball) & unpaid, "c").alias("to_fall_due"),
+                    L.sum_if(prin | intr, "c").alias("billed"),
+                    L.sum_if(col("fine_owed"), "c").alias("fine"),
+                    F.min("due_day").alias("term_start"),
+                    L.count_if(open_term).alias("pd_rows"),
+                    L.sum_among(open_term, prin, "c").alias("pd_prin"),
+                    L.sum_among(open_term, intr, "c").alias("pd_int"),
+                    L.sum_among(open_term, ball, "c").alias("pd_balloon"),
+                    F.min(F.when(open_term, col("resultflg"))).alias("pd_min_flag"),
+                    F.max(F.when(open_term, col("due_day"))).alias("pd_last_day"),
+                    L.any_true(col("waiver_row")).alias("waiver"),
                     L.any_true((prin | ball) & paid).alias("paid_instalment")))
     matured = F.col("m_idx") <= F.col("k")
     zero_sums = ["remainseed", "remaininterest", "remainremain", "realreceiverefundamount",
