@@ -170,3 +170,32 @@ def test_quarantine_writes_clean_and_quarantined_tables(spark, data_dir, scratch
     assert quarantined.count() >= failing
     assert clean.count() + failing == src.count()
     assert clean.select(*cols).intersect(quarantined.select(*cols)).count() == 0
+
+
+def test_jdbc_publish_truncates_instead_of_dropping(spark, monkeypatch):
+    # No database is available to the tests: capture what the writer is asked to do.
+    from pyspark.sql.readwriter import DataFrameWriter
+    seen = {"options": {}}
+
+    def option(self, key, value):
+        seen["options"][key] = value
+        return self
+
+    def mode(self, m):
+        seen["mode"] = m
+        return self
+
+    def jdbc(self, url, table, mode=None, properties=None):
+        seen.update(url=url, table=table, properties=properties)
+
+    monkeypatch.setattr(DataFrameWriter, "option", option)
+    monkeypatch.setattr(DataFrameWriter, "mode", mode)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    df = report.delinquency_report(G.tables(spark), G.AS_OF)
+    # Made-up connection settings for the test.
+    sinks.publish_jdbc(df, "jdbc:example://db/loans", "overdue_result", {"user": "u"}, num_partitions=4,
+                       batch_size=500)
+    assert seen["mode"] == "overwrite"
+    assert seen["options"] == {"truncate": "true", "batchsize": "500", "numPartitions": "4"}
+    assert (seen["url"], seen["table"], seen["properties"]) == ("jdbc:example://db/loans", "overdue_result",
+                                                                {"user": "u"})
