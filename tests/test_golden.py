@@ -119,3 +119,24 @@ def test_first_overdue_term_start_includes_paid_charges(spark):
     from loanbook.operators.ledger import first_overdue_term
     rows = {r["applyid"]: r for r in first_overdue_term(G.tables(spark).schedule, G.AS_OF).collect()}
     assert rows[1]["dueseqno"] == 1 and rows[1]["duedate"] == dt.date(2020, 1, 10)
+
+
+def test_violation_rules_count_characters_and_32_bit_ids(spark):
+    # Made-up report rows that each break one sink rule (or none).
+    rows = [
+        (1, "é" * 20, "2020-01-01", "2020-01-01"),          # 20 characters (40 bytes): fine
+        (2, "x" * 21, None, None),                          # code too long
+        (2147483648, "C3", None, None),                     # id beyond 32 bits
+        (None, "C4", None, None),                           # no id
+        (5, "C5", "2020-01-01T00", "2020-01-01"),           # due date text too long
+        (6, "C6", "2020-01-01", "2020-01-01 00:00"),        # latest due date text too long
+    ]
+    df = spark.createDataFrame(rows, "applyid long, applycd string, duedate string, maxduedate string")
+    full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schemas.REPORT.fields])
+    got = sorted((r["applyid"], r["reason"]) for r in report.contract_violations(full).collect()
+                 if r["applyid"] is not None)
+    nulls = [r["reason"] for r in report.contract_violations(full).collect() if r["applyid"] is None]
+    assert got == [(2, "applycd_length"), (5, "duedate_length"), (6, "maxduedate_length"),
+                   (2147483648, "applyid_range")]
+    assert nulls == ["null_applyid"]
