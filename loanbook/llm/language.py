@@ -191,7 +191,7 @@ def predict(docs: DataFrame, model: LanguageModels | None, carry: tuple[str, ...
               + rows.schema["carried"].dataType.simpleString())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 20)):
+        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 19)):
             n = batch.num_rows
             texts = batch["text"].to_pylist()
             names, score, lowest, strange = [UNDETERMINED] * n, np.zeros(n), np.full(n, np.nan), np.ones(n, dtype=bool)

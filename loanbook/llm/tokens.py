@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 
 class WordCachedTokenizer:

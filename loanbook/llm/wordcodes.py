@@ -49,7 +49,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums of the bytes before each position, byte i times the base to the power i, and the inverse powers."""
-    size = 1 << max(22, len(data).bit_length())
+    size = 1 << max(20, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=sums[1:])
     return sums, _powers(_INVERSE, size)
