@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, by
     classes = (grouped.groupBy("component").agg(F.max("keeper").alias("keeper"), F.sum("copies").alias("class_size"))
                .where("class_size > 1").repartition("keeper"))
     of_text = (grouped.drop("keeper", "copies").join(classes, "component")
-               .select("key", "links", "keeper", "class_size").repartition("keeper"))
+               .select("key", "links", "keeper", "class_size").repartition("key", "links"))
     alone = F.col("class_size").isNull()
     return rows.join(of_text, "key", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("class_id"),

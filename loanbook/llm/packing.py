@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.common import slices
-from loanbook.llm.tokens import WordCachedTokenizer
+from loanbook.llm.tokens import shared_tokenizer
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64()),
@@ -86,7 +86,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     end = end_id.to_bytes(4, "little")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachedTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         next_id = count(TaskContext.get().partitionId() << 33)
         tails: list[tuple] = []
 

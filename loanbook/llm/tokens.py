@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordCachedTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that later ones find its words known."""
+    return WordCachedTokenizer(definition)
+
+
 class WordCachedTokenizer:
     """Encodes texts word by word and remembers each word's ids.
 
@@ -25,6 +33,7 @@ class WordCachedTokenizer:
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token)  # its alphabet has one character for each byte
         self.words: dict[str, bytes | None] = {}  # a word's ids after a space
+        self.older: dict[str, bytes | None] = {}  # those known when the cache was last full
 
     def _whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -50,8 +59,11 @@ class WordCachedTokenizer:
             seen.update(words[1:] if words else ())
         missing = seen.difference(self.words)
         if len(self.words) + len(missing) > CACHED_WORDS:
-            self.words.clear()
-            missing = seen
+            self.older, self.words, missing = self.words, {}, seen
+        if self.older:
+            again = missing & self.older.keys()
+            self.words.update((w, self.older[w]) for w in again)
+            missing = missing - again
         self._learn(missing)
         out = []
         for text, words in zip(texts, split):
