@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontaminate, exact, language, near, packing
-from loanbook.llm.common import crc_bucket
+from loanbook.llm import decontaminate, exact, fluency, language, licences, near, packing, toxicity, urls, warc
+from loanbook.llm.common import checkpoint, crc_bucket, shared_folder
+
+URL_RULES = [urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"), urls.Rule("allow", "www.example.com", "/en/"),
+             urls.Rule("block", "net", "/es/"), urls.Rule("block", "net", "/fr/")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +50,43 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = crc_bucket(F.col("doc_id"), 5) == 0
     judged = language.predict(docs, language.train(docs.where(~held_out)))
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and read back what each record says."""
+    archives = f"{shared_folder(spark)}/archives-{uuid4().hex}"
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    number = lambda name: F.expr(f"try_cast({name} as bigint)")
+    return warc.read_archives(spark, archives).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "uri")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, by a model that never saw the labels of a third of them."""
+    docs = table(spark, folder, "documents")
+    held_out = crc_bucket(F.col("doc_id"), 3) == 1
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed."""
+    return urls.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-likelihood of each document, by a model that never saw a seventh of them."""
+    docs = table(spark, folder, "documents")
+    held_out = crc_bucket(F.col("doc_id"), 7) == 2
+    seen = docs.where(~held_out)
+    counts = checkpoint(fluency.count_words(seen))
+    scored = fluency.score(docs, counts, *fluency.train(seen, counts))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = table(spark, folder, "documents")
+    return licences.scan(docs, licences.train(docs))
