@@ -25,7 +25,7 @@ from loanbook import schemas
 from loanbook.functions import dates
 from loanbook.functions import ledger as L
 from loanbook.operators import in_house, partner
-from loanbook.operators.loans import exclude_contracts, resolve_exclusions
+from loanbook.operators.loans import exclude_contracts
 from loanbook.rules import DEFAULT_RULES, Rules
 
 SUM28 = "decimal(28,2)"
@@ -136,7 +136,7 @@ def in_house_positions_over_days(applications: DataFrame, schedule: DataFrame, e
     iso_days = [d.isoformat() for d in days]
     rows = applications.where(F.col("dt").isin(iso_days) & F.col("closedate").isNull()
                               & F.col("fininstid").isin(list(rules.in_house_institutions)))
-    eligible = (exclude_contracts(rows, exclusions, rules)
+    eligible = (exclude_contracts(rows, exclusions)
                 .select("applyid", "applycd",
                         F.array_position(F.array(*[F.lit(x) for x in iso_days]), F.col("dt")).cast("int").alias("k"))
                 .repartition("applyid").distinct())
@@ -196,13 +196,13 @@ def partner_positions_over_days(terms: DataFrame, summary: DataFrame, exclusions
         "duedate", "dueseqno", "maxduedate",
         F.datediff(F.col("as_of"), F.col("duedate")).alias("overduedays"))
     joined = partner.join_partner_summary(rolled, partner.partner_arrears(summary))
-    return exclude_contracts(partner.align_partner_columns(joined, rules, keep=["as_of"]), exclusions, rules)
+    return exclude_contracts(partner.align_partner_columns(joined, rules, keep=["as_of"]), exclusions)
 
 
 def delinquency_report_over_days(tables, days: Sequence, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report for every date of ``days``, tagged ``as_of``: the rows of
     ``delinquency_report`` for each date, from one pass over each input."""
-    exclusions = resolve_exclusions(tables.exclusions, rules)
+    exclusions = tables.exclusions
     ih = in_house_positions_over_days(tables.applications, tables.schedule, exclusions, days, rules)
     pp = partner_positions_over_days(tables.partner_terms, tables.partner_summary, exclusions, days, rules)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.REPORT_HISTORY.fields]

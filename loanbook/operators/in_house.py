@@ -44,7 +44,7 @@ def loan_charges(eligible: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def loan_matured_charges(applications: DataFrame, schedule: DataFrame, as_of) -> DataFrame:
     """Matured charges of loans open in the snapshot of D (any institution or code)."""
-    loans = open_loans(applications, as_of).select("applyid").distinct()
+    loans = open_loans(applications, as_of).select("applyid")
     return ops.matured_charges(schedule, as_of).join(loans, "applyid", "left_semi")
 
 
@@ -129,7 +129,7 @@ def loan_receivables(applications: DataFrame, schedule: DataFrame, as_of,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Instalments billed so far (paid or not) and penalty interest owed, per
     open loan of D with at least one matured charge."""
-    loans = open_loans(applications, as_of).select("applyid").distinct()
+    loans = open_loans(applications, as_of).select("applyid")
     return (ops.matured_charges(schedule, as_of)
             .groupBy("applyid").agg(*receivable_columns(rules))
             .join(loans, "applyid", "left_semi")

@@ -26,44 +26,24 @@ def in_house_loans(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return loans.where(F.col("fininstid").isin(list(rules.in_house_institutions)))
 
 
-def resolve_exclusions(exclusions: DataFrame | Sequence[str] | None,
-                       rules: Rules = DEFAULT_RULES) -> list[str] | DataFrame:
-    """Turn an exclusion table into a short code list when its size allows.
-
-    A table of up to ``rules.max_inline_exclusions`` rows is brought to the
-    driver (the bounded ``limit`` proves the size) and becomes an ``IN``
-    filter that reaches the scan.  A longer one stays a DataFrame and is
-    applied with an anti join.
-    """
-    if exclusions is None:
-        return []
-    if not isinstance(exclusions, DataFrame):
-        return [c for c in exclusions if c is not None]
-    codes = exclusions.select("applycd").where(F.col("applycd").isNotNull())
-    # At most N + 1 rows come back (no shuffle); fewer means the whole list.
-    head = codes.limit(rules.max_inline_exclusions + 1).collect()
-    if len(head) <= rules.max_inline_exclusions:
-        return sorted({r[0] for r in head})
-    return codes.distinct()
-
-
-def exclude_contracts(df: DataFrame, exclusions, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def exclude_contracts(df: DataFrame, exclusions: DataFrame | Sequence[str] | None) -> DataFrame:
     """Drop rows whose contract code is NULL or listed (exact text match).
 
-    The explicit NULL test matters: ``NOT IN`` over an empty list would keep
-    a NULL code.
+    ``exclusions`` is a table with a column ``applycd``, joined whatever its
+    size, or a list of codes.  The explicit NULL test matters: ``NOT IN`` over
+    an empty list would keep a NULL code.
     """
     kept = df.where(F.col("applycd").isNotNull())
-    codes = resolve_exclusions(exclusions, rules)
-    if isinstance(codes, DataFrame):
-        return kept.join(codes, "applycd", "left_anti").select(*df.columns)
+    if isinstance(exclusions, DataFrame):
+        return kept.join(exclusions.select("applycd"), "applycd", "left_anti").select(*df.columns)
+    codes = [c for c in exclusions or () if c is not None]
     return kept.where(~F.col("applycd").isin(codes)) if codes else kept
 
 
 def eligible_snapshot_rows(applications: DataFrame, exclusions, as_of,
                            rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Snapshot rows of D that pass every in-house eligibility rule."""
-    return exclude_contracts(in_house_loans(open_loans(applications, as_of), rules), exclusions, rules)
+    return exclude_contracts(in_house_loans(open_loans(applications, as_of), rules), exclusions)
 
 
 def eligible_in_house_loans(applications: DataFrame, exclusions, as_of,

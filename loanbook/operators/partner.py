@@ -100,7 +100,7 @@ def partner_positions(terms: DataFrame, summary: DataFrame, exclusions, as_of,
     """
     joined = join_partner_summary(partner_term_rollup(terms, as_of, rules), partner_arrears(summary))
     aligned = align_partner_columns(joined, rules, with_institution)
-    return exclude_contracts(aligned, exclusions, rules)
+    return exclude_contracts(aligned, exclusions)
 
 
 def align_partner_columns(joined: DataFrame, rules: Rules = DEFAULT_RULES,

@@ -14,7 +14,7 @@ from loanbook.operators.loans import snapshot
 from loanbook.rules import DEFAULT_RULES, Rules
 
 # A billing month is six digits: a four-digit year and a month 01 to 12.
-BILLING_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+BILLING_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 PARTNER_AMOUNTS = ["termnomprin", "termnomint", "termovdprin", "termovdint", "paidprinbal", "paidintbal"]
 
 
@@ -165,12 +165,13 @@ def closed_loans_with_balance(applications: DataFrame, schedule: DataFrame, as_o
 
 
 def ledger_orphan_charges(schedule: DataFrame, applications: DataFrame) -> DataFrame:
-    """Ledger charges without a loan id or whose loan is in no snapshot, per loan."""
-    known = applications.select("applyid").where(F.col("applyid").isNotNull()).distinct()
-    return (schedule.join(known, "applyid", "left_anti")
-            .groupBy("applyid")
-            .agg(F.count(F.lit(1)).alias("charges"),
-                 F.min("repaydate").alias("first_due"), F.max("repaydate").alias("last_due")))
+    """Ledger charges without a loan id or whose loan is in no snapshot, per loan.
+
+    The ledger is grouped first, so the join sees one row per loan.
+    """
+    per_loan = schedule.groupBy("applyid").agg(
+        F.count(F.lit(1)).alias("charges"), F.min("repaydate").alias("first_due"), F.max("repaydate").alias("last_due"))
+    return per_loan.join(applications.select("applyid"), "applyid", "left_anti")
 
 
 def snapshot_days(applications: DataFrame) -> list[_dt.date]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loanbook import schemas
 from loanbook.operators.in_house import in_house_positions
-from loanbook.operators.loans import resolve_exclusions
 from loanbook.operators.partner import partner_positions
 from loanbook.rules import DEFAULT_RULES, Rules
 from loanbook.sources.tables import LoanTables
@@ -40,7 +39,7 @@ def delinquency_report(tables: LoanTables, as_of, rules: Rules = DEFAULT_RULES,
     ``book`` ('in_house' or 'partner') and ``fininstid`` (the lowest
     eligible institution code, or the partner's).
     """
-    exclusions = resolve_exclusions(tables.exclusions, rules)
+    exclusions = tables.exclusions
     ih = in_house_positions(tables.applications, tables.schedule, exclusions, as_of, rules,
                             with_institution=tagged)
     pp = partner_positions(tables.partner_terms, tables.partner_summary, exclusions, as_of, rules,

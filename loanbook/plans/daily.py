@@ -133,12 +133,14 @@ def backfill_report_history(tables: LoanTables, days, rules: Rules = DEFAULT_RUL
 
 
 def write_quarantine(df: DataFrame, checks, folder: str) -> None:
-    """Split rows into a clean table and a quarantine table (one row per failed
-    rule, with its reason) in one pass over the input: a single write
-    partitioned by outcome, so ``<folder>/outcome=clean`` and
-    ``<folder>/outcome=quarantined`` are the two tables."""
+    """Split rows into a clean table with the input's own columns, in
+    ``<folder>/outcome=clean``, and a quarantine table with one row per failed
+    rule and its reason, in ``<folder>/outcome=quarantined``."""
     from loanbook.operators.quality import with_outcome
-    (with_outcome(df, checks).write.mode("overwrite").partitionBy("outcome").parquet(folder))
+    rows = with_outcome(df, checks)
+    for outcome, columns in (("clean", df.columns), ("quarantined", [*df.columns, "reason"])):
+        (rows.where(F.col("outcome") == outcome).select(*columns)
+         .write.mode("overwrite").parquet(f"{folder.rstrip('/')}/outcome={outcome}"))
 
 
 def read_quarantine(spark: SparkSession, folder: str, schema, outcome: str) -> DataFrame:

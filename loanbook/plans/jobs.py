@@ -173,7 +173,9 @@ def payments_after_as_of(spark, source, as_of=None) -> DataFrame:
 def loan_charges(spark, source, as_of=None) -> DataFrame:
     t = _tables(spark, source)
     d = _day(spark, source, as_of, t)
-    return in_house.loan_charges(loans.eligible_in_house_loans(t.applications, t.exclusions, d), t.schedule)
+    # Distinct by both columns, so that the join by loan shuffles anew and can split a large loan.
+    eligible = loans.eligible_snapshot_rows(t.applications, t.exclusions, d).select("applyid", "applycd").distinct()
+    return in_house.loan_charges(eligible, t.schedule)
 
 
 def loan_matured_charges(spark, source, as_of=None) -> DataFrame:
@@ -325,20 +327,32 @@ def ledger_orphan_charges(spark, source) -> DataFrame:
 
 # ---- publishing and history ---------------------------------------------
 
-def publish_report(spark, source, as_of=None, target: str = "delinquency_report") -> DataFrame:
+def publish_report(spark, source, as_of=None, target: str = "delinquency_report",
+                   jdbc: dict | None = None) -> DataFrame:
     """Replace all rows of catalog table ``target`` with the report for D and
-    return the table's rows."""
-    sinks.publish_table(delinquency_report(spark, source, as_of), target)
+    return the table's rows.
+
+    With ``jdbc`` (``url``, ``properties``, ``num_partitions``, ``batch_size``)
+    ``target`` is a database table instead, and the report is returned."""
+    report = delinquency_report(spark, source, as_of)
+    if jdbc:
+        sinks.publish_jdbc(report, jdbc["url"], target, jdbc.get("properties"),
+                           jdbc.get("num_partitions"), jdbc.get("batch_size", 1000))
+        return report
+    sinks.publish_table(report, target)
     return daily.published_rows(spark, target)
 
 
 def refresh_report(spark, source, as_of=None, target: str = "delinquency_report_daily",
-                   allow_missing_snapshot: bool = False, allow_violations: bool = False) -> DataFrame:
-    """The daily job; returns the target's rows afterwards (unchanged on refusal)."""
+                   allow_missing_snapshot: bool = False, allow_violations: bool = False,
+                   jdbc: dict | None = None) -> DataFrame:
+    """The daily job; returns the target's rows afterwards (unchanged on refusal).
+
+    With ``jdbc`` the target is a database table and the report is returned."""
     d = as_date(as_of) if as_of is not None else latest_snapshot_day(spark, source)
     daily.refresh_report(spark, _tables(spark, source), d, target,
-                         allow_missing_snapshot=allow_missing_snapshot, allow_violations=allow_violations)
-    return daily.published_rows(spark, target)
+                         allow_missing_snapshot=allow_missing_snapshot, allow_violations=allow_violations, jdbc=jdbc)
+    return delinquency_report(spark, source, d) if jdbc else daily.published_rows(spark, target)
 
 
 def export_report_folder(spark, source, as_of=None, folder: str | None = None) -> DataFrame:
@@ -370,35 +384,38 @@ def backfill_report_history(spark, source) -> DataFrame:
 
 # ---- streams --------------------------------------------------------------
 
-def _stream_state(spark, source, name) -> str:
+def _stream_state(spark, source, name, state_dir: str | None) -> str:
+    """Where a stream keeps its progress: below ``state_dir``, or the folder that
+    ``spark.checkpoint.dir`` names, which a later session finds again."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return sinks.checkpoint_dir(spark).rstrip("/") + f"/streams/{name}_{tag}"
+    root = state_dir or spark.conf.get("spark.checkpoint.dir", None) or sinks.checkpoint_dir(spark)
+    return root.rstrip("/") + f"/streams/{name}_{tag}"
 
 
-def overdue_summary_stream(spark, source, as_of=None) -> DataFrame:
+def overdue_summary_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
     """Run the ledger as a stream through the overdue rollup; return its state."""
     d = _day(spark, source, as_of)
     return rollups.overdue_summary_stream(spark, table_path(source, "repay_schedule"),
-                                          _stream_state(spark, source, f"overdue_summary_{d}"), d)
+                                          _stream_state(spark, source, f"overdue_summary_{d}", state_dir), d)
 
 
-def loan_balances_stream(spark, source, as_of=None) -> DataFrame:
+def loan_balances_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
     t = _tables(spark, source)
     d = _day(spark, source, as_of, t)
     eligible = loans.eligible_in_house_loans(t.applications, t.exclusions, d)
     return rollups.loan_balances_stream(spark, table_path(source, "repay_schedule"),
-                                        _stream_state(spark, source, f"loan_balances_{d}"), eligible, d)
+                                        _stream_state(spark, source, f"loan_balances_{d}", state_dir), eligible, d)
 
 
-def partner_term_rollup_stream(spark, source, as_of=None) -> DataFrame:
+def partner_term_rollup_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
     d = _day(spark, source, as_of)
     return rollups.partner_term_rollup_stream(spark, table_path(source, "partner_terms"),
-                                              _stream_state(spark, source, f"partner_term_rollup_{d}"), d)
+                                              _stream_state(spark, source, f"partner_term_rollup_{d}", state_dir), d)
 
 
-def latest_loan_state_stream(spark, source) -> DataFrame:
+def latest_loan_state_stream(spark, source, state_dir: str | None = None) -> DataFrame:
     return rollups.latest_loan_state_stream(spark, table_path(source, "loan_applications"),
-                                            _stream_state(spark, source, "latest_loan_state"))
+                                            _stream_state(spark, source, "latest_loan_state", state_dir))
 
 
 def delinquency_propensity(spark, source, as_of=None) -> DataFrame:

@@ -36,9 +36,6 @@ class Rules:
     not_owed_flag: int = 8
     overdue_status: str = "ovd"
     settled_status: str = "clear"
-    # Largest exclusion list kept on the driver and applied as an IN filter
-    # pushed to the scan; a longer list is applied with an anti join instead.
-    max_inline_exclusions: int = 10_000
 
 
 DEFAULT_RULES = Rules()

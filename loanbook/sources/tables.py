@@ -35,7 +35,9 @@ def _conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
         c = F.col(f.name)
         if src != f.dataType:
             # Text times are read leniently: an empty or malformed value is NULL.
-            c = c.try_cast(f.dataType) if isinstance(src, T.StringType) else c.cast(f.dataType)
+            # Unreadable ids and amounts must fail, or they would drop out of the sums.
+            time = isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
+            c = c.try_cast(f.dataType) if time and isinstance(src, T.StringType) else c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
