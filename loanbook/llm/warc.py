@@ -18,6 +18,7 @@ from loanbook.llm.common import checkpoint, slices
 DICTIONARY_FRAME = 0x184D2A5D  # skippable frame that holds the dictionary of the frames after it
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 RECORDS_PER_FILE = 20_000
+STEP = 16 << 10  # bytes of an archive given to the decompressor at a time
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -76,12 +77,13 @@ def read_frames(archive: bytes) -> Iterator[bytes]:
                 reader = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(bytes(view[8 : 8 + size])))
             at += 8 + size
             continue
-        frame = reader.decompressobj()
-        record = frame.decompress(view[at:])
-        if not frame.eof:
-            raise ValueError("the archive ends within a frame")
-        yield record
-        at = len(view) - len(frame.unused_data)
+        frame, parts = reader.decompressobj(), []
+        while not frame.eof:  # in small steps, since what lies behind the frame is copied
+            if at >= len(view):
+                raise ValueError("the archive ends within a frame")
+            parts.append(frame.decompress(view[at : at + STEP]))
+            at = min(at + STEP, len(view)) - len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def _dictionary(samples: list[bytes], size: int = 32 << 10) -> zstd.ZstdCompressionDict | None:
