@@ -72,8 +72,9 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
     """
     rows = docs.count()
     paragraphs = (docs.where(hashed_share(F.col("doc_id"), min(1.0, max_paragraphs / max(1, rows))))
-                  .select(F.explode(F.slice(F.split(F.lower("text"), "\n"), 1, 2)).alias("p")).distinct()
-                  .where(~F.col("p").rlike("licen[cs]e|copyright|redistribut|permission")).limit(2 * max_paragraphs))
+                  .select(F.explode(F.split(F.lower("text"), "\n")).alias("p")).distinct()
+                  .where(~F.col("p").rlike("licen[cs]e|copyright|redistribut|permission"))
+                  .orderBy(F.xxhash64("p"), "p").limit(2 * max_paragraphs))
     others = [_grams(_words(r["p"])) for r in paragraphs.collect()]
     classes = [*TEMPLATES, UNKNOWN]
     examples = [(g, len(TEMPLATES)) for g in others[::2]] + [(set(), len(TEMPLATES))]
