@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.common import broadcast_if_small, checkpoint, hashed_share
+from loanbook.llm.common import broadcast_if_small, checkpoint, hashed_share, text_key
 
 #: Notices of each licence family as projects commonly write them.
 TEMPLATES = {
@@ -109,6 +109,12 @@ def _rows(spark: SparkSession, rows: list[Column]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def _overlap(notices: list[str]) -> Column:
+    """The largest share of a notice's words that ``words`` holds."""
+    shares = [F.size(F.array_intersect("words", F.array(*map(F.lit, known)))) / len(known) for known in (sorted(set(_words(n))) for n in notices)]
+    return F.greatest(*shares)
+
+
 def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> DataFrame:
     """Every licence notice in the documents of ``docs`` (doc_id, text).
 
@@ -124,25 +130,24 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
     pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(model.telling) + r")(?![\p{L}\p{N}])"
     found = checkpoint(docs.where(F.col("text").rlike(pattern))
                        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
-                       .where(F.col("paragraph").rlike(pattern)))
+                       .where(F.col("paragraph").rlike(pattern)).withColumn("key", text_key(F.col("paragraph"))))
 
-    words = F.array_remove(F.split(F.lower("paragraph"), WORD), "")
-    texts = found.select("paragraph").distinct().withColumn("words", words)
+    texts = found.select("key", F.array_remove(F.split(F.lower("paragraph"), WORD), "").alias("words")).distinct()
     pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
     weights = _rows(spark, [F.struct(F.lit(g).alias("gram"), *(F.lit(v).alias(f"w{i}") for i, v in enumerate(w)))
                             for g, w in model.weights.items()])
-    logits = (texts.select("paragraph", "words", F.explode(F.array_distinct(F.concat("words", F.array_compact(pairs)))).alias("gram"))
-              .join(F.broadcast(weights), "gram").groupBy("paragraph", "words")
+    # What each family's notices share with the words is worked out before they are spread over rows.
+    grams = texts.select("key", F.array(*(_overlap(notices) for notices in TEMPLATES.values())).alias("overlaps"),
+                         F.array_distinct(F.concat("words", F.array_compact(pairs))).alias("grams"))
+    logits = (grams.select("key", "overlaps", F.explode("grams").alias("gram"))
+              .join(F.broadcast(weights), "gram").groupBy("key", "overlaps")
               .agg(*(F.exp(F.sum(f"w{i}") + b).alias(f"e{i}") for i, b in enumerate(model.bias))))
-    families = list(TEMPLATES)
     total = sum((F.col(f"e{i}") for i in range(len(model.bias))), F.lit(0.0))
-    best = F.greatest(*(F.struct((F.col(f"e{i}") / total).alias("chance"), F.lit(name).alias("family")) for i, name in enumerate(families)))
-    notices = _rows(spark, [F.struct(F.lit(name).alias("family"), F.array(*map(F.lit, sorted(set(_words(n))))).alias("notice"))
-                            for name, group in TEMPLATES.items() for n in group])
-    overlap = F.max(F.size(F.array_intersect("notice", "words")) / F.size("notice"))
-    scored = (logits.select("paragraph", "words", best.alias("best")).select("paragraph", "words", "best.*")
-              .join(F.broadcast(notices), "family").groupBy("paragraph", "family", "chance").agg(overlap.alias("overlap")))
+    best = F.greatest(*(F.struct((F.col(f"e{i}") / total).alias("chance"), F.lit(name).alias("family"), F.col("overlaps")[i].alias("overlap"))
+                        for i, name in enumerate(TEMPLATES)))
+    # Dealt by another value than the key, so that a join too large to broadcast can split a paragraph that many documents share.
+    scored = checkpoint(logits.select("key", best.alias("best")).select("key", "best.*").repartition(F.xxhash64("key")))
     sure = F.col("chance") > model.threshold
-    return found.join(broadcast_if_small(checkpoint(scored)), "paragraph").select(
+    return found.join(broadcast_if_small(scored), "key").select(
         "doc_id", "position", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "chance",
         (sure & (F.col("overlap") >= min_overlap)).alias("confirmed"))
