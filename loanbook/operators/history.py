@@ -16,9 +16,11 @@ the same treatment keyed on its term end date.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook import schemas
@@ -38,31 +40,43 @@ def _sorted_days(days: Sequence) -> list:
     return out
 
 
-def _first_index(days, cond_for) -> "F.Column":
-    """1-based index of the first date whose condition holds, K + 1 if none
-    (conditions are monotonic: once true, true for every later date)."""
-    expr = F.lit(len(days) + 1)
-    for k in reversed(range(len(days))):
-        expr = F.when(cond_for(days[k]), F.lit(k + 1)).otherwise(expr)
-    return expr
+def _dates_until(days, day: Column) -> Column:
+    """How many of the sorted ``days`` are not after ``day``; NULL if that is NULL.
 
+    A lookup by the day's distance from the first date, so that the expression
+    is as deep for a thousand dates as for one.
+    """
+    offset = F.datediff(day, F.lit(days[0]))
+    span = (days[-1] - days[0]).days
+    counts = [bisect_right(days, days[0] + timedelta(days=i)) for i in range(span + 1)]
+    return F.when(offset < 0, F.lit(0)).when(offset > span, F.lit(len(days))).otherwise(F.get(F.lit(counts), offset))
 
-def _count_true(days, cond_for) -> "F.Column":
-    """Number of dates whose condition holds (a prefix, for conditions that
-    hold up to some date)."""
-    expr = F.lit(0)
-    for d in days:
-        expr = expr + F.when(cond_for(d), F.lit(1)).otherwise(F.lit(0))
-    return expr
+
+def _dates_before_month(days, month: Column) -> Column:
+    """How many of the sorted ``days`` lie in a month whose key sorts before ``month``."""
+    keys = [dates.month_key(d) for d in days]
+    months = sorted(set(keys))
+    starts = [bisect_left(keys, m) for m in months] + [len(days)]
+    return F.get(F.lit(starts), F.size(F.filter(F.lit(months), lambda m: m < month)))
+
+
+def _first_matured(days) -> Column:
+    """1-based index of the first date on which a charge has matured, K + 1 if there is none."""
+    known = F.col("repaydate").isNotNull() & F.col("repaymonth").isNotNull()
+    not_yet = F.greatest(_dates_until(days, L.due_day()), _dates_before_month(days, F.col("repaymonth")))
+    return F.when(known, not_yet + 1).otherwise(F.lit(len(days) + 1))
 
 
 def _expand(df: DataFrame, k_days: int) -> DataFrame:
-    """One row per input row and date index 1..K (the dates are a parameter
-    list, so this multiplies bucket rows by K, not charges)."""
-    return df.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_days))))
+    """One row per input row and date index 1..K.
+
+    The rows are dealt by loan before that, and the groupings that follow keep
+    to this, so what is shuffled does not grow with the number of dates.
+    """
+    return df.repartition("applyid").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_days))))
 
 
-def _day_of_index(days) -> "F.Column":
+def _day_of_index(days) -> Column:
     return F.element_at(F.array(*[F.lit(d) for d in days]), F.col("k"))
 
 
@@ -79,8 +93,8 @@ def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules =
                      L.is_balloon(rules).alias("ball"), L.is_unpaid().alias("unpaid"),
                      L.is_legal_fee(rules).alias("legal"), L.is_collection_fee(rules).alias("collect"),
                      L.is_penalty_owed(rules).alias("fine_owed"), L.is_waiver(rules).alias("waiver_row"),
-                     _first_index(days, L.is_matured).alias("m_idx"),
-                     _count_true(days, lambda d: col("repaydate") >= dates.day_start(d)).alias("r_idx")))
+                     _first_matured(days).alias("m_idx"),
+                     F.coalesce(_dates_until(days, L.due_day()), F.lit(0)).alias("r_idx")))
     unpaid, paid = col("unpaid"), ~col("unpaid")
     prin, intr, ball = col("prin"), col("intr"), col("ball")
     open_term = unpaid & (col("seqno") > 0)
@@ -157,8 +171,7 @@ def partner_positions_over_days(terms: DataFrame, summary: DataFrame, exclusions
     end = F.col("termenddate")
     # Dates on which the term has not ended yet (end >= D): a prefix of the
     # sorted dates; NULL when the end date is unknown (then neither test holds).
-    e_idx = F.when(end.isNull(), F.lit(None)).otherwise(_count_true(days, lambda d: end >= dates.date_lit(d)))
-    buckets = (terms.withColumn("e_idx", e_idx)
+    buckets = (terms.withColumn("e_idx", _dates_until(days, end))
                .groupBy("applyid", "applycd", "e_idx")
                .agg(L.count_if(st == rules.overdue_status).alias("dueterms"),
                     L.count_if(open_).alias("remaincount"),

@@ -44,3 +44,11 @@ def test_one_date_equals_single_date_report(spark):
     t = G.tables(spark)
     one = history.delinquency_report_over_days(t, [G.AS_OF]).drop("as_of")
     assert bag(one) == bag(report.delinquency_report(t, G.AS_OF))
+
+
+def test_a_thousand_dates(spark):
+    t = G.tables(spark)
+    days = [G.AS_OF - dt.timedelta(days=i) for i in range(1000)]
+    sampled = [days[0], days[1], days[33], days[400]]
+    many = history.delinquency_report_over_days(t, days).where(F.col("as_of").isin(sampled))
+    assert bag(many) == bag(per_day(t, sorted(sampled)))
