@@ -11,6 +11,8 @@ next.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +49,20 @@ def instalment_history(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES,
 def delinquency_propensity(applications: DataFrame, schedule: DataFrame, as_of,
                            rules: Rules = DEFAULT_RULES, prior_strength: float = 10.0,
                            grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Score every open loan of the snapshot of D (distinct applyid, applycd).
+    """Score every open loan of the snapshot of D (distinct applyid, applycd)."""
+    loans = open_loans(applications, as_of).select("applyid", "applycd").distinct()
+    return score_loans(loans, schedule, as_of, rules, prior_strength, grace_days)
+
+
+def score_loans(loans: DataFrame, schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES,
+                prior_strength: float = 10.0, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Score ``loans`` (distinct applyid, applycd) by what was known on D.
 
     score = (late + unpaid + k * p0) / (due + k), where p0 is the portfolio
-    share of late or unpaid instalments among the open loans and k the prior
+    share of late or unpaid instalments among these loans and k the prior
     strength.  Loans without instalment history score p0.  The portfolio
     share is one global aggregate brought to the driver as a number.
     """
-    loans = open_loans(applications, as_of).select("applyid", "applycd").distinct()
     hist = instalment_history(schedule, as_of, rules, grace_days)
     joined = loans.join(hist, "applyid", "left").na.fill(
         0, ["instalments_due", "paid_on_time", "paid_late", "unpaid"])
@@ -74,33 +82,71 @@ def delinquency_propensity(applications: DataFrame, schedule: DataFrame, as_of,
 
 def later_delinquency(schedule: DataFrame, start, end, rules: Rules = DEFAULT_RULES,
                       grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Outcome per loan over [start, end): 1 when an instalment falling due in
-    that window was paid more than ``grace_days`` late or not by the end."""
+    """Outcome per loan over [start, end): 1 when an instalment of a real term
+    falling due in that window is unpaid or was paid more than ``grace_days`` late."""
     inst = L.is_principal(rules) | L.is_interest(rules) | L.is_balloon(rules)
     in_window = (F.col("repaydate") >= dates.day_start(start)) & (F.col("repaydate") < dates.day_start(end))
-    paid_by_end = F.col("realpaiddate").isNotNull() & (F.col("realpaiddate") < dates.day_start(end))
-    late = ~paid_by_end | (F.datediff(L.due_day("realpaiddate"), L.due_day("repaydate")) > grace_days)
-    return (schedule.where(inst & in_window & F.col("applyid").isNotNull())
+    late = L.is_unpaid() | (F.datediff(L.due_day("realpaiddate"), L.due_day("repaydate")) > grace_days)
+    return (schedule.where(inst & in_window & (F.col("seqno") > 0) & F.col("applyid").isNotNull())
             .groupBy("applyid").agg(F.max(F.when(late, 1).otherwise(0)).alias("delinquent")))
 
 
-def auc(scored: DataFrame, score: str = "score", label: str = "delinquent", bins: int = 100_000) -> float:
-    """Area under the ROC curve of scores in [0, 1] by the rank-sum formula.
+def backtest_scores(originations: DataFrame, applications: DataFrame, schedule: DataFrame, start, end,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Score and later outcome of each loan begun and not closed before ``start``
+    that had an instalment due in [start, end).  The score uses what was known
+    on the evening before ``start``."""
+    begun = originations.where(F.col("origdate") < dates.date_lit(start)).select("applyid")
+    closed = applications.where(F.col("closedate") < dates.day_start(start)).select("applyid")
+    outcome = (later_delinquency(schedule, start, end, rules)
+               .join(begun, "applyid", "left_semi").join(closed, "applyid", "left_anti"))
+    loans = outcome.select("applyid", F.lit(None).cast("string").alias("applycd"))
+    known = dates.as_date(start) - timedelta(days=1)
+    return score_loans(loans, schedule, known, rules).select("applyid", "score").join(outcome, "applyid")
+
+
+def count_scores(scored: DataFrame, score: str = "score", label: str = "delinquent") -> DataFrame:
+    """Loans and late loans of each distinct score, a small table: score, n, pos."""
+    return scored.groupBy(F.col(score).alias("score")).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
+
+
+def ranking_accuracy(counts: DataFrame, bins: int = 1000) -> float | None:
+    """The chance that a late loan outscores another one, ties counting half; None if either kind is missing.
+
+    Exact: scores in [0, 1] are ordered within each of ``bins`` ranges, and only
+    the ranges' totals, one row each, are ordered as a whole.
+    """
+    counts = counts.select("score", "pos", (F.col("n") - F.col("pos")).alias("neg"),
+                           F.floor(F.col("score") * bins).alias("bin"))
+    before = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    below = (counts.groupBy("bin").agg(F.sum("neg").alias("neg"))
+             .select("bin", F.coalesce(F.sum("neg").over(before), F.lit(0)).alias("below")))
+    within = Window.partitionBy("bin").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.col("below") + F.coalesce(F.sum("neg").over(within), F.lit(0)) + F.col("neg") / 2
+    r = counts.join(below, "bin").select("pos", "neg", beaten.alias("beaten")).agg(
+        F.sum(F.col("pos") * F.col("beaten")).alias("won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).first()
+    return float(r["won"]) / (float(r["pos"]) * float(r["neg"])) if r["pos"] and r["neg"] else None
+
+
+def auc(scored: DataFrame, score: str = "score", label: str = "delinquent") -> float | None:
+    """``ranking_accuracy`` of loans that are not counted yet."""
+    return ranking_accuracy(count_scores(scored, score, label))
+
+
+def backtest_bands(counts: DataFrame) -> DataFrame:
+    """Predicted against observed lateness per tenth of the score (``counts`` as from ``count_scores``).
 
-    Scores are first counted per fixed bin (a grouped aggregate, partial in
-    every task), so the ordered pass that turns counts into ranks sees at
-    most ``bins`` rows whatever the number of loans; scores in one bin count
-    as ties, an error below 1 / ``bins`` of the ranking.
+    Ten rows, also for bands without loans, whose predicted and observed are NULL.
+    The totals and the ranking accuracy are the same in every row.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)).cast("int")
-    per_bin = scored.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
-    w = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (per_bin.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-              .withColumn("avg_rank", F.col("before") + (F.col("n") + 1) / 2.0))
-    r = ranked.agg(F.sum(F.col("avg_rank") * F.col("pos")).alias("rank_sum"),
-                   F.sum("pos").alias("p"), F.sum("n").alias("n")).first()
-    p, n = float(r["p"] or 0), float(r["n"] or 0)
-    neg = n - p
-    if p == 0 or neg == 0:
-        return float("nan")
-    return (float(r["rank_sum"]) - p * (p + 1) / 2.0) / (p * neg)
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("pos"), F.lit(0)).alias("pos")).first()
+    band = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
+    found = counts.groupBy(band.alias("band")).agg(
+        F.sum("n").alias("loans"), F.sum("pos").alias("late"), F.sum(F.col("score") * F.col("n")).alias("total"))
+    bands = counts.sparkSession.range(10).select(F.col("id").cast("int").alias("band"))
+    return bands.join(found, "band", "left").select(
+        "band", F.coalesce("loans", F.lit(0)).cast("bigint").alias("loans"),
+        F.coalesce("late", F.lit(0)).cast("bigint").alias("late_loans"),
+        (F.col("total") / F.col("loans")).alias("predicted"), (F.col("late") / F.col("loans")).alias("observed"),
+        F.lit(totals["n"]).cast("bigint").alias("all_loans"), F.lit(totals["pos"]).cast("bigint").alias("all_late"),
+        F.lit(ranking_accuracy(counts)).cast("double").alias("auc"))

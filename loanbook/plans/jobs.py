@@ -424,6 +424,13 @@ def delinquency_propensity(spark, source, as_of=None) -> DataFrame:
     return propensity.delinquency_propensity(t.applications, t.schedule, _day(spark, source, as_of, t))
 
 
+def propensity_backtest(spark, source, start="2019-12-01", end="2020-03-01") -> DataFrame:
+    """How well the propensity scores of ``start`` foretold late instalments until ``end``."""
+    t = _tables(spark, source)
+    scored = propensity.backtest_scores(read_table(spark, source, "loan_originations"), t.applications, t.schedule, start, end)
+    return propensity.backtest_bands(daily.materialize(propensity.count_scores(scored)))
+
+
 def newly_overdue_loans(spark, source, d1=None, d2=None) -> DataFrame:
     """Loans in arrears on D2 that were not in arrears on D1 (default: the last
     two snapshot days)."""

@@ -84,6 +84,12 @@ REPORT = T.StructType([
 
 REPORT_HISTORY = T.StructType([T.StructField("as_of", T.DateType())] + list(REPORT.fields))
 
+ORIGINATIONS = T.StructType([
+    T.StructField("applyid", T.LongType()),
+    T.StructField("origdate", T.DateType()),
+    T.StructField("termcount", T.IntegerType()),
+])
+
 # Input tables by the name they carry in a tables folder or catalog.
 INPUTS = {
     "loan_applications": APPLICATIONS,
@@ -91,4 +97,5 @@ INPUTS = {
     "partner_summary": PARTNER_SUMMARY,
     "partner_terms": PARTNER_TERMS,
     "contract_exclusions": CONTRACT_EXCLUSIONS,
+    "loan_originations": ORIGINATIONS,
 }

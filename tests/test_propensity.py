@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanbook import schemas
 from loanbook.operators import propensity as P
-from loanbook.sources.tables import LoanTables
+from loanbook.sources.tables import LoanTables, read_table
 from tests import golden as G
 
 
@@ -45,3 +45,28 @@ def test_every_open_loan_is_scored_once_per_code(spark):
     got = [(r["applyid"], r["applycd"]) for r in s.collect()]
     assert sorted(got, key=str) == sorted(open_pairs, key=str)
     assert all(0.0 <= r["score"] <= 1.0 for r in s.collect())
+
+
+def test_ranking_accuracy_counts_pairs(spark):
+    rows = [(0.1, 0), (0.1, 1), (0.1001, 0), (0.55, 1), (0.55, 0), (1.0, 1), (0.0, 0)]
+    wins = [(a > b) + (a == b) / 2 for a, late in rows if late for b, other in rows if not other]
+    scored = spark.createDataFrame(rows, "score double, delinquent int")
+    assert abs(P.auc(scored) - sum(wins) / len(wins)) < 1e-12
+    assert P.auc(scored.where("delinquent = 1")) is None
+    got = {r["band"]: r for r in P.backtest_bands(P.count_scores(scored)).collect()}
+    assert sorted(got) == list(range(10))
+    assert (got[9]["loans"], got[9]["late_loans"], got[9]["predicted"]) == (1, 1, 1.0)
+    assert (got[2]["loans"], got[2]["predicted"], got[2]["observed"]) == (0, None, None)
+    assert (got[0]["all_loans"], got[0]["all_late"]) == (7, 3)
+    assert {r["auc"] for r in P.backtest_bands(P.count_scores(scored.limit(0))).collect()} == {None}
+
+
+def test_backtest_foretells_lateness_and_ignores_later_payments(spark, data_dir):
+    t = LoanTables.read(spark, os.path.join(data_dir, "sf0.01"))
+    originations = read_table(spark, os.path.join(data_dir, "sf0.01"), "loan_originations")
+    start, end = dt.date(2019, 12, 1), dt.date(2020, 3, 1)
+    scored = P.backtest_scores(originations, t.applications, t.schedule, start, end)
+    assert P.auc(scored) >= 0.7
+    later = t.schedule.withColumn("realpaiddate", F.when(F.col("realpaiddate") < F.lit(start), F.col("realpaiddate")))
+    again = P.backtest_scores(originations, t.applications, later, start, end)
+    assert not scored.select("applyid", "score").exceptAll(again.select("applyid", "score")).count()
