@@ -55,6 +55,11 @@ def is_balloon(rules: Rules = DEFAULT_RULES) -> Column:
     return paytype_in(rules.balloon)
 
 
+def is_instalment(rules: Rules = DEFAULT_RULES) -> Column:
+    """Principal, interest or balloon."""
+    return is_principal(rules) | is_interest(rules) | is_balloon(rules)
+
+
 def is_penalty(rules: Rules = DEFAULT_RULES) -> Column:
     return paytype_in(rules.penalty)
 

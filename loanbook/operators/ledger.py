@@ -230,3 +230,23 @@ def payments_after_as_of(schedule: DataFrame, as_of) -> DataFrame:
                  F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("amount"),
                  F.min("realpaiddate").alias("first_paid"),
                  F.max("realpaiddate").alias("last_paid")))
+
+
+def recovery_curve(schedule: DataFrame, as_of, days_late=(0, 7, 30, 60, 90, 180, 360),
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much of each month's due instalments was collected within so many days after falling due.
+
+    A row appears once all of the month's instalments had that long to be paid
+    before D, so a later D only adds rows.  Early payments count, repeats too.
+    """
+    instalment = (F.col("seqno") > 0) & L.is_instalment(rules) & F.col("repaydate").isNotNull() & F.col("amount").isNotNull()
+    delay = F.datediff(L.due_day("realpaiddate"), L.due_day())
+    steps = sorted(days_late)
+    months = (schedule.where(instalment).groupBy(F.trunc(L.due_day(), "month").alias("month"))
+              .agg(F.sum(L.cents()).alias("due"), *[L.sum_if(delay <= n, L.cents()).alias(f"within_{n}") for n in steps]))
+    curve = F.explode(F.array(*[F.struct(F.lit(n).alias("days_late"), F.col(f"within_{n}").alias("collected")) for n in steps]))
+    return (months.select("month", "due", curve.alias("step")).select("month", "due", "step.*")
+            .where(F.date_add(F.last_day("month"), F.col("days_late")) < dates.date_lit(as_of))
+            .select(F.date_format("month", "yyyy-MM").alias("due_month"), "days_late",
+                    L.from_cents("due").alias("due"), L.from_cents("collected").alias("collected"),
+                    F.when(F.col("due") != 0, F.col("collected") / F.col("due")).alias("share")))

@@ -26,6 +26,11 @@ def in_house_loans(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return loans.where(F.col("fininstid").isin(list(rules.in_house_institutions)))
 
 
+def in_house_ids(applications: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct ids of loans that any snapshot row gives to an in-house institution."""
+    return applications.where(F.col("fininstid").isin(list(rules.in_house_institutions))).select("applyid").distinct()
+
+
 def exclude_contracts(df: DataFrame, exclusions: DataFrame | Sequence[str] | None) -> DataFrame:
     """Drop rows whose contract code is NULL or listed (exact text match).
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import dates
 from loanbook.functions import ledger as L
-from loanbook.operators.loans import snapshot
+from loanbook.operators.loans import in_house_ids, snapshot
 from loanbook.rules import DEFAULT_RULES, Rules
 
 # A billing month is six digits: a four-digit year and a month 01 to 12.
@@ -174,6 +174,30 @@ def ledger_orphan_charges(schedule: DataFrame, applications: DataFrame) -> DataF
     return per_loan.join(applications.select("applyid"), "applyid", "left_anti")
 
 
+def schedule_term_gaps(originations: DataFrame, applications: DataFrame, schedule: DataFrame,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """In-house loans whose ledger lacks agreed terms or holds terms beyond the agreed number.
+
+    A term is there if it has any principal or balloon charge.  Loans without a
+    known number of terms are left out; one without charges misses every term.
+    """
+    agreed = (originations.where(F.col("termcount").isNotNull()).groupBy("applyid").agg(F.max("termcount").alias("termcount"))
+              .join(in_house_ids(applications, rules), "applyid"))
+    present = (schedule.where((L.is_principal(rules) | L.is_balloon(rules)) & (F.col("seqno") > 0))
+               .select("applyid", "seqno").distinct().join(agreed, "applyid"))
+    # Terms in order are 1, 2, 3, ... up to the first one that is missing.
+    position = F.row_number().over(Window.partitionBy("applyid").orderBy("seqno"))
+    found = present.withColumn("position", position).groupBy("applyid").agg(
+        L.count_if(F.col("seqno") <= F.col("termcount")).alias("kept"), F.count(F.lit(1)).alias("terms"),
+        F.min(F.when(F.col("seqno") > F.col("position"), F.col("position"))).alias("gap"))
+    kept, terms = (F.coalesce(name, F.lit(0)).cast("bigint") for name in ("kept", "terms"))
+    gap = F.coalesce("gap", (terms + 1).cast("int"))
+    return (agreed.join(found, "applyid", "left")
+            .select("applyid", "termcount", (F.greatest("termcount", F.lit(0)) - kept).alias("missing_terms"),
+                    F.when(gap <= F.col("termcount"), gap).alias("first_missing"), (terms - kept).alias("extra_terms"))
+            .where((F.col("missing_terms") > 0) | (F.col("extra_terms") > 0)))
+
+
 def snapshot_days(applications: DataFrame) -> list[_dt.date]:
     """Distinct snapshot days, ascending.  One value per calendar day, so the
     list is small whatever the table size."""

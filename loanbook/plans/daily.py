@@ -98,6 +98,15 @@ def _replace_dates(report: DataFrame, days, folder: str) -> None:
         sinks.empty_dated_partition(spark, folder, d, schemas.REPORT_HISTORY)
 
 
+def write_month(file: DataFrame, month, folder: str) -> None:
+    """Make ``file`` the ``month`` partition of a Parquet folder; other months stay."""
+    file = materialize(file)
+    if file.isEmpty():
+        sinks.empty_dated_partition(file.sparkSession, folder, month, file.schema, "month")
+    else:
+        sinks.write_dated_partition(file, folder, month, "month")
+
+
 def export_report_folder(tables: LoanTables, as_of, folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Write the report for D as the ``as_of = D`` partition of a Parquet folder,
     replacing only that date."""

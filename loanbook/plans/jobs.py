@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import as_date
-from loanbook.operators import history, in_house, ledger, loans, partner, portfolio, propensity, quality, report
+from loanbook.operators import arrears, history, in_house, ledger, loans, partner, portfolio, propensity, quality, report
 from loanbook.plans import daily
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table, table_path
@@ -325,6 +325,12 @@ def ledger_orphan_charges(spark, source) -> DataFrame:
     return quality.ledger_orphan_charges(t.schedule, t.applications)
 
 
+def schedule_term_gaps(spark, source) -> DataFrame:
+    """In-house loans whose ledger lacks agreed terms or holds extra ones."""
+    t = _tables(spark, source)
+    return quality.schedule_term_gaps(_originations(spark, source), t.applications, t.schedule)
+
+
 # ---- publishing and history ---------------------------------------------
 
 def publish_report(spark, source, as_of=None, target: str = "delinquency_report",
@@ -380,6 +386,36 @@ def backfill_report_history(spark, source) -> DataFrame:
     return daily.backfill_report_history(t, quality.snapshot_days(t.applications))
 
 
+def credit_bureau_file(spark, source, as_of=None, folder: str | None = None) -> DataFrame:
+    """Write the credit-bureau file of D's month into ``folder``, replacing only that month, and return it."""
+    t = _tables(spark, source)
+    month = _day(spark, source, as_of, t).replace(day=1)
+    folder = folder or _named(spark, source, "credit_bureau_file")
+    file = arrears.credit_bureau_file(_originations(spark, source), t.applications, t.schedule, month)
+    daily.write_month(file, month, folder)
+    return spark.read.schema(file.schema).parquet(f"{folder.rstrip('/')}/month={month}")
+
+
+# ---- arrears over time ------------------------------------------------------
+
+def _originations(spark, source) -> DataFrame:
+    return read_table(spark, source, "loan_originations")
+
+
+def arrears_episodes(spark, source, as_of=None) -> DataFrame:
+    """Every unbroken stretch of days up to D that a loan spent in arrears."""
+    return arrears.arrears_episodes(read_schedule(spark, source), _day(spark, source, as_of))
+
+
+def arrears_vintage_curve(spark, source, as_of=None) -> DataFrame:
+    """Share of in-house loans in arrears by origination month and months on book."""
+    t = _tables(spark, source)
+    return arrears.arrears_vintage_curve(_originations(spark, source), t.applications, t.schedule, _day(spark, source, as_of, t))
+
+
+def recovery_curve(spark, source, as_of=None) -> DataFrame:
+    """How much of each month's instalments was collected within 0 to 360 days."""
+    return ledger.recovery_curve(read_schedule(spark, source), _day(spark, source, as_of))
 
 
 # ---- streams --------------------------------------------------------------
