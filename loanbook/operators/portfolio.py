@@ -21,7 +21,8 @@ def _bucket(days: "F.Column", starts: Sequence[int], below=None) -> "F.Column":
 
 
 def _zero_sum(c: str) -> "F.Column":
-    return F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
+    """Total of a money column, 0 when empty; added as decimals, so that row order cannot change it."""
+    return F.coalesce(F.sum(F.col(c).cast("decimal(18,2)")).cast("double"), F.lit(0.0)).alias(c)
 
 
 def arrears_by_institution(report_tagged: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def overdue_ageing_buckets(spark: SparkSession, report: DataFrame,
     rows = report.where(F.col("overduedays") >= starts[0]).select(
         _bucket(F.col("overduedays"), starts).alias("bucket_start"), "dueseed", "dueinterest")
     per = rows.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("loans"),
-                                           F.sum("dueseed").alias("dueseed"),
-                                           F.sum("dueinterest").alias("dueinterest"))
+                                           _zero_sum("dueseed"), _zero_sum("dueinterest"))
     all_starts = spark.createDataFrame([(int(s),) for s in starts], "bucket_start int")
     return (all_starts.join(per, "bucket_start", "left")
             .select("bucket_start",

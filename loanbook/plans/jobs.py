@@ -428,10 +428,17 @@ def _stream_state(spark, source, name, state_dir: str | None) -> str:
     return root.rstrip("/") + f"/streams/{name}_{tag}"
 
 
+def _stream_source(source: str, name: str) -> str:
+    """What ``rollups.read_stream`` opens for a table of ``source``."""
+    if source.startswith("catalog:"):
+        return f"{source}.{name}" if source != "catalog:" else source + name
+    return table_path(source, name)
+
+
 def overdue_summary_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
     """Run the ledger as a stream through the overdue rollup; return its state."""
     d = _day(spark, source, as_of)
-    return rollups.overdue_summary_stream(spark, table_path(source, "repay_schedule"),
+    return rollups.overdue_summary_stream(spark, _stream_source(source, "repay_schedule"),
                                           _stream_state(spark, source, f"overdue_summary_{d}", state_dir), d)
 
 
@@ -439,18 +446,18 @@ def loan_balances_stream(spark, source, as_of=None, state_dir: str | None = None
     t = _tables(spark, source)
     d = _day(spark, source, as_of, t)
     eligible = loans.eligible_in_house_loans(t.applications, t.exclusions, d)
-    return rollups.loan_balances_stream(spark, table_path(source, "repay_schedule"),
+    return rollups.loan_balances_stream(spark, _stream_source(source, "repay_schedule"),
                                         _stream_state(spark, source, f"loan_balances_{d}", state_dir), eligible, d)
 
 
 def partner_term_rollup_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
     d = _day(spark, source, as_of)
-    return rollups.partner_term_rollup_stream(spark, table_path(source, "partner_terms"),
+    return rollups.partner_term_rollup_stream(spark, _stream_source(source, "partner_terms"),
                                               _stream_state(spark, source, f"partner_term_rollup_{d}", state_dir), d)
 
 
 def latest_loan_state_stream(spark, source, state_dir: str | None = None) -> DataFrame:
-    return rollups.latest_loan_state_stream(spark, table_path(source, "loan_applications"),
+    return rollups.latest_loan_state_stream(spark, _stream_source(source, "loan_applications"),
                                             _stream_state(spark, source, "latest_loan_state", state_dir))
 
 

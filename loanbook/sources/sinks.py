@@ -31,7 +31,7 @@ def publish_table(df: DataFrame, table: str) -> None:
     """Replace every row of a catalog table.
 
     An existing table keeps its definition: columns are matched by name and
-    cast to the table's types, then written with ``insertInto(overwrite)``.
+    cast to the table's types; those that ``df`` lacks take their defaults.
     An absent table is created with the report's schema.
     """
     spark = df.sparkSession
@@ -48,11 +48,11 @@ def publish_table(df: DataFrame, table: str) -> None:
             spark.catalog.createTable(table, path=_managed_location(spark, table),
                                       source="parquet", schema=df.schema)
     if spark.catalog.tableExists(table):
-        target = spark.table(table).schema
         have = set(df.columns)
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in have
-                else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
-        df.select(*cols).write.insertInto(table, overwrite=True)
+        fields = [f for f in spark.table(table).schema.fields if f.name in have]
+        names = ", ".join(f"`{f.name}`" for f in fields)
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        spark.sql(f"INSERT OVERWRITE TABLE {table} ({names}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def _managed_location(spark: SparkSession, table: str) -> str:
@@ -118,15 +118,15 @@ def warehouse_path(spark: SparkSession, name: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the warehouse directory is
-    used, so checkpoints land on the shared storage of a cluster rather than
-    on one machine's disk.
+    Only a single-machine session may leave that setting out; it then gets a
+    folder under the warehouse directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or warehouse_path(spark, "_checkpoints")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    if not sc.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if path is None:
+            if not (sc.master == "local" or sc.master.startswith("local[")):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            path = warehouse_path(spark, "_checkpoints")
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()

@@ -1,18 +1,19 @@
 """Per-loan rollups kept current while the ledger, the partner plan or the
 application snapshots arrive as append-only streams.
 
-Each stream runs one stateful aggregation in Spark's state store (update
-mode): the running, mergeable partials per key (term, loan, or loan and
-code).  Spark aggregates inside each task before the shuffle, so a hot loan
-costs one partial row per task.  After every micro-batch, ``foreachBatch``
-writes the keys whose partials changed into a log folder partitioned by
+The ledger and partner streams run one stateful aggregation in Spark's state
+store (update mode): the running, mergeable partials per key (term, loan, or
+loan and code).  Spark aggregates inside each task before the shuffle, so a
+hot loan costs one partial row per task.  After every micro-batch,
+``foreachBatch`` writes the keys that changed into a log folder partitioned by
 batch id.  The write replaces that batch's partition, so a batch replayed
-after a restart overwrites its own rows and nothing is counted twice; the
-checkpoint holds the source offsets and the state.
+after a restart overwrites its own rows and nothing is counted twice.
 
-The current result is read from the log: the latest row of each key, then
-the same finishing step as the batch operator.  Each batch's log partition
-is the set of rows that batch updated.
+Every ``COMPACT_EVERY`` batches the newest rows of all keys are written as one
+table, and readers take that table and the batches since then.  So the log that
+is read holds one row per key and the latest changes, however long the stream
+has run.  The result rows that a batch changed are written in finished form
+(``emitted_changes``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,39 +29,41 @@ from loanbook import schemas
 from loanbook.operators import in_house, ledger, loans, partner
 from loanbook.rules import DEFAULT_RULES, Rules
 
+COMPACT_EVERY = 10
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An append-only Parquet stream over a folder with a declared schema.
+    """An append-only Parquet stream over a folder, or over the table that ``catalog:`` names.
 
     A table held in one local file is streamed from its folder, restricted
     to that file name."""
-    r = spark.readStream.schema(schema)
+    r = spark.readStream
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.startswith("catalog:"):
+        return r.table(path[len("catalog:"):]).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if os.path.isfile(path):
         r = r.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return r.parquet(path)
+    return r.schema(schema).parquet(path)
 
 
-def _log(state_dir: str) -> str:
-    return os.path.join(state_dir, "log")
-
-
-def run_to_log(stream: DataFrame, state_dir: str, output_mode: str = "update",
-               on_batch=None, available_now: bool = True):
-    """Run ``stream`` into a batch-id-partitioned log under ``state_dir``.
+def run_to_log(stream: DataFrame, state_dir: str, keys: list[str], schema, output_mode: str = "update",
+               to_log=None, on_batch=None, available_now: bool = True):
+    """Run ``stream`` into a batch-id-partitioned log of ``schema`` under ``state_dir``.
 
     With ``available_now`` the query processes what the source holds and
     stops; otherwise it keeps running and the caller owns the query handle.
-    ``on_batch(batch_df, batch_id)`` may emit derived rows after each write.
+    ``to_log(batch_df, batch_id)`` may turn a batch into the rows to log, and
+    ``on_batch(logged_df, batch_id)`` may emit derived rows after each write.
     """
-    log = _log(state_dir)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        folder = os.path.join(state_dir, "log", f"batch_id={batch_id}")
+        (to_log(batch, batch_id) if to_log else batch).write.mode("overwrite").parquet(folder)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(batch.sparkSession.read.schema(schema).parquet(folder), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            newest = _newest(_logged(batch.sparkSession, state_dir, schema, batch_id), keys)
+            newest.write.mode("overwrite").parquet(os.path.join(state_dir, "compact", f"upto={batch_id}"))
 
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
@@ -72,27 +75,42 @@ def run_to_log(stream: DataFrame, state_dir: str, output_mode: str = "update",
     return writer.start()
 
 
-def _read_log(spark: SparkSession, state_dir: str, schema) -> DataFrame | None:
-    """The logged rows with their ``batch_id``, or None before the first batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def _read_folder(spark: SparkSession, folder: str, schema, *extra: str) -> DataFrame:
+    """A folder of Parquet partitions with the columns of ``schema`` and ``extra`` (longs); no rows if it is absent."""
+    full = T.StructType(list(schema.fields) + [T.StructField(name, T.LongType()) for name in extra])
     try:
-        df = spark.read.schema(full).parquet(_log(state_dir))
-        df.limit(0).collect()
-        return df
+        return spark.read.schema(full).parquet(folder)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], full)
         raise
 
 
+def _logged(spark: SparkSession, state_dir: str, schema, batch_id: int | None = None) -> DataFrame:
+    """Logged rows with their ``batch_id`` up to that batch (default: the last one), older ones in compact form.
+
+    A compact table counts only from the next batch on: until then a stop may have cut its writing short.
+    """
+    log = _read_folder(spark, os.path.join(state_dir, "log"), schema, "batch_id")
+    if batch_id is None:
+        batch_id = log.agg(F.max("batch_id")).first()[0]
+    compact = _read_folder(spark, os.path.join(state_dir, "compact"), schema, "batch_id", "upto")
+    start = compact.where(F.col("upto") < F.lit(batch_id)).agg(F.max("upto")).first()[0]
+    if start is None:
+        return log.where(F.col("batch_id") <= F.lit(batch_id))
+    return (log.where((F.col("batch_id") > start) & (F.col("batch_id") <= batch_id))
+            .unionByName(compact.where(F.col("upto") == start).drop("upto")))
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each key's last batch (NULL keys included)."""
+    last = F.max("batch_id").over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
+
+
 def latest_per_key(spark: SparkSession, state_dir: str, keys: list[str], schema) -> DataFrame:
-    """The newest logged row of every key (NULL keys included)."""
-    rows = _read_log(spark, state_dir, schema)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+    """The newest logged rows of every key."""
+    return _newest(_logged(spark, state_dir, schema), keys).drop("batch_id")
 
 
 # ---- overdue summary ------------------------------------------------------
@@ -118,23 +136,21 @@ def start_overdue_summary(spark: SparkSession, ledger_path: str, state_dir: str,
     stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
     term_schema = _term_schema(spark, as_of, rules)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # The loans whose terms this batch changed, recomputed from the log,
-        # are the batch's updated result rows.
-        touched = batch.select("applyid").distinct()
-        rows = _read_log(spark, state_dir, term_schema)
-        terms = rows.join(touched, rows["applyid"].eqNullSafe(touched["applyid"]), "left_semi")
-        values = [f.name for f in term_schema.fields if f.name not in ("applyid", "seqno")]
-        latest = terms.groupBy("applyid", "seqno").agg(F.max_by(F.struct(*values), "batch_id").alias("v")) \
-            .select("applyid", "seqno", *[F.col("v")[c].alias(c) for c in values])
-        # A loan whose last overdue term was waived in this batch is emitted
-        # with dueterms 0, so readers of the changes can drop it.
-        updated = ledger.overdue_summary_from_terms(latest, as_of, rules)
-        gone = touched.join(updated, touched["applyid"].eqNullSafe(updated["applyid"]), "left_anti") \
+    keys = ["applyid", "seqno"]
+
+    def emit(terms: DataFrame, batch_id: int) -> None:
+        # Arrears of the loans whose terms changed, as they were and as they are now.
+        touched = terms.select(F.col("applyid").alias("_id")).distinct()
+        rows = _logged(spark, state_dir, term_schema, batch_id).join(touched, F.col("applyid").eqNullSafe(F.col("_id")), "left_semi")
+        now, before = (ledger.overdue_summary_from_terms(_newest(part, keys), as_of, rules)
+                       for part in (rows, rows.where(F.col("batch_id") < F.lit(batch_id))))
+        # A loan that left arrears is emitted with dueterms 0, so readers of the changes can drop it.
+        ids = now.select(F.col("applyid").alias("_id"))
+        gone = before.join(ids, F.col("applyid").eqNullSafe(F.col("_id")), "left_anti") \
             .select("applyid", F.lit(0).cast("bigint").alias("dueterms"))
-        _write_emitted(updated.unionByName(gone, allowMissingColumns=True), state_dir, batch_id)
+        _write_emitted(now.exceptAll(before).unionByName(gone, allowMissingColumns=True), state_dir, batch_id)
 
-    return run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, on_batch=emit,
+    return run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, keys, term_schema, on_batch=emit,
                       available_now=available_now)
 
 
@@ -175,12 +191,13 @@ def start_loan_balances(spark: SparkSession, ledger_path: str, state_dir: str, e
     """Start the per-loan balance rollup (see ``start_overdue_summary``).
     Each batch emits the finished balances of the eligible loans it touched."""
     stream = read_stream(spark, ledger_path, schemas.SCHEDULE, max_files_per_trigger)
+    balances = in_house.ledger_balances(stream, as_of, rules)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         touched = eligible.join(batch.select("applyid"), "applyid", "left_semi")
         _write_emitted(in_house.balances_for_loans(touched, batch), state_dir, batch_id)
 
-    return run_to_log(in_house.ledger_balances(stream, as_of, rules), state_dir, on_batch=emit,
+    return run_to_log(balances, state_dir, ["applyid"], balances.schema, on_batch=emit,
                       available_now=available_now)
 
 
@@ -206,11 +223,12 @@ def start_partner_term_rollup(spark: SparkSession, terms_path: str, state_dir: s
                               available_now: bool = True):
     """Start the partner rollup (see ``start_overdue_summary``)."""
     stream = read_stream(spark, terms_path, schemas.PARTNER_TERMS, max_files_per_trigger)
+    rollup = partner.partner_term_aggregates(stream, as_of, rules)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         _write_emitted(partner.finish_partner_rollup(batch, as_of), state_dir, batch_id)
 
-    return run_to_log(partner.partner_term_aggregates(stream, as_of, rules), state_dir, on_batch=emit,
+    return run_to_log(rollup, state_dir, ["applyid", "applycd"], rollup.schema, on_batch=emit,
                       available_now=available_now)
 
 
@@ -225,37 +243,36 @@ def partner_term_rollup_state(spark: SparkSession, state_dir: str, as_of, rules:
 def latest_loan_state_stream(spark: SparkSession, applications_path: str, state_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume snapshot rows as a stream; return, per loan, the distinct rows
-    of its greatest snapshot day.  New distinct rows are logged per batch; an
-    older day arriving late never displaces a newer one."""
+    of its greatest snapshot day."""
     start_latest_loan_state(spark, applications_path, state_dir, max_files_per_trigger)
     return latest_loan_state(spark, state_dir)
 
 
 def start_latest_loan_state(spark: SparkSession, applications_path: str, state_dir: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start logging new distinct snapshot rows (see ``start_overdue_summary``)."""
+    """Start keeping each loan's newest rows (see ``start_overdue_summary``).
+
+    Only loans whose newest rows changed are logged and emitted: an older day
+    or a repeated row arriving late changes nothing."""
     stream = read_stream(spark, applications_path, schemas.APPLICATIONS, max_files_per_trigger)
-    cols = [f.name for f in schemas.APPLICATIONS.fields]
+    columns = schemas.APPLICATIONS.fieldNames()
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # The batch's new distinct rows are the changes; whether a row is its
-        # loan's newest is settled when the state is read.
-        _write_emitted(batch, state_dir, batch_id)
+    def changed(batch: DataFrame, batch_id: int) -> DataFrame:
+        touched = batch.select(F.col("applyid").alias("_id")).distinct()
+        known = _newest(_logged(spark, state_dir, schemas.APPLICATIONS, batch_id - 1)
+                        .join(touched, F.col("applyid").eqNullSafe(F.col("_id")), "left_semi"), ["applyid"])
+        rows = (known.select(*columns, F.lit(False).alias("new")).unionByName(batch.select(*columns, F.lit(True).alias("new")))
+                .groupBy(*columns).agg(F.min("new").alias("new")))
+        loan = Window.partitionBy("applyid")
+        return (rows.withColumn("_day", F.max("dt").over(loan)).where(F.col("dt") == F.col("_day"))
+                .withColumn("_changed", F.max("new").over(loan)).where("_changed").select(*columns))
 
-    return run_to_log(stream.dropDuplicates(cols), state_dir, output_mode="append", on_batch=emit,
-                      available_now=available_now)
+    return run_to_log(stream, state_dir, ["applyid"], schemas.APPLICATIONS, output_mode="append", to_log=changed,
+                      on_batch=lambda rows, batch_id: _write_emitted(rows, state_dir, batch_id), available_now=available_now)
 
 
 def latest_loan_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    cols = [f.name for f in schemas.APPLICATIONS.fields]
-    logged = _read_log(spark, state_dir, schemas.APPLICATIONS)
-    if logged is None:
-        return spark.createDataFrame([], schemas.APPLICATIONS)
-    rows = logged.select(*cols).distinct()
-    newest = rows.groupBy(F.col("applyid").alias("_id")).agg(F.max("dt").alias("_max"))
-    return (rows.join(newest, F.col("applyid").eqNullSafe(F.col("_id")))
-            .where(F.col("dt") == F.col("_max"))
-            .select(*cols))
+    return latest_per_key(spark, state_dir, ["applyid"], schemas.APPLICATIONS)
 
 
 def eligible_loans(applications: DataFrame, exclusions, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,14 +1,21 @@
 """Streams fed in shuffled batches, stopped and restarted, end equal to the batch operators."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook import schemas
 from loanbook.operators import in_house, ledger, loans, partner
 from loanbook.sources.tables import LoanTables
 from loanbook.streaming import rollups
 from loanbook.functions.dates import as_date
+from loanbook.plans import jobs
+from tests import golden as G
+
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 AS_OF = as_date("2020-03-15")
 
@@ -174,3 +181,86 @@ def test_every_stream_emits_finished_rows_per_batch(spark, tables, scratch_dir):
         # Keys no batch touched are eligible loans without charges, shown with zero sums.
         untouched = final.join(seen, same, "left_anti").collect()
         assert all(r["remainseed"] == 0 and r["recentdeducttime"] is None for r in untouched), name
+
+
+def charge(loan, term, paytype, due, flag=1, paid=None):
+    """A made-up ledger row of 10.00, billed in its due month."""
+    return (loan, None, term, paytype, G.m(10), flag, G.ts(due), G.ts(paid), due[:4] + due[5:7])
+
+
+def run_batches(spark, scratch, schema, batches, run):
+    """Feed each batch as one file, in order, and return what each emitted."""
+    watched, state = os.path.join(scratch, "watched"), os.path.join(scratch, "state")
+    for i, rows in enumerate(batches):
+        part = os.path.join(scratch, f"made{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(part)
+        os.makedirs(watched, exist_ok=True)
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(watched, f"b{i}-{f}"))
+        result = run(watched, state)
+    changes = rollups.emitted_changes(spark, state).collect()
+    return result, [[r for r in changes if r["batch_id"] == i] for i in range(len(batches))]
+
+
+def test_overdue_stream_emits_only_changed_loans(spark, scratch_dir):
+    batches = [[charge(1, 1, 12, "2020-01-10"), charge(2, 1, 12, "2020-01-10", paid="2020-01-09")],
+               [charge(2, 2, 12, "2020-02-10", paid="2020-02-10"), charge(1, 1, 12, "2020-06-10")],
+               [charge(1, 1, 16, "2020-01-20", flag=6)]]
+    result, emitted = run_batches(spark, scratch_dir, schemas.SCHEDULE, batches,
+                                  lambda w, s: rollups.overdue_summary_stream(spark, w, s, AS_OF))
+    assert [[(r["applyid"], r["dueterms"]) for r in rows] for rows in emitted] == [[(1, 1)], [], [(1, 0)]]
+    assert result.count() == 0
+
+
+def test_latest_loan_state_ignores_late_older_days(spark, scratch_dir):
+    row = lambda day, code="A": (1, code, 4, None, day)
+    batches = [[row("2020-03-15")], [row("2020-03-10"), row("2020-03-15")], [row("2020-03-15", "B")]]
+    result, emitted = run_batches(spark, scratch_dir, schemas.APPLICATIONS, batches,
+                                  lambda w, s: rollups.latest_loan_state_stream(spark, w, s))
+    assert [sorted((r["dt"], r["applycd"]) for r in rows) for rows in emitted] == [
+        [("2020-03-15", "A")], [], [("2020-03-15", "A"), ("2020-03-15", "B")]]
+    assert result.count() == 2
+
+
+def test_compact_tables_hold_the_same_state(spark, tables, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rollups, "COMPACT_EVERY", 2)
+    got = run_in_two_legs(spark, tables.schedule, scratch_dir, lambda w, s: rollups.overdue_summary_stream(
+        spark, w, s, AS_OF, max_files_per_trigger=1))
+    assert len(os.listdir(os.path.join(scratch_dir, "state", "compact"))) == 2
+    assert bag(got) == bag(ledger.overdue_summary(tables.schedule, AS_OF))
+
+
+RESUMED = """
+import sys
+from pyspark.sql import SparkSession
+from loanbook.plans import jobs
+source, state, out = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").getOrCreate())
+jobs.overdue_summary_stream(spark, source, "2020-03-15", state_dir=state).write.parquet(out)
+"""
+
+
+def test_a_new_session_goes_on_where_the_last_one_stopped(spark, tables, scratch_dir):
+    parts = split_into_files(tables.schedule, os.path.join(scratch_dir, "parts"), 2)
+    watched = os.path.join(scratch_dir, "source", "repay_schedule.parquet")
+    for leg, part in enumerate(parts):
+        feed([part], watched + f"-{leg}", 1)
+        # The first half is gone when the second session starts, so it cannot be read again.
+        if leg:
+            os.rename(watched, watched + "-done")
+        os.rename(watched + f"-{leg}", watched)
+        for name in os.listdir(watched):
+            os.rename(os.path.join(watched, name), os.path.join(watched, f"leg{leg}-{name}"))
+        subprocess.run([sys.executable, "-c", RESUMED, os.path.dirname(watched), os.path.join(scratch_dir, "state"),
+                        os.path.join(scratch_dir, f"out{leg}")], check=True, cwd=ROOT)
+    got = spark.read.parquet(os.path.join(scratch_dir, "out1"))
+    assert bag(got) == bag(ledger.overdue_summary(tables.schedule, AS_OF))
+
+
+def test_streams_read_catalog_tables(spark, tables, scratch_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS streamed")
+    tables.applications.write.mode("overwrite").saveAsTable("streamed.loan_applications")
+    got = jobs.latest_loan_state_stream(spark, "catalog:streamed", state_dir=scratch_dir)
+    assert got.select("applyid").distinct().count() == tables.applications.select("applyid").distinct().count()
