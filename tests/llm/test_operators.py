@@ -91,6 +91,28 @@ def test_near_duplicates_find_every_similar_pair(spark, by_count):
     assert near.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_compare_all_texts_of_mixed_buckets(spark, monkeypatch):
+    """Pages of one template: all are alike, but only a few pairs are alike enough."""
+    monkeypatch.setattr(near, "BLOCK_TEXTS", 40)  # so that buckets are cut into several blocks
+    template, texts = prose(1, 300).split(), []
+    for page in range(150):
+        slots = random.Random(page).sample(range(2, 297, 6), 7)  # the first is the same in both texts of a pair
+        for own in (slots[1:4], slots[4:]):
+            words = list(template)
+            for k in [slots[0], *own]:
+                words[k] = f"page{page}slot{k}"
+            texts.append(" ".join(words))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    links, group = [0] * len(texts), list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
+            group = [group[a] if g == group[b] else g for g in group]
+    got = {r["doc_id"]: r for r in near.near_duplicates(docs(spark, texts)).collect()}
+    assert [got[i + 1]["links"] for i in range(len(texts))] == links
+    assert len({(group[i], got[i + 1]["class_id"]) for i in range(len(texts))}) == len(set(group)) == len({r["class_id"] for r in got.values()})
+
+
 def test_probability_jaccard_matches_its_definition():
     a, b = {1: 2.0, 2: 1.0, 5: 3.0}, {1: 1.0, 2: 4.0, 7: 1.0}
     every = {*a, *b}
