@@ -13,18 +13,32 @@ from loanbook.llm.common import broadcast_if_small, checkpoint, hashed_share, te
 
 #: Notices of each licence family as projects commonly write them.
 TEMPLATES = {
+    "agpl-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "all-rights-reserved": ["All rights reserved."],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "You may not use this file except in compliance with the License."],
     "bsd-3-clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
                      "Released under the BSD 3-Clause License."],
+    "bsd-2-clause": ["Released under the BSD 2-Clause License."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc0": ["Licensed under CC0 1.0 Universal.", "This work is dedicated to the public domain."],
+    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."],
+    "isc": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "lgpl-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "lgpl-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
     "mit": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
 }
+#: Words that make a paragraph a notice to look at even if it is like none of the above.
+GENERAL = r"licen[cs]\w*|copyright\w*|copyleft|redistribut\w*|rights\s+reserved|public\s+domain|permission\w*"
 UNKNOWN = "unknown"
 MIN_WEIGHT = 0.05
 WORD = r"[^\p{L}\p{N}]+"
@@ -73,9 +87,13 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
     rows = docs.count()
     paragraphs = (docs.where(hashed_share(F.col("doc_id"), min(1.0, max_paragraphs / max(1, rows))))
                   .select(F.explode(F.split(F.lower("text"), "\n")).alias("p")).distinct()
-                  .where(~F.col("p").rlike("licen[cs]e|copyright|redistribut|permission"))
+                  .where(~F.col("p").rlike(GENERAL + "|©"))
                   .orderBy(F.xxhash64("p"), "p").limit(2 * max_paragraphs))
-    others = [_grams(_words(r["p"])) for r in paragraphs.collect()]
+    return _fit([_grams(_words(r["p"])) for r in paragraphs.collect()])
+
+
+def _fit(others: list[set[str]]) -> LicenceModel:
+    """Fit the model to the notices and to the words and word pairs of ``others``, half of which set the threshold."""
     classes = [*TEMPLATES, UNKNOWN]
     examples = [(g, len(TEMPLATES)) for g in others[::2]] + [(set(), len(TEMPLATES))]
     for label, notices in enumerate(TEMPLATES.values()):
@@ -112,14 +130,14 @@ def _rows(spark: SparkSession, rows: list[Column]) -> DataFrame:
 def _overlap(notices: list[str]) -> Column:
     """The largest share of a notice's words that ``words`` holds."""
     shares = [F.size(F.array_intersect("words", F.array(*map(F.lit, known)))) / len(known) for known in (sorted(set(_words(n))) for n in notices)]
-    return F.greatest(*shares)
+    return F.greatest(F.lit(0.0), *shares)
 
 
 def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> DataFrame:
     """Every licence notice in the documents of ``docs`` (doc_id, text).
 
-    Only paragraphs with one of the model's telling words are scored; the others cannot be in
-    any family.  Equal paragraphs are scored once.  A prediction is confirmed when the paragraph holds
+    Only paragraphs with one of the model's telling words or with a general word for licences and
+    rights are scored; the others cannot be in any family.  Equal paragraphs are scored once.  A prediction is confirmed when the paragraph holds
     ``min_overlap`` of the words of one of the family's notices.
 
     Returns a row per notice: doc_id, position (of the paragraph, from 0), paragraph, family
@@ -127,7 +145,7 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
     texts have none, repeated rows have theirs each, and other columns are ignored.
     """
     spark = docs.sparkSession
-    pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(model.telling) + r")(?![\p{L}\p{N}])"
+    pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join([*model.telling, GENERAL]) + r")(?![\p{L}\p{N}])|©"
     found = checkpoint(docs.where(F.col("text").rlike(pattern))
                        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
                        .where(F.col("paragraph").rlike(pattern)).withColumn("key", text_key(F.col("paragraph"))))
@@ -135,10 +153,10 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
     texts = found.select("key", F.array_remove(F.split(F.lower("paragraph"), WORD), "").alias("words")).distinct()
     pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
     weights = _rows(spark, [F.struct(F.lit(g).alias("gram"), *(F.lit(v).alias(f"w{i}") for i, v in enumerate(w)))
-                            for g, w in model.weights.items()])
+                            for g, w in [*model.weights.items(), ("", [0.0] * len(model.bias))]])  # "" is in every paragraph
     # What each family's notices share with the words is worked out before they are spread over rows.
     grams = texts.select("key", F.array(*(_overlap(notices) for notices in TEMPLATES.values())).alias("overlaps"),
-                         F.array_distinct(F.concat("words", F.array_compact(pairs))).alias("grams"))
+                         F.array_distinct(F.concat(F.array(F.lit("")), "words", F.array_compact(pairs))).alias("grams"))
     logits = (grams.select("key", "overlaps", F.explode("grams").alias("gram"))
               .join(F.broadcast(weights), "gram").groupBy("key", "overlaps")
               .agg(*(F.exp(F.sum(f"w{i}") + b).alias(f"e{i}") for i, b in enumerate(model.bias))))
@@ -148,6 +166,7 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
     # Dealt by another value than the key, so that a join too large to broadcast can split a paragraph that many documents share.
     scored = checkpoint(logits.select("key", best.alias("best")).select("key", "best.*").repartition(F.xxhash64("key")))
     sure = F.col("chance") > model.threshold
-    return found.join(broadcast_if_small(scored), "key").select(
+    general = F.col("paragraph").rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{GENERAL})|©")
+    return found.join(broadcast_if_small(scored), "key").where(sure | general).select(
         "doc_id", "position", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "chance",
         (sure & (F.col("overlap") >= min_overlap)).alias("confirmed"))

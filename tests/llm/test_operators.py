@@ -204,3 +204,11 @@ def test_licences_are_named_and_confirmed(spark):
     texts = ["x\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", None, "", "This work is licensed under the GNU General Public License, version 3."]
     got = licences.scan(docs(spark, texts + plain), licences.train(docs(spark, plain))).where("confirmed").collect()
     assert sorted((r["doc_id"], r["position"], r["family"]) for r in got) == [(1, 1, "mit"), (2, 0, "cc-by-nc"), (5, 0, "gpl-3.0")]
+
+
+def test_reserved_rights_and_unfamiliar_notices_are_found(spark):
+    plain = [prose(i, 20) + "\n" + prose(i + 50, 20) for i in range(80)]
+    texts = ["x\nAll rights reserved.", "Copyleft", "Kept under the Gardeners' Licence.", "Released under the MIT License."]
+    got = licences.scan(docs(spark, texts), licences.train(docs(spark, plain + texts))).collect()
+    assert sorted((r["doc_id"], r["position"], r["family"], r["confirmed"]) for r in got) == [
+        (1, 1, "all-rights-reserved", True), (2, 0, "unknown", False), (3, 0, "unknown", False), (4, 0, "mit", True)]
