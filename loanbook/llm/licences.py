@@ -26,8 +26,10 @@ TEMPLATES = {
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc0": ["Licensed under CC0 1.0 Universal.", "This work is dedicated to the public domain."],
-    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "under the terms of the GNU General Public License, either version 2 of the License, or any later version."],
     "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "under the terms of the GNU General Public License, either version 3 of the License, or any later version.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."],
     "isc": ["Released under the ISC License.",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
@@ -37,6 +39,27 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
 }
+#: Notices of other licences, which must not pass for one of the families; every second one sets the threshold.
+OTHERS = ["Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-ND 4.0.",
+          "Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License.",
+          "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Released under the Artistic License 2.0.",
+          "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+          "Licensed under the Eclipse Public License, version 2.0.",
+          "Licensed under the Apache License, Version 1.1.", "Licensed under the Open Software License, version 3.0.",
+          "Released under the BSD 4-Clause License.", "Released under the Boost Software License.",
+          "This work is licensed under the GNU General Public License, version 1.", "Licensed under the European Union Public Licence, version 1.2.",
+          "This work is licensed under the GNU Free Documentation License, version 1.3.", "Released under the zlib License."]
+_VERSIONS = [["version 1", "v1", "license 1"], ["version 2", "v2", "license 2", "gplv2", "gpl 2"], ["version 3", "v3", "license 3", "gplv3", "gpl 3"]]
+#: What tells related families, and other licences like them, apart: words and word pairs, those of one meaning together.
+VARIANTS = [
+    (["agpl-3.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0"],
+     [["affero", "agpl"], ["lesser", "lgpl", "library general"], ["free documentation"], ["2 1"], *_VERSIONS]),
+    (["apache-2.0", "mpl-2.0"], _VERSIONS),
+    (["bsd-2-clause", "bsd-3-clause"], [["2 clause"], ["3 clause"], ["4 clause"]]),
+    (["cc-by", "cc-by-nc", "cc-by-sa"],
+     [["sharealike", "sa", "share alike"], ["noncommercial", "nc", "non commercial"], ["noderivatives", "noderivs", "nd", "no derivatives"]]),
+    (["isc", "mit"], [["without fee"], ["isc"]]),
+]
 #: Words that make a paragraph a notice to look at even if it is like none of the above.
 GENERAL = r"licen[cs]\w*|copyright\w*|copyleft|redistribut\w*|rights\s+reserved|public\s+domain|permission\w*"
 UNKNOWN = "unknown"
@@ -95,26 +118,28 @@ def train(docs: DataFrame, max_paragraphs: int = 4_000) -> LicenceModel:
 def _fit(others: list[set[str]]) -> LicenceModel:
     """Fit the model to the notices and to the words and word pairs of ``others``, half of which set the threshold."""
     classes = [*TEMPLATES, UNKNOWN]
-    examples = [(g, len(TEMPLATES)) for g in others[::2]] + [(set(), len(TEMPLATES))]
+    foreign = [_grams(_words(n)) for n in OTHERS]
+    examples = [(g, len(TEMPLATES)) for g in [*others[::2], set(), *foreign[::2]]]
     for label, notices in enumerate(TEMPLATES.values()):
         for words in map(_words, notices):
             shortest = max(3, len(words) * 2 // 3)
             examples += [(_grams(words[i:j]), label) for i in range(len(words)) for j in range(i + shortest, len(words) + 1)]
-    vocabulary = {g: i for i, g in enumerate(sorted(set().union(*(g for g, label in examples if label < len(TEMPLATES)))))}
+    vocabulary = {g: i for i, g in enumerate(sorted(set().union(*(g for g, label in examples if label < len(TEMPLATES)), *foreign)))}
     x = np.zeros((len(examples), len(vocabulary)), np.float32)
     for row, (grams, _) in enumerate(examples):
         x[row, [vocabulary[g] for g in grams if g in vocabulary]] = 1
     y = np.eye(len(classes), dtype=np.float32)[[label for _, label in examples]]
-    share = 1 / (y.sum(axis=0) * len(classes))  # each class weighs the same
+    share = y @ (1 / (y.sum(axis=0) * len(classes)))  # each class weighs the same
+    share[len(others[::2]) + 1 : len(others[::2]) + 1 + len(foreign[::2])] = 1 / len(classes) / 4  # a few notices against many plain paragraphs
     w, b = np.zeros((len(vocabulary), len(classes)), np.float32), np.zeros(len(classes), np.float32)
     for _ in range(300):
         p = np.exp(x @ w + b)
-        error = (p / p.sum(axis=1, keepdims=True) - y) * (y @ share)[:, None]
+        error = (p / p.sum(axis=1, keepdims=True) - y) * share[:, None]
         w -= 2.0 * (x.T @ error + 1e-4 * w)
         b -= 2.0 * error.sum(axis=0)
     w[np.abs(w) < MIN_WEIGHT] = 0
     highest = 0.5
-    for grams in others[1::2]:
+    for grams in others[1::2] + foreign[1::2]:
         p = np.exp(w[[vocabulary[g] for g in grams if g in vocabulary]].sum(axis=0) + b)
         highest = max(highest, float(p[:-1].max() / p.sum()))
     weights = {g: w[i].astype(float).tolist() for g, i in vocabulary.items() if w[i].any()}
@@ -127,10 +152,16 @@ def _rows(spark: SparkSession, rows: list[Column]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _overlap(notices: list[str]) -> Column:
-    """The largest share of a notice's words that ``words`` holds."""
-    shares = [F.size(F.array_intersect("words", F.array(*map(F.lit, known)))) / len(known) for known in (sorted(set(_words(n))) for n in notices)]
-    return F.greatest(F.lit(0.0), *shares)
+def _overlap(family: str, notices: list[str]) -> Column:
+    """The largest share of a notice's words that ``words`` holds, of notices that agree with ``grams`` on the variant."""
+    shares = [F.lit(0.0)]
+    for notice in notices:
+        known, grams = sorted(set(_words(notice))), _grams(_words(notice))
+        agrees = F.lit(True)
+        for same in (same for families, variants in VARIANTS if family in families for same in variants):
+            agrees = agrees & (F.arrays_overlap("grams", F.array(*map(F.lit, same))) == (not grams.isdisjoint(same)))
+        shares.append(F.when(agrees, F.size(F.array_intersect("words", F.array(*map(F.lit, known)))) / len(known)).otherwise(0.0))
+    return F.greatest(*shares)
 
 
 def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> DataFrame:
@@ -138,7 +169,7 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
 
     Only paragraphs with one of the model's telling words or with a general word for licences and
     rights are scored; the others cannot be in any family.  Equal paragraphs are scored once.  A prediction is confirmed when the paragraph holds
-    ``min_overlap`` of the words of one of the family's notices.
+    ``min_overlap`` of the words of one of the family's notices, and names the same variant and version.
 
     Returns a row per notice: doc_id, position (of the paragraph, from 0), paragraph, family
     (``unknown`` where the model is not sure enough), chance and confirmed.  NULL and empty
@@ -155,8 +186,8 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
     weights = _rows(spark, [F.struct(F.lit(g).alias("gram"), *(F.lit(v).alias(f"w{i}") for i, v in enumerate(w)))
                             for g, w in [*model.weights.items(), ("", [0.0] * len(model.bias))]])  # "" is in every paragraph
     # What each family's notices share with the words is worked out before they are spread over rows.
-    grams = texts.select("key", F.array(*(_overlap(notices) for notices in TEMPLATES.values())).alias("overlaps"),
-                         F.array_distinct(F.concat(F.array(F.lit("")), "words", F.array_compact(pairs))).alias("grams"))
+    grams = (texts.withColumn("grams", F.array_distinct(F.concat(F.array(F.lit("")), "words", F.array_compact(pairs))))
+             .select("key", F.array(*(_overlap(*family) for family in TEMPLATES.items())).alias("overlaps"), "grams"))
     logits = (grams.select("key", "overlaps", F.explode("grams").alias("gram"))
               .join(F.broadcast(weights), "gram").groupBy("key", "overlaps")
               .agg(*(F.exp(F.sum(f"w{i}") + b).alias(f"e{i}") for i, b in enumerate(model.bias))))

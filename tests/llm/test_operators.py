@@ -212,3 +212,14 @@ def test_reserved_rights_and_unfamiliar_notices_are_found(spark):
     got = licences.scan(docs(spark, texts), licences.train(docs(spark, plain + texts))).collect()
     assert sorted((r["doc_id"], r["position"], r["family"], r["confirmed"]) for r in got) == [
         (1, 1, "all-rights-reserved", True), (2, 0, "unknown", False), (3, 0, "unknown", False), (4, 0, "mit", True)]
+
+
+def test_other_variants_and_versions_are_not_confirmed_as_a_family(spark):
+    plain = [prose(i, 20) + "\n" + prose(i + 50, 20) for i in range(80)]
+    texts = {"Licensed under the Apache License, Version 1.1.": None, "Released under the BSD 4-Clause License.": None,
+             "Licensed under CC BY-ND 4.0.": None, "Licensed under CC BY-NC-SA 4.0.": None, "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+             "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+             "This work is licensed under the GNU Affero General Public License, version 3.": "agpl-3.0",
+             "Released under the ISC License.": "isc", "Licensed under the Apache License, Version 2.0.": "apache-2.0"}
+    got = licences.scan(docs(spark, list(texts)), licences.train(docs(spark, plain))).collect()
+    assert {r["paragraph"]: r["family"] if r["confirmed"] else None for r in got} == texts
