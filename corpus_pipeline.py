@@ -41,8 +41,10 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of nearly equal texts."""
     found = near.near_duplicates(docs)
-    return _without(docs, found.where(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key")))
+    # Of repeated rows only one is marked as kept, so a text goes only if none of its rows is.
+    dropped = (found.groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))
+               .agg(F.max("kept").alias("kept")).where(~F.col("kept")).drop("kept"))
+    return _without(docs, dropped).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

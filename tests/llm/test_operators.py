@@ -9,6 +9,7 @@ import re
 from hashlib import sha1, sha256
 from itertools import combinations
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,13 @@ def test_near_duplicates_compare_all_texts_of_mixed_buckets(spark, monkeypatch):
     assert len({(group[i], got[i + 1]["class_id"]) for i in range(len(texts))}) == len(set(group)) == len({r["class_id"] for r in got.values()})
 
 
+def test_dropping_near_duplicates_keeps_one_of_repeated_rows(spark):
+    text = prose(1, 100)
+    table = docs(spark, [text, text + " end", "alone"]).union(docs(spark, [text + " end", "alone"], 2))
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(2, text + " end"), (3, "alone")]
+
+
 def test_probability_jaccard_matches_its_definition():
     a, b = {1: 2.0, 2: 1.0, 5: 3.0}, {1: 1.0, 2: 4.0, 7: 1.0}
     every = {*a, *b}
