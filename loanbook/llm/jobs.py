@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontaminate, exact, fluency, language, licences, near, packing, toxicity, urls, warc
+from loanbook.llm import decontaminate, exact, fluency, infill, language, licences, near, packing, toxicity, urls, warc
 from loanbook.llm.common import checkpoint, crc_bucket, shared_folder
 
 URL_RULES = [urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"), urls.Rule("allow", "www.example.com", "/en/"),
@@ -90,3 +90,10 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = table(spark, folder, "documents")
     return licences.scan(docs, licences.train(docs))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged to train filling in the middle, with digests of its new text and of the text restored from it."""
+    done = infill.fill_in_middle(table(spark, folder, "documents"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
