@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontaminate, exact, fluency, infill, language, licences, near, packing, toxicity, urls, warc
+from loanbook.llm import decontaminate, exact, fluency, infill, language, licences, near, packing, simhash, toxicity, urls, warc
 from loanbook.llm.common import checkpoint, crc_bucket, shared_folder
 
 URL_RULES = [urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"), urls.Rule("allow", "www.example.com", "/en/"),
@@ -97,3 +97,8 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
     done = infill.fill_in_middle(table(spark, folder, "documents"))
     return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(infill.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most 4 of 64 bits."""
+    return simhash.similar_documents(table(spark, folder, "documents"))
