@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontaminate, exact, fluency, infill, language, licences, near, packing, simhash, toxicity, urls, warc
+from loanbook.llm import decontaminate, exact, fluency, infill, language, licences, near, negatives, packing, simhash, toxicity, urls, warc
 from loanbook.llm.common import checkpoint, crc_bucket, shared_folder
 
 URL_RULES = [urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"), urls.Rule("allow", "www.example.com", "/en/"),
@@ -102,3 +102,10 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most 4 of 64 bits."""
     return simhash.similar_documents(table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th vector, with a seventh of the labels moved on by one so that neighbours disagree."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
