@@ -106,23 +106,34 @@ def link_group(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarra
 
 
 def link_small_groups(prints: np.ndarray, group: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """All links within groups of neighbouring rows, each row compared with the next one, the one after it and so on."""
-    a, b = [prints[:0]], [prints[:0]]
+    """The same for many groups of neighbouring rows: each row is compared with the next one, the one after it and so on."""
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     at, step = np.arange(len(prints)), 1
     while len(at := at[at < len(prints) - step]) and len(at := at[group[at] == group[at + step]]):
         near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
-        a.append(prints[near])
-        b.append(prints[near + step])
+        a.append(near)
+        b.append(near + step)
         step += 1
-    return np.concatenate(a), np.concatenate(b)
+    a, b = np.concatenate(a), np.concatenate(b)
+    first = np.arange(len(prints))  # of the row's component, as far as it is known
+    while (differ := first[a] != first[b]).any():
+        a, b = a[differ], b[differ]
+        low = np.minimum(first[a], first[b])
+        for side in (first[a], first[b], a, b):
+            np.minimum.at(first, side, low)
+        first = first[first]
+    linked = np.flatnonzero(first != np.arange(len(prints)))
+    while (first[first] != first).any():
+        first = first[first]
+    return prints[first[linked]], prints[linked]
 
 
 def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints (print) that connect all those at most ``distance`` bits apart.
 
     Only fingerprints that share a variant are compared.  One variant holds each fingerprint at most
-    once, so none gets more than a 64th of the rows.  Of a dense bucket only enough links are
-    returned to connect it.  Buckets of more than 32,768 go on to a second pass, in which each two
+    once, so none gets more than a 64th of the rows.  Links lead to the smallest fingerprint that
+    a bucket connects, so there are never more of them than rows.  Buckets of more than 32,768 go on to a second pass, in which each two
     blocks are compared by a task of their own.
     """
     def links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -176,7 +187,7 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     variants = prints.select("print", F.explode(left_out_variants(F.col("print"), distance)).alias("variant")).select("print", "variant.*")
-    found = checkpoint(variants.repartition("bit", "rest").sortWithinPartitions("bit", "rest")
+    found = checkpoint(variants.repartition("bit", "rest").sortWithinPartitions("bit", "rest", "print")
                        .mapInArrow(compare, "a long, b long, bit byte, rest long"))
     large = found.where("bit is not null").drop("b")
     sizes = large.groupBy("bit", "rest").agg(F.ceil(F.count("*") / (LARGE_BUCKET // 2)).cast("int").alias("blocks"))
@@ -203,5 +214,5 @@ def similar_documents(docs: DataFrame, distance: int = 4, width: int = 4, seed:
     components = connected_components(linked_fingerprints(prints.select("print"), distance).distinct()).withColumnRenamed("id", "print")
     grouped = checkpoint(prints.join(components, "print", "left").withColumn("component", F.coalesce("component", "print")))
     smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id")).repartition("component_id")
-    of_print = grouped.select("print", "component").join(smallest, "component").select("print", "component_id").repartition("component_id")
+    of_print = grouped.select("print", "component").join(smallest, "component").select("print", "component_id").repartition("print", "component_id")
     return rows.join(of_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
