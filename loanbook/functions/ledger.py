@@ -8,7 +8,7 @@ A NULL due time or billing month never matures.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import day_start, month_key
@@ -140,3 +140,9 @@ def charge_category(rules: Rules = DEFAULT_RULES) -> Column:
             .when(is_penalty(rules), F.lit("penalty"))
             .when(is_legal_fee(rules) | is_collection_fee(rules), F.lit("fee"))
             .otherwise(F.lit("other")))
+
+
+def as_known_before(schedule: DataFrame, day) -> DataFrame:
+    """The ledger as it was known when ``day`` began: payments of that day or later are not there yet."""
+    known = F.when(F.col("realpaiddate") < day_start(day), F.col("realpaiddate"))
+    return schedule.withColumn("realpaiddate", known)

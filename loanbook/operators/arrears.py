@@ -136,3 +136,22 @@ def credit_bureau_file(originations: DataFrame, applications: DataFrame, schedul
     return (loan_starts(originations).where(F.col("start") < day).join(in_house_ids(applications, rules), "applyid")
             .join(closed, "applyid", "left").join(per_loan, "applyid", "left")
             .select("applyid", "closed_on", money("balance"), money("overdue"), profile.alias("profile")))
+
+
+def time_to_cure(applications: DataFrame, schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How long arrears last at each institution: the share of episodes that outlast each number of days.
+
+    An episode still running on D counts as at risk up to its present length, so
+    it lowers no share.  A loan belongs to the lowest institution code that any
+    snapshot row gives it.  One row per institution and length of a cured episode.
+    """
+    institution = (applications.where(F.col("fininstid").isNotNull())
+                   .groupBy("applyid").agg(F.min("fininstid").alias("fininstid")))
+    lengths = (arrears_episodes(schedule, as_of, rules).join(institution, "applyid").groupBy("fininstid", "days")
+               .agg(F.count(F.lit(1)).alias("episodes"), L.count_if(~F.col("ongoing")).alias("cured")))
+    # From here on there is one row per institution and day count, so the ordered passes are bounded by the calendar.
+    days = Window.partitionBy("fininstid").orderBy("days")
+    longer = Window.partitionBy("fininstid").orderBy(F.desc("days"))
+    return (lengths.withColumn("at_risk", F.sum("episodes").over(longer))
+            .withColumn("still_in_arrears", F.product(1 - F.col("cured") / F.col("at_risk")).over(days))
+            .where(F.col("cured") > 0).select("fininstid", "days", "at_risk", "cured", "still_in_arrears"))

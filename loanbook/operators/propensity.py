@@ -96,15 +96,21 @@ def backtest_scores(originations: DataFrame, applications: DataFrame, schedule:
     """Score and later outcome of each loan begun and not closed before ``start``
     that had an instalment due in [start, end).  The score uses what was known
     on the evening before ``start``."""
-    begun = originations.where(F.col("origdate") < dates.date_lit(start)).select("applyid")
-    closed = applications.where(F.col("closedate") < dates.day_start(start)).select("applyid")
-    outcome = (later_delinquency(schedule, start, end, rules)
-               .join(begun, "applyid", "left_semi").join(closed, "applyid", "left_anti"))
+    outcome = later_outcomes(originations, applications, schedule, start, end, rules)
     loans = outcome.select("applyid", F.lit(None).cast("string").alias("applycd"))
     known = dates.as_date(start) - timedelta(days=1)
     return score_loans(loans, schedule, known, rules).select("applyid", "score").join(outcome, "applyid")
 
 
+def later_outcomes(originations: DataFrame, applications: DataFrame, schedule: DataFrame, start, end,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``later_delinquency`` of the loans begun and not closed before ``start``."""
+    begun = originations.where(F.col("origdate") < dates.date_lit(start)).select("applyid")
+    closed = applications.where(F.col("closedate") < dates.day_start(start)).select("applyid")
+    return (later_delinquency(schedule, start, end, rules)
+            .join(begun, "applyid", "left_semi").join(closed, "applyid", "left_anti"))
+
+
 def count_scores(scored: DataFrame, score: str = "score", label: str = "delinquent") -> DataFrame:
     """Loans and late loans of each distinct score, a small table: score, n, pos."""
     return scored.groupBy(F.col(score).alias("score")).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))

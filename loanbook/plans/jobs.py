@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import as_date
-from loanbook.operators import arrears, history, in_house, ledger, loans, partner, portfolio, propensity, quality, report
+from loanbook.operators import (arrears, forecast, history, in_house, lateness, ledger, loans, partner, portfolio, propensity, quality,
+                                rates, report)
 from loanbook.plans import daily
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table, table_path
@@ -418,6 +419,29 @@ def recovery_curve(spark, source, as_of=None) -> DataFrame:
     return ledger.recovery_curve(read_schedule(spark, source), _day(spark, source, as_of))
 
 
+def time_to_cure(spark, source, as_of=None) -> DataFrame:
+    """How long arrears last at each institution, counting those still running."""
+    t = _tables(spark, source)
+    return arrears.time_to_cure(t.applications, t.schedule, _day(spark, source, as_of, t))
+
+
+def default_forecast(spark, source, as_of=None) -> DataFrame:
+    """Balance expected to default within a year, by present arrears."""
+    t = _tables(spark, source)
+    return forecast.default_forecast(_originations(spark, source), t.applications, t.schedule, _day(spark, source, as_of, t))
+
+
+def collections_forecast(spark, source, month="2019-07-01") -> DataFrame:
+    """Instalments likely to be collected in ``month`` and the five after it."""
+    return forecast.collections_forecast(_originations(spark, source), read_schedule(spark, source), month)
+
+
+def effective_rates(spark, source) -> DataFrame:
+    """Yearly effective interest rate of each in-house loan, as agreed and as paid."""
+    t = _tables(spark, source)
+    return rates.effective_rates(_originations(spark, source), t.applications, t.schedule)
+
+
 # ---- streams --------------------------------------------------------------
 
 def _stream_state(spark, source, name, state_dir: str | None) -> str:
@@ -474,6 +498,24 @@ def propensity_backtest(spark, source, start="2019-12-01", end="2020-03-01") ->
     return propensity.backtest_bands(daily.materialize(propensity.count_scores(scored)))
 
 
+def lateness_model(spark, source, fit_start="2019-08-01", fit_end="2019-11-01", test_start="2019-12-01", test_end="2020-03-01") -> DataFrame:
+    """Fit how past lateness and present arrears drive late payment in one window, and compare the fit
+    with the propensity score in a later one."""
+    t, originations = _tables(spark, source), _originations(spark, source)
+    weights = lateness.fit(daily.materialize(
+        lateness.window_counts(originations, t.applications, t.schedule, fit_start, fit_end)))
+    accuracy = None
+    if weights:
+        tested = lateness.window_counts(originations, t.applications, t.schedule, test_start, test_end)
+        chances = tested.groupBy(lateness.chance(weights).alias("score")).agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"))
+        accuracy = propensity.ranking_accuracy(daily.materialize(chances))
+    scored = propensity.backtest_scores(originations, t.applications, t.schedule, test_start, test_end)
+    score_accuracy = propensity.ranking_accuracy(daily.materialize(propensity.count_scores(scored)))
+    rows = [(name, weight, accuracy, score_accuracy)
+            for name, weight in zip(("intercept", *lateness.FEATURES), weights or [None] * 3)]
+    return spark.createDataFrame(rows, "name string, weight double, auc double, score_auc double")
+
+
 def newly_overdue_loans(spark, source, d1=None, d2=None) -> DataFrame:
     """Loans in arrears on D2 that were not in arrears on D1 (default: the last
     two snapshot days)."""
