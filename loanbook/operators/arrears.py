@@ -34,25 +34,33 @@ def overdue_span(until) -> tuple[Column, Column]:
     return F.when(first <= last, first), F.when(first <= last, last)
 
 
-def arrears_episodes(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every longest unbroken run of days up to D on which a loan was in arrears.
+def overdue_spans(charges: DataFrame, as_of, waiver: Column) -> DataFrame:
+    """First and last overdue day up to D of each loan's terms, without the terms that any ``waiver`` row names.
 
-    Charges are first reduced to one row per term and first overdue day, so a
-    loan's rows in the ordered pass are bounded by its terms and the calendar,
-    however many charges it has.  Repeated charges change nothing.
+    Charges are reduced to one row per term and first overdue day, so a loan's
+    rows are bounded by its terms and the calendar, however many charges it has.
     """
     first, last = overdue_span(as_of)
-    spans = (schedule.where(F.col("applyid").isNotNull())
-             .select("applyid", "seqno", first.alias("first"), last.alias("last"), L.is_waiver(rules).alias("waiver"))
-             .where(F.col("first").isNotNull() | F.col("waiver"))
-             .groupBy("applyid", "seqno", "first").agg(F.max("last").alias("last"), L.any_true(F.col("waiver")).alias("waiver"))
-             .withColumn("waived", F.max("waiver").over(Window.partitionBy("applyid", "seqno")))
-             .where(F.col("first").isNotNull() & ~F.col("waived")))
-    order = Window.partitionBy("applyid").orderBy("first", "seqno")
+    return (charges.where(F.col("applyid").isNotNull())
+            .select("applyid", "seqno", first.alias("first"), last.alias("last"), waiver.alias("waiver"))
+            .where(F.col("first").isNotNull() | F.col("waiver"))
+            .groupBy("applyid", "seqno", "first").agg(F.max("last").alias("last"), L.any_true(F.col("waiver")).alias("waiver"))
+            .withColumn("waived", F.max("waiver").over(Window.partitionBy("applyid", "seqno")))
+            .where(F.col("first").isNotNull() & ~F.col("waived")).select("applyid", "seqno", "first", "last"))
+
+
+def number_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """``spans`` with the number of the unbroken run of days, among those with the same ``keys``, that each belongs to."""
+    order = Window.partitionBy(*keys).orderBy("first", "seqno")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first") <= F.date_add(reached, 1), 0).otherwise(1)
-    runs = (spans.withColumn("opens", opens)
-            .withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (spans.withColumn("opens", opens)
+            .withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
+def arrears_episodes(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every longest unbroken run of days up to D on which a loan was in arrears.  Repeated charges change nothing."""
+    runs = (number_runs(overdue_spans(schedule, as_of, L.is_waiver(rules)), ["applyid"])
             .groupBy("applyid", "run", "seqno").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .groupBy("applyid", "run").agg(F.min("first").alias("start_day"), F.max("last").alias("end_day"),
                                            F.count("seqno").alias("terms")))
@@ -60,6 +68,21 @@ def arrears_episodes(schedule: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -
                        (F.col("end_day") == dates.date_lit(as_of)).alias("ongoing"), "terms")
 
 
+def overdue_alerts(charges: DataFrame, as_of, waiver: Column) -> DataFrame:
+    """One row for each day up to D on which a loan's term became overdue or was cured, with the loan's overdue terms on it.
+
+    A term is cured on the day after its last overdue charge was paid.
+    """
+    runs = (number_runs(overdue_spans(charges, as_of, waiver), ["applyid", "seqno"])
+            .groupBy("applyid", "seqno", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    change = lambda day, alert, step: F.struct(day.alias("day"), F.lit(alert).alias("alert"), F.lit(step).alias("step"))
+    changes = F.explode(F.array(change(F.col("first"), "overdue", 1), change(F.date_add("last", 1), "cured", -1)))
+    until_then = Window.partitionBy("applyid").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (runs.select("applyid", "seqno", changes.alias("change")).select("applyid", "seqno", "change.*")
+            .where(F.col("day") <= dates.date_lit(as_of))
+            .select("applyid", "seqno", "day", "alert", F.sum("step").over(until_then).alias("terms")))
+
+
 def loan_starts(originations: DataFrame) -> DataFrame:
     """The earliest known origination day of each loan: applyid and start."""
     return originations.where(F.col("origdate").isNotNull()).groupBy("applyid").agg(F.min("origdate").alias("start"))

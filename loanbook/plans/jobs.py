@@ -10,6 +10,7 @@ day before it.  Pass explicit dates for any other day.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from loanbook.functions.dates import as_date
 from loanbook.operators import (arrears, forecast, history, in_house, lateness, ledger, loans, partner, portfolio, propensity, quality,
                                 rates, report)
-from loanbook.plans import daily
+from loanbook.plans import daily, state_history
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables, read_table, table_path
 from loanbook.sources.tables import read_applications as read_snapshot
-from loanbook.streaming import rollups
+from loanbook.streaming import alerts, rollups
 
 
 def _tables(spark: SparkSession, source: str) -> LoanTables:
@@ -387,6 +388,17 @@ def backfill_report_history(spark, source) -> DataFrame:
     return daily.backfill_report_history(t, quality.snapshot_days(t.applications))
 
 
+def loan_state_history(spark, source, folder: str | None = None) -> DataFrame:
+    """Add the snapshot days that the history in ``folder`` lacks, one after the other, and return it.
+
+    Without a folder a new history is built in the warehouse."""
+    folder = folder or sinks.warehouse_path(spark, f"loan_state_history_{uuid4().hex}")
+    applications = _tables(spark, source).applications
+    for day in quality.snapshot_days(applications):
+        state_history.add_snapshot(applications, day, folder)
+    return state_history.read_state_history(spark, folder)
+
+
 def credit_bureau_file(spark, source, as_of=None, folder: str | None = None) -> DataFrame:
     """Write the credit-bureau file of D's month into ``folder``, replacing only that month, and return it."""
     t = _tables(spark, source)
@@ -474,6 +486,14 @@ def loan_balances_stream(spark, source, as_of=None, state_dir: str | None = None
                                         _stream_state(spark, source, f"loan_balances_{d}", state_dir), eligible, d)
 
 
+def overdue_alerts_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Run the ledger as a stream through the overdue alerts; return those of all days up to D."""
+    d = _day(spark, source, as_of)
+    state = _stream_state(spark, source, "overdue_alerts", state_dir)
+    alerts.start_overdue_alerts(spark, _stream_source(source, "repay_schedule"), state, lambda: d)
+    return alerts.overdue_alerts_state(spark, state, d)
+
+
 def partner_term_rollup_stream(spark, source, as_of=None, state_dir: str | None = None) -> DataFrame:
     d = _day(spark, source, as_of)
     return rollups.partner_term_rollup_stream(spark, _stream_source(source, "partner_terms"),

@@ -8,6 +8,7 @@ one clean run instead of doubling rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,6 +109,16 @@ def read_dated_folder(spark: SparkSession, folder: str, schema, column: str = "a
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_or_empty(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """A Parquet folder with the columns of ``schema``, partition columns included; no rows if it is absent."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def warehouse_path(spark: SparkSession, name: str) -> str:
     """A folder under the session's warehouse directory, the shared storage a
     cluster keeps its tables in."""

@@ -108,6 +108,11 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
 
 
+def newest_rows(spark: SparkSession, state_dir: str, keys: list[str], schema, batch_id: int) -> DataFrame:
+    """The newest rows of every key as batch ``batch_id`` left them."""
+    return _newest(_logged(spark, state_dir, schema, batch_id), keys).drop("batch_id")
+
+
 def latest_per_key(spark: SparkSession, state_dir: str, keys: list[str], schema) -> DataFrame:
     """The newest logged rows of every key."""
     return _newest(_logged(spark, state_dir, schema), keys).drop("batch_id")
@@ -148,13 +153,13 @@ def start_overdue_summary(spark: SparkSession, ledger_path: str, state_dir: str,
         ids = now.select(F.col("applyid").alias("_id"))
         gone = before.join(ids, F.col("applyid").eqNullSafe(F.col("_id")), "left_anti") \
             .select("applyid", F.lit(0).cast("bigint").alias("dueterms"))
-        _write_emitted(now.exceptAll(before).unionByName(gone, allowMissingColumns=True), state_dir, batch_id)
+        write_emitted(now.exceptAll(before).unionByName(gone, allowMissingColumns=True), state_dir, batch_id)
 
     return run_to_log(ledger.term_facts(stream, as_of, rules), state_dir, keys, term_schema, on_batch=emit,
                       available_now=available_now)
 
 
-def _write_emitted(rows: DataFrame, state_dir: str, batch_id: int) -> None:
+def write_emitted(rows: DataFrame, state_dir: str, batch_id: int) -> None:
     """The rows a micro-batch emitted, replaced as a whole if the batch is replayed."""
     rows.write.mode("overwrite").parquet(os.path.join(state_dir, "emitted", f"batch_id={batch_id}"))
 
@@ -195,7 +200,7 @@ def start_loan_balances(spark: SparkSession, ledger_path: str, state_dir: str, e
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         touched = eligible.join(batch.select("applyid"), "applyid", "left_semi")
-        _write_emitted(in_house.balances_for_loans(touched, batch), state_dir, batch_id)
+        write_emitted(in_house.balances_for_loans(touched, batch), state_dir, batch_id)
 
     return run_to_log(balances, state_dir, ["applyid"], balances.schema, on_batch=emit,
                       available_now=available_now)
@@ -226,7 +231,7 @@ def start_partner_term_rollup(spark: SparkSession, terms_path: str, state_dir: s
     rollup = partner.partner_term_aggregates(stream, as_of, rules)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        _write_emitted(partner.finish_partner_rollup(batch, as_of), state_dir, batch_id)
+        write_emitted(partner.finish_partner_rollup(batch, as_of), state_dir, batch_id)
 
     return run_to_log(rollup, state_dir, ["applyid", "applycd"], rollup.schema, on_batch=emit,
                       available_now=available_now)
@@ -268,7 +273,7 @@ def start_latest_loan_state(spark: SparkSession, applications_path: str, state_d
                 .withColumn("_changed", F.max("new").over(loan)).where("_changed").select(*columns))
 
     return run_to_log(stream, state_dir, ["applyid"], schemas.APPLICATIONS, output_mode="append", to_log=changed,
-                      on_batch=lambda rows, batch_id: _write_emitted(rows, state_dir, batch_id), available_now=available_now)
+                      on_batch=lambda rows, batch_id: write_emitted(rows, state_dir, batch_id), available_now=available_now)
 
 
 def latest_loan_state(spark: SparkSession, state_dir: str) -> DataFrame:
