@@ -107,9 +107,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
 
         for batch in (part for whole in batches for part in slices(whole, "text")):
             full, held = [], 0
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc, data in zip(batch["doc_id"].to_pylist(), tokenizer.encode(texts)):
-                data += end
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                data = tokenizer.encode(text or "") + end
                 total, whole = len(data) // 4, len(data) // (4 * capacity) * capacity
                 for start in range(0, whole, capacity):
                     full.append((doc, start, data[4 * start : 4 * (start + capacity)], total, next(next_id), 0))

@@ -1,72 +1,64 @@
-"""Token ids of whole texts by a byte-level BPE tokenizer, with repeated words encoded once."""
+"""Token ids of whole texts by a byte-level BPE tokenizer."""
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+# How byte-level tokenizers cut texts before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def shared_tokenizer(definition: str) -> WordCachedTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, so that later ones find its words known."""
-    return WordCachedTokenizer(definition)
+def shared_tokenizer(definition: str) -> TextTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return TextTokenizer(definition)
 
 
-class WordCachedTokenizer:
-    """Encodes texts word by word and remembers each word's ids.
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: itself if it can be printed, else the next letter from 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    A byte-level tokenizer always splits a text before a space that follows a
-    non-blank, so the ids of "a b" are those of "a" and " b" joined.  Texts in
-    which a space follows another blank, or which hold a special token's string,
-    are encoded whole; the ids are the tokenizer's own in either case.
+
+def fast_encoding(definition: str) -> Encoding | None:
+    """The same tokenizer in its faster form, which exists for plain byte-level ones whose ids follow the order of merges."""
+    whole = json.loads(definition)
+    model, split = whole["model"], whole.get("pre_tokenizer") or {}
+    if (model.get("type"), split.get("type"), split.get("use_regex", True), split.get("add_prefix_space"), whole.get("normalizer")) != (
+            "BPE", "ByteLevel", True, False, None) or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    special = {t["content"] for t in whole["added_tokens"]}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    letters = byte_letters()
+    ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+class TextTokenizer:
+    """Encodes texts in the faster form where there is one.
+
+    Texts with a special token's string, or with more blanks in a row than that form can take, are
+    encoded by the tokenizer itself; the ids are the same in either case.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self.token_bytes[i] = len(token)  # its alphabet has one character for each byte
-        self.words: dict[str, bytes | None] = {}  # a word's ids after a space
-        self.older: dict[str, bytes | None] = {}  # those known when the cache was last full
+        self.fast = fast_encoding(definition)
 
-    def _whole(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit numbers."""
+        if self.fast and not any(s in text for s in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+            except ValueError:
+                pass
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode all words in one go, and cut the ids where the words' bytes end."""
-        self.words.update(dict.fromkeys(words))  # stays None where what follows decides the split
-        known = [w for w in words if w and not w[-1].isspace()]
-        if known:
-            ids = np.asarray(self.tokenizer.encode(" " + " ".join(known), add_special_tokens=False).ids, "<u4")
-            ends = np.cumsum([len(w.encode()) + 1 for w in known])
-            cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
-            data, start = ids.tobytes(), 0
-            for word, cut in zip(known, (4 * cuts).tolist()):
-                self.words[word] = data[start:cut]
-                start = cut
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [None if any(s in t for s in self.special) else t.split(" ") for t in texts]
-        seen: set[str] = set()
-        for words in split:
-            seen.update(words[1:] if words else ())
-        missing = seen.difference(self.words)
-        if len(self.words) + len(missing) > CACHED_WORDS:
-            self.older, self.words, missing = self.words, {}, seen
-        if self.older:
-            again = missing & self.older.keys()
-            self.words.update((w, self.older[w]) for w in again)
-            missing = missing - again
-        self._learn(missing)
-        out = []
-        for text, words in zip(texts, split):
-            ids = [self.words[w] for w in words[1:]] if words and not words[0][-1:].isspace() else [None]
-            out.append(self._whole(text) if None in ids else self._whole(words[0]) + b"".join(ids))
-        return out
