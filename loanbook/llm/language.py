@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,32 @@ from loanbook.llm.common import hashed_share, slices
 ORDER = 4
 DISCOUNT = 0.75
 UNDETERMINED = "und"
-SPACE, OTHER = 0, 255  # symbols: anything that is no letter; letters outside the alphabet
-LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+BITS = 16  # of a symbol
+SPACE = 0  # the symbol of anything that is no letter
 
 
-def symbols(texts: list[str | None], alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each character of the lower-cased texts, and where each text starts, with the end appended.
+@lru_cache(maxsize=1)
+def letter_symbols() -> np.ndarray:
+    """The symbol of every code point.
+
+    A letter up to U+FFFF is its own symbol.  The rare ones beyond share the numbers, about 8,000,
+    that stand for no character there: surrogates and private use.
+    """
+    table = np.array([chr(c).isalpha() for c in range(0x110000)]) * np.arange(0x110000)
+    free = np.concatenate([np.arange(0xD800, 0xE000), np.arange(0xE000, 0xF900)])
+    beyond = np.flatnonzero(table[1 << BITS :]) + (1 << BITS)
+    table[beyond] = free[beyond % len(free)]
+    return table.astype(np.uint16)
+
+
+def symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A symbol for each character of the lower-cased texts, and where each text starts, with the end appended.
 
     Each text begins with a blank, and a run of characters that are no letters is one blank.
     """
     lowered = [" " + (t or "").lower() for t in texts]
     points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    coded = alphabet[np.minimum(points, len(alphabet) - 1)]
+    coded = letter_symbols()[points]
     at = np.concatenate([[0], np.cumsum([len(t) for t in lowered])]).astype(np.int64)
     keep = coded != SPACE
     keep[1:] |= coded[:-1] != SPACE
@@ -36,15 +50,15 @@ def symbols(texts: list[str | None], alphabet: np.ndarray) -> tuple[np.ndarray,
 
 
 def grams(coded: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The last ORDER symbols at every position, packed into 32 bits; blanks stand before a text."""
-    out = coded.astype(np.uint32)
+    """The last ORDER symbols at every position, packed into 64 bits; blanks stand before a text."""
+    out = coded.astype(np.uint64)
     for back in range(1, ORDER):
-        earlier = np.zeros(len(coded), np.uint32)
+        earlier = np.zeros(len(coded), np.uint64)
         earlier[back:] = coded[:-back]
         for k in range(back):
             inside = at[:-1] + k
             earlier[inside[inside < at[1:]]] = SPACE
-        out |= earlier << np.uint32(8 * back)
+        out |= earlier << np.uint64(BITS * back)
     return out
 
 
@@ -62,38 +76,40 @@ class LanguageModels:
     """
 
     languages: list[str]
-    alphabet: np.ndarray
     keys: dict[int, np.ndarray]
     probabilities: dict[int, np.ndarray]
     contexts: dict[int, np.ndarray]
     backoff: dict[int, np.ndarray]
+    unseen: np.ndarray  # log-probability of a symbol that no text had
     limits: np.ndarray | None = None  # cross-entropy above which a text is in none of the languages
 
     @classmethod
-    def fit(cls, alphabet: np.ndarray, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
+    def fit(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
         """``counts``: for each language the packed n-grams of length ORDER and how often each occurs."""
         languages = sorted(counts)
-        model = cls(languages, alphabet, {}, {}, {}, {})
+        model = cls(languages, {}, {}, {}, {}, np.zeros(len(languages)))
         by_order = {ORDER: {name: counts[name] for name in languages}}
         for n in range(ORDER - 1, 0, -1):  # shorter n-grams count the different symbols before them
-            mask = np.uint32((1 << 8 * n) - 1)
+            mask = np.uint64((1 << BITS * n) - 1)
             by_order[n] = {name: np.unique(by_order[n + 1][name][0] & mask, return_counts=True) for name in languages}
-        single = np.full((256, len(languages)), 0.1)
+        model.keys[1] = np.unique(np.concatenate([by_order[1][name][0] for name in languages]))
+        single = np.full((len(model.keys[1]), len(languages)), 0.1)
         for j, name in enumerate(languages):
-            single[by_order[1][name][0], j] += by_order[1][name][1]
-        model.keys[1], model.probabilities[1] = np.arange(256, dtype=np.uint32), np.log(single / single.sum(axis=0))
+            single[np.searchsorted(model.keys[1], by_order[1][name][0]), j] += by_order[1][name][1]
+        total = single.sum(axis=0) + 0.1
+        model.probabilities[1], model.unseen = np.log(single / total), np.log(0.1 / total)
         for n in range(2, ORDER + 1):
             keys = np.unique(np.concatenate([by_order[n][name][0] for name in languages]))
-            contexts = np.unique(keys >> np.uint32(8))
+            contexts = np.unique(keys >> np.uint64(BITS))
             own, weight = np.zeros((len(keys), len(languages))), np.ones((len(contexts), len(languages)))
             for j, (grams_seen, times) in enumerate(by_order[n][name] for name in languages):
-                place = np.searchsorted(contexts, grams_seen >> np.uint32(8))
+                place = np.searchsorted(contexts, grams_seen >> np.uint64(BITS))
                 total = np.bincount(place, times, len(contexts))
                 kinds = np.bincount(place, minlength=len(contexts))
                 weight[total > 0, j] = DISCOUNT * kinds[total > 0] / total[total > 0]
                 own[np.searchsorted(keys, grams_seen), j] = (times - DISCOUNT) / total[place]
-            shorter = np.exp(model.score(keys & np.uint32((1 << 8 * (n - 1)) - 1), n - 1))
-            blended = own + weight[np.searchsorted(contexts, keys >> np.uint32(8))] * shorter
+            shorter = np.exp(model.score(keys & np.uint64((1 << BITS * (n - 1)) - 1), n - 1))
+            blended = own + weight[np.searchsorted(contexts, keys >> np.uint64(BITS))] * shorter
             model.keys[n], model.probabilities[n] = keys, np.log(blended)
             model.contexts[n], model.backoff[n] = contexts, np.log(weight)
         model.probabilities = {n: p.astype(np.float32) for n, p in model.probabilities.items()}
@@ -101,20 +117,20 @@ class LanguageModels:
 
     def score(self, wanted: np.ndarray, n: int = ORDER) -> np.ndarray:
         """Log-probability of the last symbol of each n-gram after the others, a column for each language."""
-        if n == 1:
-            return self.probabilities[1][wanted]
         at, found = _lookup(self.keys[n], wanted)
         out = self.probabilities[n][at]
-        if not found.all():
+        if n == 1:
+            out[~found] = self.unseen
+        elif not found.all():
             rest = wanted[~found]
-            context, known = _lookup(self.contexts[n], rest >> np.uint32(8))
+            context, known = _lookup(self.contexts[n], rest >> np.uint64(BITS))
             weight = np.where(known[:, None], self.backoff[n][context], 0)
-            out[~found] = weight + self.score(rest & np.uint32((1 << 8 * (n - 1)) - 1), n - 1)
+            out[~found] = weight + self.score(rest & np.uint64((1 << BITS * (n - 1)) - 1), n - 1)
         return out
 
     def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Mean negative log-probability per symbol of each text in each language, and its number of symbols."""
-        coded, at = symbols(texts, self.alphabet)
+        coded, at = symbols(texts)
         scores = self.score(grams(coded, at))
         sizes = np.diff(at)
         return -np.add.reduceat(scores, at[:-1], axis=0, dtype=np.float64) / sizes[:, None], sizes
@@ -126,20 +142,21 @@ class LanguageModels:
         return entropy > self.limits[language] * (1.5 + 2 / np.sqrt(sizes))
 
 
-def _gram_counts(rows: DataFrame, alphabet: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def _gram_counts(rows: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             languages = np.array(batch["lang"].to_pylist(), dtype=object)
             texts = np.array(batch["text"].to_pylist(), dtype=object)
             for name in set(languages):
-                keys, times = np.unique(grams(*symbols(list(texts[languages == name]), alphabet)), return_counts=True)
+                keys, times = np.unique(grams(*symbols(list(texts[languages == name]))), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(keys)), pa.array(keys.astype(np.int64)), pa.array(times)],
+                    [pa.array([name] * len(keys)), pa.array(keys.view(np.int64)), pa.array(times)],
                     names=["lang", "gram", "n"])
 
     found = (rows.mapInArrow(count, "lang string, gram long, n long")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram"))
-    return {str(name): (g["gram"].to_numpy(np.uint32), g["n"].to_numpy(np.int64)) for name, g in found.groupby("lang")}
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    found["gram"] = found["gram"].to_numpy(np.int64).view(np.uint64)
+    return {str(name): (g["gram"].to_numpy(), g["n"].to_numpy(np.int64)) for name, g in found.sort_values("gram").groupby("lang")}
 
 
 def train(docs: DataFrame, docs_per_language: int = 2_000) -> LanguageModels | None:
@@ -158,15 +175,10 @@ def train(docs: DataFrame, docs_per_language: int = 2_000) -> LanguageModels | N
         for name, n in sizes.items()))
     sample = labelled.where(chosen)
     calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(10)) == 0
-    letters = np.where(LETTERS, OTHER, SPACE).astype(np.uint8)
-    common = (sample.select(F.explode(F.split(F.lower("text"), "")).alias("c")).groupBy("c").count()
-              .where(F.col("c").rlike(r"^\p{L}$")).orderBy(F.desc("count"), "c").limit(OTHER - 1).collect())
-    for code, row in enumerate((r for r in common if ord(r["c"]) < len(letters)), start=1):
-        letters[ord(row["c"])] = code
-    counts = _gram_counts(sample.where(~calibration), letters) or _gram_counts(sample, letters)
+    counts = _gram_counts(sample.where(~calibration)) or _gram_counts(sample)
     if not counts:
         return None
-    model = LanguageModels.fit(letters, counts)
+    model = LanguageModels.fit(counts)
     index = {name: i for i, name in enumerate(model.languages)}
     seen = predict(sample.where(calibration), model).groupBy("lang_pred").agg(F.max("cross_entropy").alias("most")).collect()
     highest = {r["lang_pred"]: r["most"] for r in seen if r["lang_pred"] in index}
