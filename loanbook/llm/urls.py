@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.common import broadcast_if_small, checkpoint
@@ -33,31 +33,34 @@ def matching_rule(rules: list[Rule]) -> Column:
     return found
 
 
-def _templates(rows: DataFrame, depth: int, min_pages: int) -> DataFrame:
-    """Add each path's template: a segment seen on fewer than ``min_pages`` pages at its place is a wildcard.
+def path_templates(paths: DataFrame, min_share: float) -> DataFrame:
+    """Add the template of each distinct path of ``paths`` (host, path, pages): variable segments become wildcards.
 
-    The tree is built from the host down, so a segment is counted below the template above
-    it.  Segments that hold a digit are variable from the start; those below ``depth`` are one wildcard.
+    A segment stays if at least ``min_share`` of the other pages have it at the same place, on its
+    own host or on all of them.  This share does not depend on the number of pages, and a host
+    with few pages takes over what is usual elsewhere.
     """
-    rows = rows.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit(""))
-    for level in range(depth):
-        segment = F.get("segments", F.lit(level))
-        rows = rows.withColumn("segment", F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
-        common = checkpoint(rows.where("segment != '*'").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-                            .where(F.col("n") >= min_pages).drop("n").withColumn("fixed", F.lit(True)))
-        rows = (rows.join(broadcast_if_small(common), ["host", "template", "segment"], "left")
-                .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                    F.concat("template", F.lit("/"), F.when(F.col("fixed"), F.col("segment")).otherwise("*")))).drop("fixed"))
-    return rows.withColumn("template", F.when(F.size("segments") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
-
-
-def judge_urls(pages: DataFrame, rules: list[Rule], reject_purity: float = 0.9, strength: float = 5.0,
-               depth: int = 4, min_pages: int = 20) -> DataFrame:
+    rows = paths.select("host", "path", "pages", F.posexplode(F.split(F.regexp_replace("path", "^/", ""), "/")).alias("level", "segment"))
+    own = checkpoint(rows.groupBy("host", "level", "segment").agg(F.sum("pages").alias("n")))
+    on_host = own.groupBy("host", "level").agg(F.sum("n").alias("host_total"))
+    everywhere = own.groupBy("level", "segment").agg(F.sum("n").alias("all"))
+    in_total = own.groupBy("level").agg(F.sum("n").alias("total"))
+    share = lambda n, total: (F.col(n) - 1) / F.greatest(F.col(total) - 1, F.lit(1))
+    usual = checkpoint(everywhere.join(in_total, "level").where(share("all", "total") >= min_share).select("level", "segment", F.lit(True).alias("usual")))
+    fixed = checkpoint(own.join(broadcast_if_small(checkpoint(on_host)), ["host", "level"]).join(broadcast_if_small(usual), ["level", "segment"], "left")
+                       .where((share("n", "host_total") >= min_share) | F.col("usual")).select("host", "level", "segment", F.lit(True).alias("fixed")))
+    part = F.struct("level", F.when(F.col("fixed"), F.col("segment")).otherwise("*").alias("name"))
+    return (rows.join(broadcast_if_small(fixed), ["host", "level", "segment"], "left").groupBy("host", "path")
+            .agg(F.concat(F.lit("/"), F.array_join(F.sort_array(F.collect_list(part))["name"], "/")).alias("template")))
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], reject_purity: float = 0.9, strength: float = 5.0, min_share: float = 0.05) -> DataFrame:
     """Allow or block the address of every row of ``pages`` (page_id, url).
 
     The longest fitting rule decides.  Addresses that rules decide are also the labels for
-    all others: paths become templates per host; templates below the same parent whose shares
-    of blocked labels agree within a tenth are pooled; a pool's share is smoothed with
+    all others: paths become templates per host (``path_templates``), which form a tree.  Branches
+    of one parent are merged if their share of blocked labels is within two standard errors, for
+    their number of labels, of the share of all of them.  The share of a branch is smoothed with
     ``strength`` labels' worth of the same template's share on all hosts, and that with the
     share overall.  A template is rejected when the smoothed share reaches ``reject_purity``.
 
@@ -66,23 +69,28 @@ def judge_urls(pages: DataFrame, rules: list[Rule], reject_purity: float = 0.9,
     other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
-    rows = (pages.select("page_id", F.col("url").cast("string").alias("url")).select("page_id", host.alias("host"), path.alias("path"))
-            .withColumn("found", matching_rule(rules)).select("page_id", "host", "path", "found.rule", "found.action"))
-    rows = checkpoint(_templates(rows, depth, min_pages).select("page_id", "host", "path", "rule", "action", "template"))
+    rows = checkpoint(pages.select("page_id", F.col("url").cast("string").alias("url")).select("page_id", host.alias("host"), path.alias("path"))
+                      .withColumn("found", matching_rule(rules)).select("page_id", "host", "path", "found.rule", "found.action"))
+    counts = [F.count("*").alias("pages"), F.count_if(F.col("action") == "block").alias("blocked"), F.count("action").alias("labelled")]
+    paths = checkpoint(rows.groupBy("host", "path").agg(*counts))
+    paths = checkpoint(paths.join(path_templates(paths, min_share), ["host", "path"]))
 
-    blocked, labelled = F.count_if(F.col("action") == "block").alias("blocked"), F.count("action").alias("labelled")
-    leaves = checkpoint(rows.groupBy("host", "template").agg(blocked, labelled))
+    leaves = checkpoint(paths.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")))
     overall = leaves.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n")).first()
     base = (overall["b"] or 0) / max(1, overall["n"] or 0)
-    everywhere = leaves.groupBy("template").agg(
-        ((F.sum("blocked") + strength * base) / (F.sum("labelled") + strength)).alias("usual")).repartition("usual")
-    parent = F.regexp_replace("template", "/[^/]*$", "")
-    band = F.when(F.col("labelled") > 0, F.round(F.col("blocked") / F.col("labelled"), 1)).otherwise(-1.0)
-    branches = leaves.withColumn("parent", parent).withColumn("band", band)
-    pools = (branches.groupBy("host", "parent", "band").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n")))
-    purity = (F.col("b") + strength * F.col("usual")) / (F.col("n") + strength)
-    judged = checkpoint(branches.join(pools, ["host", "parent", "band"]).join(everywhere, "template")
-                        .select("host", "template", purity.alias("purity")))
-    return rows.join(broadcast_if_small(judged), ["host", "template"], "left").select(
+    smoothed = lambda b, n, prior: (b + strength * prior) / (n + strength)
+    usual = leaves.groupBy("template").agg(smoothed(F.sum("blocked"), F.sum("labelled"), F.lit(base)).alias("usual")).repartition("usual")
+    # A place keeps at most 1 / min_share segments of its own and as many usual ones, so a parent has few branches.
+    siblings = Window.partitionBy("host", "parent")
+    together = smoothed(F.sum("blocked").over(siblings), F.sum("labelled").over(siblings), F.lit(base))
+    error = F.sqrt(F.col("together") * (1 - F.col("together")) / F.nullif(F.col("labelled"), F.lit(0)))
+    alike = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.nullif(F.col("labelled"), F.lit(0)) - F.col("together")) <= 2 * error)
+    pooled = lambda name: F.when(F.col("alike"), F.sum(F.when(F.col("alike"), F.col(name))).over(siblings)).otherwise(F.col(name))
+    branches = (leaves.withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")).withColumn("together", together)
+                .withColumn("alike", F.coalesce(alike, F.lit(False)))
+                .select("host", "template", pooled("blocked").alias("b"), pooled("labelled").alias("n")))
+    judged = checkpoint(branches.join(usual, "template").select("host", "template", smoothed(F.col("b"), F.col("n"), F.col("usual")).alias("purity")))
+    judged = checkpoint(paths.select("host", "path", "template").join(broadcast_if_small(judged), ["host", "template"]))
+    return rows.join(judged, ["host", "path"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("action", F.when(F.col("purity") >= reject_purity, "block").otherwise("allow")).alias("verdict"), "template", "purity")
