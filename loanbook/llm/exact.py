@@ -50,23 +50,36 @@ def recipes(docs: DataFrame, mean_chunk_bytes: int = 1024) -> DataFrame:
             .mapInArrow(cut, "doc_id long, recipe array<binary>, text_sha256 string"))
 
 
+def numbered_recipes(rows: DataFrame) -> DataFrame:
+    """The recipes of ``rows`` (row, recipe) as lists of chunk numbers, for texts that may have a copy: row and numbers.
+
+    Chunks are deduplicated first, and only those that occur more than once get a number; a text with
+    any other chunk equals no other text.
+    """
+    chunks = rows.select("row", F.size("recipe").alias("length"), F.posexplode("recipe").alias("place", "chunk"))
+    repeated = checkpoint(chunks.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1")
+                          .select("chunk", F.monotonically_increasing_id().alias("number")).repartition("number"))
+    return (chunks.join(repeated, "chunk").groupBy("row", "length").agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("found"))
+            .where(F.size("found") == F.col("length")).select("row", F.col("found.number").alias("numbers")))
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Which documents (doc_id, text) have the same text, and which one of them stays.
 
-    Texts are equal when their recipes are; the digest of the whole text is compared
-    as well.  Texts are taken as they are, and NULL as empty.  Of equal texts the
+    Texts are equal when their ordered lists of chunk numbers are, so no text is moved.
+    Texts are taken as they are, and NULL as empty.  Of equal texts the
     row with the largest doc_id stays; of rows that repeat that doc_id, one; a NULL
     doc_id stays only where there is no other.  Other columns are ignored.
 
     Returns a row per input row: doc_id, keep_id, group_size, kept, text_sha256.
     """
-    rows = checkpoint(recipes(docs)).withColumn("row", F.monotonically_increasing_id())
-    groups = (rows.groupBy("recipe", "text_sha256")
-              .agg(F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
-              .where("group_size > 1").select("text_sha256", "keeper", "group_size")
-              .repartition("keeper"))  # by another key, so that the join below shuffles anew and can split a large group
+    rows = checkpoint(recipes(docs).withColumn("row", F.monotonically_increasing_id()))
+    lists = checkpoint(numbered_recipes(rows).join(rows.select("row", "doc_id"), "row"))
+    groups = (lists.groupBy("numbers").agg(F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
+              .where("group_size > 1").repartition("keeper"))  # by another key, so that the join below shuffles anew and can split a large group
+    copies = lists.join(groups, "numbers").select("row", "keeper", "group_size").repartition("keeper", "row")
     alone = F.col("group_size").isNull()
-    return rows.join(groups, "text_sha256", "left").select(
+    return rows.join(copies, "row", "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
