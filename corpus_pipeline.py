@@ -9,19 +9,31 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import decontaminate, exact, language, near, packing
-from loanbook.llm.common import shared_folder
+from loanbook.llm.common import broadcast_if_small, checkpoint, shared_folder
 from loanbook.llm.jobs import table, tokenizer_file
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows named by doc_id and text_key (the first half of the text's SHA-256)."""
-    key = F.substring(F.sha2(F.coalesce(docs["text"], F.lit("")), 256), 1, 32)
-    same = docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (key == dropped["dropped_key"])
-    return docs.join(dropped, same, "left_anti")
+def _text_key(docs: DataFrame) -> Column:
+    """The first half of the text's SHA-256, as the operators return it."""
+    return F.substring(F.sha2(F.coalesce(docs["text"], F.lit("")), 256), 1, 32)
+
+
+def _kept_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, once each, by ``found`` (doc_id, text_key, kept), which has a row for each of them.
+
+    Of rows that repeat doc_id and text only one is marked as kept; a text goes only if none is.
+    Only the keys of dropped and of repeated rows are joined, so texts are moved just where these are many.
+    """
+    special = checkpoint(found.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+                         .where("not kept or rows > 1"))
+    same = docs["doc_id"].eqNullSafe(special["doc_id"]) & (_text_key(docs) == special["text_key"])
+    marked, columns = docs.join(broadcast_if_small(special), same, "left"), [docs[c] for c in docs.columns]
+    repeated = marked.where(special["kept"]).select(*columns).dropDuplicates(["doc_id", "text"])
+    return marked.where(special["kept"].isNull()).select(*columns).unionByName(repeated)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,27 +43,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    found = exact.exact_duplicates(docs)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
-        F.col("doc_id").alias("dropped_id"), F.substring("text_sha256", 1, 32).alias("dropped_key"))
-    return _without(docs, dropped).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each text; NULL counts as empty."""
+    return _kept_rows(docs, exact.exact_duplicates(docs).withColumn("text_key", F.substring("text_sha256", 1, 32)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of nearly equal texts."""
-    found = near.near_duplicates(docs)
-    # Of repeated rows only one is marked as kept, so a text goes only if none of its rows is.
-    dropped = (found.groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))
-               .agg(F.max("kept").alias("kept")).where(~F.col("kept")).drop("kept"))
-    return _without(docs, dropped).dropDuplicates(["doc_id", "text"])
+    return _kept_rows(docs, near.near_duplicates(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.contamination(docs, table(spark, folder, "benchmark"))
-    return _without(docs, found.where("contaminated").select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key")))
+    """Drop documents that hold a passage of a benchmark item; repeated rows go or stay together."""
+    found = decontaminate.contamination(docs, table(spark, folder, "benchmark")).where("contaminated")
+    dropped = checkpoint(found.select("doc_id", "text_key").distinct())
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (_text_key(docs) == dropped["text_key"])
+    return docs.join(broadcast_if_small(dropped), same, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
