@@ -35,8 +35,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents with nearly the same text: 5-word shingles, similarity of 0.8 or more."""
-    return near.near_duplicates(table(spark, folder, "documents"))
+    """Groups of documents with nearly the same text: 5-word shingles, weighted by how often they occur, similarity of 0.8 or more."""
+    return near.near_duplicates(table(spark, folder, "documents"), by_count=True)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
