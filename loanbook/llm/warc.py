@@ -6,7 +6,6 @@ import struct
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard as zstd
@@ -17,7 +16,8 @@ from loanbook.llm.common import checkpoint, slices
 
 DICTIONARY_FRAME = 0x184D2A5D  # skippable frame that holds the dictionary of the frames after it
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
-RECORDS_PER_FILE = 20_000
+ARCHIVE_BYTES = 32 << 20  # of one file, unless a single record is larger
+DICTIONARY_RECORDS = 200  # first records of a file, from which its dictionary is learnt
 STEP = 16 << 10  # bytes of an archive given to the decompressor at a time
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -93,6 +93,27 @@ def _dictionary(samples: list[bytes], size: int = 32 << 10) -> zstd.ZstdCompress
         return None
 
 
+def build_archives(records: Iterator[bytes], most: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """Whole archives of at most ``most`` bytes, or of a single record, each starting with a dictionary for its frames."""
+    waiting = next(records, None)
+    while waiting is not None:
+        first, size = [], 0
+        while waiting is not None and len(first) < DICTIONARY_RECORDS and (not first or size + len(waiting) <= most):
+            first.append(waiting)
+            size += len(waiting)
+            waiting = next(records, None)
+        learnt = _dictionary(first)
+        writer = zstd.ZstdCompressor(level=3, dict_data=learnt) if learnt else zstd.ZstdCompressor(level=3)
+        head = struct.pack("<II", DICTIONARY_FRAME, len(learnt.as_bytes())) + learnt.as_bytes() if learnt else struct.pack("<II", 0x184D2A50, 0)
+        frames = [head, *map(writer.compress, first)]
+        size = sum(map(len, frames))
+        while waiting is not None and size + len(waiting) <= most:
+            frames.append(writer.compress(waiting))
+            size += len(frames[-1])
+            waiting = next(records, None)
+        yield b"".join(frames)
+
+
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write each row of ``pages`` (page_id, url, html) as a record to the archives in ``folder``.
 
@@ -100,8 +121,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     others refer to it; rows that repeat that page_id are written in full, too, and so are
     rows with a NULL page_id, whose record has the id ''.  A NULL html is empty.
 
-    Spark's text writer commits the files, so any store that Spark can write to will do.
-    What it puts after every row, an empty skippable frame, readers pass over.
+    Files are cut by size, so pages may be of any length.  Spark's text writer commits them, an
+    archive to a file, so any store that Spark can write to will do.  What it puts after each
+    archive, an empty skippable frame, readers pass over.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = checkpoint(pages.select("page_id", F.sha1(payload).alias("digest")))
@@ -119,18 +141,11 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                     yield format_record("" if page.as_py() is None else str(page.as_py()), url.as_py(), data,
                                         b32encode(sha1(data).digest()).decode(), None if other is None else str(other))
 
-        stream = records()
-        while ahead := list(islice(stream, 200)):  # each file starts with a dictionary learnt from its first records
-            learnt = _dictionary(ahead)
-            writer = zstd.ZstdCompressor(level=3, dict_data=learnt) if learnt else zstd.ZstdCompressor(level=3)
-            head = [struct.pack("<II", DICTIONARY_FRAME, len(learnt.as_bytes())) + learnt.as_bytes()] if learnt else \
-                [struct.pack("<II", 0x184D2A50, 0)]
-            frames = chain(head, map(writer.compress, chain(ahead, islice(stream, RECORDS_PER_FILE - 1 - len(ahead)))))
-            while part := list(islice(frames, 256)):
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], names=["frame"])
+        for archive in build_archives(records()):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], names=["archive"])
 
-    (marked.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string").alias("value"))
-     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    (marked.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string").alias("value"))
+     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 1).text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,9 +160,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "content")):
             for archive in batch["content"]:
-                records = map(parse_record, read_frames(archive.as_py()))
-                while part := list(islice(records, 256)):
-                    yield pa.RecordBatch.from_pylist(part, schema=schema)
+                held, size = [], 0
+                for record in map(parse_record, read_frames(archive.as_py())):
+                    held.append(record)
+                    size += record["payload_bytes"]
+                    if len(held) == 256 or size >= 4 << 20:
+                        yield pa.RecordBatch.from_pylist(held, schema=schema)
+                        held, size = [], 0
+                if held:
+                    yield pa.RecordBatch.from_pylist(held, schema=schema)
 
     return (spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
         parse, "record_id string, uri string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"))

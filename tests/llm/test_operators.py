@@ -171,6 +171,13 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int")).score("a") == 0.5
 
 
+def test_very_long_words_are_restored_in_proportion():
+    letters = toxicity.CharacterModel({"^^a": 9, "^ab": 9, "abc": 9, "bc$": 9, "bca": 5, "cab": 5, "aba": 1})
+    assert letters.restore("4bc") == "abc" and letters.restore("abbbc") == "abc"
+    assert letters.restore("4bc" * 300_000) == "abc" * 300_000
+    assert letters.restore("1" * 100_000)
+
+
 def test_recurrent_model_beats_word_frequencies(spark):
     texts = [prose(i, 80, ["ein", "das", "und"] if i % 2 else ["the", "and", "of"]) for i in range(120)]
     table = docs(spark, texts)
@@ -196,6 +203,14 @@ def test_archives_round_trip(spark, scratch_dir):
         warc.parse_record(record[:-3])
 
 
+def test_archives_are_cut_by_size():
+    records = [warc.format_record(str(i), None, random.Random(i).randbytes(size), "D", None) for i, size in enumerate([10, 90_000, 10, 300_000, 10, 70_000, 60_000])]
+    archives = list(warc.build_archives(iter(records), most=100_000))
+    assert [r for a in archives for r in warc.read_frames(a)] == records
+    assert [len(list(warc.read_frames(a))) for a in archives if len(a) > 101_000] == [1]
+    assert list(warc.build_archives(iter([]))) == []
+
+
 def test_longest_rule_decides_and_labels_spread(spark):
     rules = [urls.Rule("allow", "com"), urls.Rule("block", "bad.com", "/ads/"), urls.Rule("allow", "www.bad.com", "/ads/")]
     rows = [(i, f"http://bad.com/ads/{i}") for i in range(60)] + [(100 + i, f"http://other.org/ads/{i}?q") for i in range(30)]
