@@ -237,6 +237,24 @@ def test_reserved_rights_and_unfamiliar_notices_are_found(spark):
         (1, 1, "all-rights-reserved", True), (2, 0, "unknown", False), (3, 0, "unknown", False), (4, 0, "mit", True)]
 
 
+def test_notices_are_told_from_sentences_with_the_same_words(spark):
+    """None of these lines is one that the model learns from."""
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "MIT License": "mit", "licensed under GPLv3": "gpl-3.0", "distributed under GPL-3.0-or-later": "gpl-3.0",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO FITNESS': "mit",
+        "This project is licensed under the terms of the MIT license.": "mit", "Copyright 2020 Acme Corp. All rights reserved.": "all-rights-reserved",
+        "Published under the Banana Public Licence 1.0.": "unknown", "© 2018 Jane Doe": "unknown"}
+    sentences = [
+        "She asked permission to leave the room.", "He renewed his driving license in May.", "All rights reserved by the hotel for late guests.",
+        "The pilot holds a license for small planes.", "Permission to land was refused.", "The museum displays public domain paintings on Sundays.",
+        "The warranty on my phone ran out.", "Our school is licensed by the state."]
+    plain = [prose(i, 20) + "\n" + prose(i + 50, 20) for i in range(80)]
+    got = licences.scan(docs(spark, [*notices, *sentences, None, ""]), licences.train(docs(spark, plain))).collect()
+    assert {r["paragraph"]: r["family"] for r in got} == notices
+    assert all(r["confirmed"] == (r["family"] != "unknown") for r in got)
+    assert not licences.scan(docs(spark, []), licences.train(docs(spark, []))).count()
+
+
 def test_other_variants_and_versions_are_not_confirmed_as_a_family(spark):
     plain = [prose(i, 20) + "\n" + prose(i + 50, 20) for i in range(80)]
     texts = {"Licensed under the Apache License, Version 1.1.": None, "Released under the BSD 4-Clause License.": None,
