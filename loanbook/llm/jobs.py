@@ -66,7 +66,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = crc_bucket(F.col("doc_id"), 3) == 1
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_texts(docs.where(~held_out), labels))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.common import hashed_share, slices
+from loanbook.llm.common import slices, stored, text_key
 
 #: What a written character may stand for besides itself.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -135,52 +137,58 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.bias - sum(self.weights[f] for f in self.active(text)))))
 
 
-def _fit_weights(rows: list[list[int]], labels: np.ndarray, size: int, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression with a small ridge penalty on sparse 0/1 features, by Adam."""
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.array([c for r in rows for c in r], dtype=np.int64)
-    w, m, v = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
-    for t in range(1, rounds + 1):
-        logit = np.bincount(owner, w[column], len(rows)) + w[-1]
-        error = 1 / (1 + np.exp(-logit)) - labels
-        gradient = np.append(np.bincount(column, error[owner], size), error.sum()) / len(rows)
-        gradient[:-1] += 1e-5 * w[:-1]
-        m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
-        w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-    return w[:-1], float(w[-1])
-
-
-def train(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 4_000, min_lift: float = 6.0) -> ToxicityModel:
-    """Fit a model to rows of (doc_id, text, toxic).
-
-    A classifier needs no more than a bounded sample: about ``max_rows`` rows, chosen
-    by a hash of doc_id.  Its features are the ``max_features`` words and stems that
-    most set toxic texts apart.  Rows without a label are left out; without any
-    labelled row every text scores 0.5.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) judges, those of equal texts and labels once.
+
+    Copies are found by their keys, so each text is moved only once.
+    """
+    keys = docs.select("doc_id", text_key(F.lower("text")).alias("text_key"))
+    first = (keys.join(labels.where(F.col("toxic").isNotNull()), "doc_id").groupBy("text_key", "toxic")
+             .agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct())
+    return docs.select("doc_id", "text").join(first, "doc_id")
+
+
+def _fit_weights(examples: DataFrame, size: int) -> tuple[list[float], float]:
+    """Logistic regression with a small ridge penalty on rows of (active, toxic, n): 0/1 features, label and how often they occur."""
+    vector = F.udf(lambda active: Vectors.sparse(size, active, [1.0] * len(active)), VectorUDT())
+    rows = examples.select(vector("active").alias("features"), F.col("toxic").cast("double").alias("label"), F.col("n").cast("double").alias("weight"))
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=100).fit(rows)
+    return fitted.coefficients.toArray().tolist(), float(fitted.intercept)
+
+
+def train(labelled: DataFrame, max_features: int = 4_000, min_lift: float = 6.0) -> ToxicityModel:
+    """Fit a model to all rows of (doc_id, text, toxic).
+
+    Its features are the ``max_features`` words and stems that most set toxic texts
+    apart.  Rows without a label are left out; without any labelled row every text
+    scores 0.5.
     """
-    labelled = labelled.where(F.col("toxic").isNotNull())
-    sample = labelled.where(hashed_share(F.col("doc_id"), min(1.0, max_rows / max(1, labelled.count()))))
-    sample = sample.select(F.lower(F.coalesce("text", F.lit(""))).alias("text"), F.col("toxic").cast("int")).dropDuplicates()
+    rows = stored(labelled.where(F.col("toxic").isNotNull())
+                  .select(F.lower(F.coalesce("text", F.lit(""))).alias("text"), F.col("toxic").cast("int")))
 
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, int] = defaultdict(int)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", 16 << 20)):
+            words: Counter[str] = Counter()
             for text in batch["text"].to_pylist():
-                for word in set(text.split()):
-                    if (word := word.strip(EDGES)).isalpha():
-                        framed = f"^^{word}$"
-                        for i in range(len(framed) - 2):
-                            found[framed[i : i + 3]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
-                                         names=["gram", "n"])
-
-    letters = CharacterModel({r["gram"]: r["n"] for r in sample.mapInArrow(triples, "gram string, n long")
+                words.update(set(text.split()))
+            found: dict[str, int] = defaultdict(int)
+            for word, n in words.items():
+                if (word := word.strip(EDGES)).isalpha():
+                    framed = f"^^{word}$"
+                    for i in range(len(framed) - 2):
+                        found[framed[i : i + 3]] += n
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
+                                             names=["gram", "n"])
+
+    letters = CharacterModel({r["gram"]: r["n"] for r in rows.mapInArrow(triples, "gram string, n long")
                               .groupBy("gram").agg(F.sum("n").alias("n")).collect()})
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, list[str]] = {}
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            seen: dict[str, list[str]] = {}
             counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+            if len(seen) > CACHED_WORDS:
+                seen.clear()
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 words = set(text.split())
                 seen.update((w, [f for r in readings(w, letters) for f in features(r)]) for w in words.difference(seen))
@@ -191,35 +199,40 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 4_000
                 [pa.array(list(counts), pa.string()), pa.array([b for b, _ in counts.values()], pa.int64()),
                  pa.array([n for _, n in counts.values()], pa.int64())], names=["feature", "bad", "n"])
 
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, total = sizes.get(1, 0), sum(sizes.values())
     if not total:
         return ToxicityModel(letters, {}, 0.0)
-    counted = (sample.mapInArrow(evidence, "feature string, bad long, n long").groupBy("feature")
+    counted = (rows.mapInArrow(evidence, "feature string, bad long, n long").groupBy("feature")
                .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).where("bad >= 3"))
     share = min(max(toxic / total, 1e-6), 1 - 1e-6)
     lift = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))  # in standard deviations
     found = counted.where(lift >= min_lift).orderBy(lift.desc(), "feature").limit(max_features).collect()
+    if not found:
+        return ToxicityModel(letters, {}, log(share / (1 - share)))
     chosen = [r["feature"] for r in found]
     telling = {i for i, r in enumerate(found) if r["bad"] >= 0.95 * r["n"]}
     model = ToxicityModel(letters, dict.fromkeys(chosen, 0.0), 0.0)
     index = {f: i for i, f in enumerate(chosen)}
 
-    def active(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            lists = [[index[f] for f in model.active(t)] for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int32())), batch["toxic"]], names=["active", "toxic"])
-
-    rows = sample.mapInArrow(active, "active array<int>, toxic int").collect()
-    examples = [(r["active"], r["toxic"]) for r in rows]
-    for r in rows:  # one telling word must do, though most toxic texts have several
-        if r["toxic"]:
-            by_stem = defaultdict(list)
-            for i in telling.intersection(r["active"]):
-                by_stem[chosen[i][1:5]].append(i)
-            examples += [(own, 1) for own in by_stem.values()]
-    weights, bias = _fit_weights([a for a, _ in examples], np.array([t for _, t in examples]), len(chosen))
-    return ToxicityModel(letters, {f: w for f, w in zip(chosen, weights.tolist()) if abs(w) > 1e-3}, bias)
+            times: Counter[tuple[tuple[int, ...], int]] = Counter()
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                active = sorted(index[f] for f in model.active(text))
+                times[tuple(active), toxic] += 1
+                if toxic:  # one telling word must do, though most toxic texts have several
+                    by_stem = defaultdict(list)
+                    for i in telling.intersection(active):
+                        by_stem[chosen[i][1:5]].append(i)
+                    times.update((tuple(sorted(own)), 1) for own in by_stem.values())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a for a, _ in times], pa.list_(pa.int32())), pa.array([t for _, t in times], pa.int32()),
+                 pa.array(times.values(), pa.int64())], names=["active", "toxic", "n"])
+
+    weights, bias = _fit_weights(stored(rows.mapInArrow(examples, "active array<int>, toxic int, n long")
+                                        .groupBy("active", "toxic").agg(F.sum("n").alias("n"))), len(chosen))
+    return ToxicityModel(letters, {f: w for f, w in zip(chosen, weights) if abs(w) > 1e-3}, bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

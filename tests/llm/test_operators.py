@@ -171,6 +171,16 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int")).score("a") == 0.5
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made up for the test: the toxic word is rare, so that a part of the rows would not show it often enough.
+    rows = spark.range(30_000).selectExpr("id as doc_id", "concat('plain garden ', id % 50, if(id % 7500 = 11, ' blorgface', '')) as text",
+                                          "int(id % 7500 = 11) as toxic")
+    assert toxicity.train(rows).score("a blorgface") >= 0.7
+    texts = spark.createDataFrame([(1, "Same"), (2, "same"), (3, "same"), (4, None), (5, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0), (5, None)], "doc_id long, toxic int")
+    assert sorted((r["doc_id"], r["toxic"]) for r in toxicity.labelled_texts(texts, labels).collect()) == [(1, 1), (3, 0), (4, 0)]
+
+
 def test_very_long_words_are_restored_in_proportion():
     letters = toxicity.CharacterModel({"^^a": 9, "^ab": 9, "abc": 9, "bc$": 9, "bca": 5, "cab": 5, "aba": 1})
     assert letters.restore("4bc") == "abc" and letters.restore("abbbc") == "abc"
