@@ -31,6 +31,7 @@ from loanbook.operators.loans import exclude_contracts
 from loanbook.rules import DEFAULT_RULES, Rules
 
 SUM28 = "decimal(28,2)"
+EXPANDED_ROWS = 1_000_000  # charges times dates that one task groups in memory
 
 
 def _sorted_days(days: Sequence) -> list:
@@ -67,20 +68,25 @@ def _first_matured(days) -> Column:
     return F.when(known, not_yet + 1).otherwise(F.lit(len(days) + 1))
 
 
-def _expand(df: DataFrame, k_days: int) -> DataFrame:
+def _tasks(rows: DataFrame, k_days: int) -> int:
+    """Into how many parts to deal ``rows``, so that each expands to a bounded number of rows."""
+    return 1 + rows.count() * k_days // EXPANDED_ROWS
+
+
+def _expand(df: DataFrame, k_days: int, tasks: int) -> DataFrame:
     """One row per input row and date index 1..K.
 
     The rows are dealt by loan before that, and the groupings that follow keep
     to this, so what is shuffled does not grow with the number of dates.
     """
-    return df.repartition("applyid").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_days))))
+    return df.repartition(tasks, "applyid").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_days))))
 
 
 def _day_of_index(days) -> Column:
     return F.element_at(F.array(*[F.lit(d) for d in days]), F.col("k"))
 
 
-def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules = DEFAULT_RULES, tasks: int | None = None) -> DataFrame:
     """``in_house.loan_position_facts`` for each of ``days``, keyed (applyid, k)."""
     days = _sorted_days(days)
     K = len(days)
@@ -123,7 +129,7 @@ def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules =
     matured = F.col("m_idx") <= F.col("k")
     zero_sums = ["remainseed", "remaininterest", "remainremain", "realreceiverefundamount",
                  "legalfee", "collectfee", "unpaid_principal_rows", "unpaid_balloon_rows"]
-    terms = (_expand(buckets, K)
+    terms = (_expand(buckets, K, tasks or _tasks(schedule, K))
              .groupBy("applyid", "seqno", "k")
              .agg(*[F.sum(x).alias(x) for x in zero_sums],
                   F.sum(F.when(F.col("r_idx") >= F.col("k"), F.col("to_fall_due")).otherwise(F.lit(0)))
@@ -148,13 +154,14 @@ def in_house_positions_over_days(applications: DataFrame, schedule: DataFrame, e
     """In-house report rows for every date of ``days`` with its ``as_of``."""
     days = _sorted_days(days)
     iso_days = [d.isoformat() for d in days]
+    tasks = _tasks(schedule, len(days))
     rows = applications.where(F.col("dt").isin(iso_days) & F.col("closedate").isNull()
                               & F.col("fininstid").isin(list(rules.in_house_institutions)))
     eligible = (exclude_contracts(rows, exclusions)
                 .select("applyid", "applycd",
                         F.array_position(F.array(*[F.lit(x) for x in iso_days]), F.col("dt")).cast("int").alias("k"))
-                .repartition("applyid").distinct())
-    facts = in_house_facts_over_days(schedule, days, rules)
+                .repartition(tasks, "applyid").distinct())
+    facts = in_house_facts_over_days(schedule, days, rules, tasks)
     as_of = _day_of_index(days)
     return (eligible.join(facts, ["applyid", "k"], "left")
             .select(as_of.alias("as_of"), *in_house._report_columns(as_of, rules, fill_missing_loan=True)))
@@ -188,7 +195,7 @@ def partner_positions_over_days(terms: DataFrame, summary: DataFrame, exclusions
                     F.max(F.when(arrears, end)).alias("maxduedate")))
     not_ended = F.col("e_idx") >= F.col("k")
     ended = F.col("e_idx") < F.col("k")
-    agg = (_expand(buckets, K)
+    agg = (_expand(buckets, K, _tasks(terms, K))
            .groupBy("applyid", "applycd", "k")
            .agg(*[F.sum(x).alias(x) for x in ["dueterms", "remaincount", "remainseed", "remaininterest",
                                                 "leasehold"]],

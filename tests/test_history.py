@@ -52,3 +52,11 @@ def test_a_thousand_dates(spark):
     sampled = [days[0], days[1], days[33], days[400]]
     many = history.delinquency_report_over_days(t, days).where(F.col("as_of").isin(sampled))
     assert bag(many) == bag(per_day(t, sorted(sampled)))
+
+
+def test_larger_books_are_dealt_to_more_tasks(spark, monkeypatch):
+    t, days = G.tables(spark), [dt.date(2020, 3, 14), G.AS_OF]
+    whole = bag(history.delinquency_report_over_days(t, days))
+    monkeypatch.setattr(history, "EXPANDED_ROWS", 4)
+    assert history.in_house_facts_over_days(t.schedule, days).rdd.getNumPartitions() > t.schedule.count() * 2 // 4
+    assert bag(history.delinquency_report_over_days(t, days)) == whole
