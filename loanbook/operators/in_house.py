@@ -30,11 +30,13 @@ def loan_charges(eligible: DataFrame, schedule: DataFrame) -> DataFrame:
     Written as an inner join plus the charge-less loans, not as a left join:
     adaptive execution can split a loan with a huge share of the ledger
     across tasks in an inner join, but never on the outer side's partner.
-    The charge-less loans come from an anti join against distinct loan ids,
-    which Spark pre-aggregates before the shuffle.
+    Each task keeps its loans in a hash table and lets the charges pass by, so
+    memory does not grow with the ledger.  The charge-less loans come from an
+    anti join against distinct loan ids, which Spark pre-aggregates before the
+    shuffle.
     """
     loans = eligible.select("applyid", "applycd")
-    charges = schedule.drop("applycd").join(loans, "applyid", "inner").select(*ops.LEDGER_COLUMNS)
+    charges = schedule.drop("applycd").join(loans.hint("shuffle_hash"), "applyid", "inner").select(*ops.LEDGER_COLUMNS)
     ids = schedule.select("applyid").where(F.col("applyid").isNotNull()).distinct()
     empty = loans.join(ids, "applyid", "left_anti").select(
         "applyid", "applycd",

@@ -54,3 +54,9 @@ def test_snapshot_read_prunes_dt_partitions(spark, data_dir, scratch_dir):
     assert "PartitionFilters: [isnotnull(dt" in text and "(dt#" in text
     assert "2020-03-15" in [line for line in text.splitlines() if line.startswith("PartitionFilters")][0]
     assert df.count() == src.where("dt = '2020-03-15'").count()
+
+
+def test_loan_charges_are_not_sorted_by_loan(spark, data_dir):
+    t = LoanTables.read(spark, os.path.join(data_dir, "sf0.001"))
+    loans = t.applications.select("applyid", "applycd").distinct()
+    assert "ShuffledHashJoin Inner" in plan(in_house.loan_charges(loans, t.schedule))
