@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.common import checkpoint, hashed_share, slices
-from loanbook.llm.wordcodes import word_codes
+from loanbook.llm.common import checkpoint, slices
+from loanbook.llm.wordcodes import mix, word_codes
 
 TOPICS, LEVELS = 8, 4
 RARE, END = TOPICS * LEVELS, TOPICS * LEVELS + 1  # classes of all rarer words, and of the end of a text
@@ -156,21 +156,42 @@ def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return np.concatenate([c for c, _ in parts] or [np.zeros(0, np.int8)]), np.concatenate([*starts, before[-1:]]).astype(np.int64)
 
 
-def _topics(codes: np.ndarray, samples: list[np.ndarray], rounds: int = 15) -> np.ndarray:
-    """Topic of each frequent word: a mixture of unigrams fitted to sample texts by expectation maximisation."""
-    samples = [s for s in samples if len(s)]
-    if not samples or not len(codes):
-        return np.zeros(len(codes), np.int64)
-    owner, word = np.repeat(np.arange(len(samples)), [len(s) for s in samples]), np.concatenate(samples)
-    belief = np.random.default_rng(3).dirichlet(np.ones(TOPICS), len(samples))
-    for _ in range(rounds):
-        table = np.stack([np.bincount(word, belief[owner, k], len(codes)) for k in range(TOPICS)], axis=1) + 0.01
-        logs = np.log(table / table.sum(axis=0))
-        score = np.stack([np.bincount(owner, logs[word, k], len(samples)) for k in range(TOPICS)], axis=1)
-        score = score / np.sqrt(np.bincount(owner))[:, None]  # softer, so that early rounds can still change their mind
-        belief = np.exp(score - score.max(axis=1, keepdims=True))
-        belief /= belief.sum(axis=1, keepdims=True)
-    return (table / table.sum(axis=0)).argmax(axis=1)
+def _topics(text: DataFrame, vocabulary: Vocabulary, rounds: int = 4) -> np.ndarray:
+    """Topic of each frequent word: a mixture of unigrams fitted to all texts by expectation maximisation.
+
+    Words first lean to topics by their codes, so that texts with the same words begin alike in every task.
+    """
+    table = np.stack([vocabulary.counts * np.exp(3 * (mix(vocabulary.codes + np.uint64(k + 1)) / 2.0**64 - 0.5)) for k in range(TOPICS)], axis=1)
+
+    def weigh(logs: np.ndarray):
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((TOPICS, len(vocabulary.codes)))
+            for batch in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
+                codes, first = word_codes(batch["text"])
+                at, frequent = vocabulary.look_up(codes)
+                words, sizes = at[frequent], np.diff(np.concatenate([[0], np.cumsum(frequent)])[first])
+                sizes = sizes[sizes > 0]
+                if not len(sizes):
+                    continue
+                starts = np.cumsum(sizes) - sizes
+                score = np.stack([np.add.reduceat(row[words], starts) for row in logs], axis=1)
+                score /= np.sqrt(sizes)[:, None]  # softer, so that early rounds can still change their mind
+                belief = np.exp(score - score.max(axis=1, keepdims=True))
+                belief /= belief.sum(axis=1, keepdims=True)
+                for k in range(TOPICS):
+                    total[k] += np.bincount(words, np.repeat(belief[:, k], sizes), total.shape[1])
+            seen = np.flatnonzero(total.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(row[seen]) for row in total)], names=["i", *names])
+        return part
+
+    names = [f"t{k}" for k in range(TOPICS)]
+    for _ in range(rounds if len(vocabulary.codes) else 0):
+        logs = np.ascontiguousarray(np.log((table + 0.01) / (table + 0.01).sum(axis=0)).T)
+        found = (text.mapInArrow(weigh(logs), "i long, " + ", ".join(f"{n} double" for n in names))
+                 .groupBy("i").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
+        table = np.zeros_like(table)
+        table[found["i"].to_numpy(np.int64)] = found[names].to_numpy()
+    return ((table + 0.01) / (table + 0.01).sum(axis=0)).argmax(axis=1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -183,13 +204,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6, sample_rows: int = 3_000) -> tuple[Vocabulary, GatedModel]:
+def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6) -> tuple[Vocabulary, GatedModel]:
     """Fit the model to all of ``docs`` (doc_id, text), whose word counts are ``counts``.
 
     Words with more than ``frequent_share`` of all tokens, at most 200,000 by that very
-    condition, get a class of their topic and frequency; all others share one.  About
-    ``sample_rows`` texts set the topics and the first weights.  Then every task trains
-    on its own part of all texts from there, and the weights are averaged by tokens.
+    condition, get a class of their topic and frequency; all others share one.  Topics and weights
+    are learnt from every text.  Each task trains on its own part of the texts, and the
+    weights are averaged by tokens; a second, finer pass goes on from these.
     """
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     rows = docs.count()
@@ -201,17 +222,7 @@ def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6, samp
                             totals["v"] + (rows > 0), rows)
 
     text = docs.select(F.col("text").cast("string").alias("text"))
-    sample = text.where(hashed_share(docs["doc_id"], min(1.0, sample_rows / max(1, rows))))
-
-    def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            found, first = word_codes(batch["text"])
-            at, known = vocabulary.look_up(found)
-            words = [at[a:b][known[a:b]].astype(np.int32) for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.int32()))], names=["words"])
-
-    picked = sample.mapInArrow(frequent_words, "words array<int>").toArrow()["words"].combine_chunks()
-    topics = _topics(codes, [np.asarray(w.values) for w in picked])
+    topics = _topics(text, vocabulary)
     rank = np.empty(len(codes), np.int64)
     rank[np.argsort(-times, kind="stable")] = np.arange(len(codes))
     mass = np.cumsum(times[np.argsort(rank)])[rank] / max(1, times.sum())
@@ -232,13 +243,12 @@ def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6, samp
                                                   pa.array(np.full(len(model.weights), float(seen)))], names=["i", "weighted", "seen"])
         return part
 
-    def averaged(texts: DataFrame, start: np.ndarray | None, rate: float) -> np.ndarray | None:
-        found = (texts.mapInArrow(fit(start, rate), "i int, weighted double, seen double").groupBy("i")
+    def averaged(start: np.ndarray | None, rate: float) -> np.ndarray | None:
+        found = (text.mapInArrow(fit(start, rate), "i int, weighted double, seen double").groupBy("i")
                  .agg((F.sum("weighted") / F.sum("seen")).alias("w")).toPandas().sort_values("i"))
         return found["w"].to_numpy() if len(found) else start
 
-    first = averaged(sample.repartition(1), None, 0.02)  # only the sampled rows, a bounded number, meet in one task
-    return vocabulary, GatedModel(averaged(text, first, 0.004))
+    return vocabulary, GatedModel(averaged(averaged(None, 0.02), 0.004))
 
 
 def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> DataFrame:

@@ -197,6 +197,16 @@ def test_recurrent_model_beats_word_frequencies(spark):
     assert got.loc[:120, "score"].sum() > got.loc[:120, "base_score"].sum()
 
 
+def test_recurrent_model_learns_from_every_text(spark):
+    texts = [prose(i, 6, ["ein", "das", "und"] if i % 2 else ["the", "and", "of"]) for i in range(3_600)]
+    models = []
+    for first in (1, 50_000):  # which texts are learnt from must not hang on their ids
+        table = docs(spark, texts, first).coalesce(1)
+        models.append(fluency.train(table, fluency.count_words(table)))
+    (words, model), (others, other) = models
+    assert (words.classes == others.classes).all() and np.allclose(model.weights, other.weights, atol=1e-5)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 100_000, "\r\n\r\n"]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
