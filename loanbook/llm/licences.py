@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.common import broadcast_if_small, checkpoint, hashed_share, text_key
+from loanbook.llm.common import broadcast_if_small, checkpoint, hashed_share, stored, text_key
 
 #: Notices of each licence family as projects commonly write them.
 TEMPLATES = {
@@ -250,12 +250,13 @@ def scan(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> Data
     """
     spark = docs.sparkSession
     pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(model.telling) + r")(?![\p{L}\p{N}])|©"
-    found = checkpoint(docs.where(F.col("text").rlike(pattern))
-                       .select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
-                       .where(F.col("paragraph").rlike(pattern)).withColumn("key", text_key(F.col("paragraph"))))
+    found = stored(docs.where(F.col("text").rlike(pattern))
+                   .select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
+                   .where(F.col("paragraph").rlike(pattern)).withColumn("key", text_key(F.col("paragraph"))))
 
     weights = _table(spark, [{"gram": g, "w": w} for g, w in [*model.weights.items(), ("", [0.0] * len(model.bias))]], "gram: string, w: array<double>")
-    logits = (found.select("key", _word_array("paragraph").alias("words")).distinct()
+    # Paragraphs are shuffled as text, which takes far less room than their words.
+    logits = (found.select("key", "paragraph").distinct().select("key", _word_array("paragraph").alias("words"))
               .select("key", F.explode(_gram_array("words")).alias("gram"))
               .join(F.broadcast(weights), "gram").groupBy("key")
               .agg(*(F.exp(F.sum(F.col("w")[i]) + b).alias(f"e{i}") for i, b in enumerate(model.bias))))

@@ -242,6 +242,16 @@ def test_longest_rule_decides_and_labels_spread(spark):
     assert (got[201]["host"], got[202]["path"], got[203]["path"], got[204]["rule"]) == ("", "", "", "com/")
 
 
+def test_licence_scan_keeps_less_on_disk_than_the_texts_hold(spark):
+    texts = [f"{prose(i, 300)}. Licensed under CC BY 4.0." for i in range(300)]
+    model = licences.train(docs(spark, [prose(i, 30) for i in range(60)]))
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    held = lambda: sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(shared) for f in files)
+    before = held()
+    assert licences.scan(docs(spark, texts), model).count() == 300
+    assert 0 < held() - before < sum(map(len, texts))
+
+
 def test_licences_are_named_and_confirmed(spark):
     plain = [prose(i, 20) + "\n" + prose(i + 50, 20) for i in range(80)]
     texts = ["x\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", None, "", "This work is licensed under the GNU General Public License, version 3."]
