@@ -39,11 +39,15 @@ def start_overdue_alerts(spark: SparkSession, ledger_path: str, state_dir: str,
     schema = charge_days(spark.createDataFrame([], schemas.SCHEDULE), rules).schema
 
     def emit(days: DataFrame, batch_id: int) -> None:
-        loans = days.select("applyid").distinct()
+        tasks = rollups.tasks_for(rollups.logged_rows(spark, state_dir, schema, batch_id))
+        loans = days.select("applyid").repartition(tasks, "applyid").distinct()
         now, before = (overdue_alerts(part, today(), F.col("waiver")) for part in (
-            rollups.newest_rows(spark, state_dir, KEYS, schema, upto).join(loans, "applyid", "left_semi") for upto in (batch_id, batch_id - 1)))
-        changes = (now.exceptAll(before).withColumn("withdrawn", F.lit(False))
-                   .unionByName(before.exceptAll(now).withColumn("withdrawn", F.lit(True))))
+            rollups.newest_rows(spark, state_dir, KEYS, schema, upto, tasks).join(loans, "applyid", "left_semi")
+            for upto in (batch_id, batch_id - 1)))
+        # An alert is in each of the two at most once.
+        changes = (now.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1))).repartition(tasks, "applyid")
+                   .groupBy(*now.columns).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+                   .select(*now.columns, (F.col("n") < 0).alias("withdrawn")))
         rollups.write_emitted(changes, state_dir, batch_id)
 
     return rollups.run_to_log(charge_days(stream, rules), state_dir, KEYS, schema, on_batch=emit, available_now=available_now)

@@ -30,6 +30,7 @@ from loanbook.operators import in_house, ledger, loans, partner
 from loanbook.rules import DEFAULT_RULES, Rules
 
 COMPACT_EVERY = 10
+TASK_ROWS = 250_000  # logged rows that one task sorts in memory
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """An append-only Parquet stream over a folder, or over the table that ``catalog:`` names.
@@ -62,7 +63,8 @@ def run_to_log(stream: DataFrame, state_dir: str, keys: list[str], schema, outpu
         if on_batch is not None:
             on_batch(batch.sparkSession.read.schema(schema).parquet(folder), batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            newest = _newest(_logged(batch.sparkSession, state_dir, schema, batch_id), keys)
+            rows = logged_rows(batch.sparkSession, state_dir, schema, batch_id)
+            newest = _newest(rows.repartition(tasks_for(rows), keys[0]), keys)
             newest.write.mode("overwrite").parquet(os.path.join(state_dir, "compact", f"upto={batch_id}"))
 
     writer = (stream.writeStream.outputMode(output_mode)
@@ -86,7 +88,7 @@ def _read_folder(spark: SparkSession, folder: str, schema, *extra: str) -> DataF
         raise
 
 
-def _logged(spark: SparkSession, state_dir: str, schema, batch_id: int | None = None) -> DataFrame:
+def logged_rows(spark: SparkSession, state_dir: str, schema, batch_id: int | None = None) -> DataFrame:
     """Logged rows with their ``batch_id`` up to that batch (default: the last one), older ones in compact form.
 
     A compact table counts only from the next batch on: until then a stop may have cut its writing short.
@@ -108,14 +110,21 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
 
 
-def newest_rows(spark: SparkSession, state_dir: str, keys: list[str], schema, batch_id: int) -> DataFrame:
-    """The newest rows of every key as batch ``batch_id`` left them."""
-    return _newest(_logged(spark, state_dir, schema, batch_id), keys).drop("batch_id")
+def tasks_for(rows: DataFrame) -> int:
+    """Into how many parts to deal ``rows``, so that a task's memory stays the same however many there are."""
+    return 1 + rows.count() // TASK_ROWS
+
+
+def newest_rows(spark: SparkSession, state_dir: str, keys: list[str], schema, batch_id: int | None = None,
+                tasks: int | None = None) -> DataFrame:
+    """The newest rows of every key as batch ``batch_id`` (default: the last one) left them, dealt by the first key."""
+    rows = logged_rows(spark, state_dir, schema, batch_id)
+    return _newest(rows.repartition(tasks or tasks_for(rows), keys[0]), keys).drop("batch_id")
 
 
 def latest_per_key(spark: SparkSession, state_dir: str, keys: list[str], schema) -> DataFrame:
     """The newest logged rows of every key."""
-    return _newest(_logged(spark, state_dir, schema), keys).drop("batch_id")
+    return newest_rows(spark, state_dir, keys, schema)
 
 
 # ---- overdue summary ------------------------------------------------------
@@ -146,7 +155,7 @@ def start_overdue_summary(spark: SparkSession, ledger_path: str, state_dir: str,
     def emit(terms: DataFrame, batch_id: int) -> None:
         # Arrears of the loans whose terms changed, as they were and as they are now.
         touched = terms.select(F.col("applyid").alias("_id")).distinct()
-        rows = _logged(spark, state_dir, term_schema, batch_id).join(touched, F.col("applyid").eqNullSafe(F.col("_id")), "left_semi")
+        rows = logged_rows(spark, state_dir, term_schema, batch_id).join(touched, F.col("applyid").eqNullSafe(F.col("_id")), "left_semi")
         now, before = (ledger.overdue_summary_from_terms(_newest(part, keys), as_of, rules)
                        for part in (rows, rows.where(F.col("batch_id") < F.lit(batch_id))))
         # A loan that left arrears is emitted with dueterms 0, so readers of the changes can drop it.
@@ -264,7 +273,7 @@ def start_latest_loan_state(spark: SparkSession, applications_path: str, state_d
 
     def changed(batch: DataFrame, batch_id: int) -> DataFrame:
         touched = batch.select(F.col("applyid").alias("_id")).distinct()
-        known = _newest(_logged(spark, state_dir, schemas.APPLICATIONS, batch_id - 1)
+        known = _newest(logged_rows(spark, state_dir, schemas.APPLICATIONS, batch_id - 1)
                         .join(touched, F.col("applyid").eqNullSafe(F.col("_id")), "left_semi"), ["applyid"])
         rows = (known.select(*columns, F.lit(False).alias("new")).unionByName(batch.select(*columns, F.lit(True).alias("new")))
                 .groupBy(*columns).agg(F.min("new").alias("new")))

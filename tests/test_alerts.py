@@ -42,3 +42,11 @@ def test_alerts_follow_the_stream_through_stops_and_late_rows(spark, scratch_dir
     # A day's alerts are there when it comes, though no row arrives on it.
     day = expected[len(expected) // 2][2]
     assert sorted(map(tuple, alerts.alerts_of_day(spark, state, day).collect())) == [r for r in expected if r[2] == day]
+
+
+def test_larger_logs_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
+    days = alerts.charge_days(spark.createDataFrame(made_up_book(4)[0], schemas.SCHEDULE))
+    days.write.parquet(os.path.join(scratch_dir, "log", "batch_id=0"))
+    monkeypatch.setattr(rollups, "TASK_ROWS", 10)
+    newest = rollups.latest_per_key(spark, scratch_dir, alerts.KEYS, days.schema)
+    assert newest.rdd.getNumPartitions() == 1 + newest.count() // 10 > 8
