@@ -12,6 +12,10 @@ bucket row, a handful per term, is then expanded over the K dates with the
 partials masked by the indices, and aggregated per (term, date) and per
 (loan, date) exactly as the single-date plan does.  The partner plan gets
 the same treatment keyed on its term end date.
+
+Rows are dealt by loan as they are read, and every grouping keeps to this:
+each charge is shuffled once, whatever the number of dates, and what a task
+holds depends neither on the size of the input files nor on that of the ledger.
 """
 
 from __future__ import annotations
@@ -73,13 +77,9 @@ def _tasks(rows: DataFrame, k_days: int) -> int:
     return 1 + rows.count() * k_days // EXPANDED_ROWS
 
 
-def _expand(df: DataFrame, k_days: int, tasks: int) -> DataFrame:
-    """One row per input row and date index 1..K.
-
-    The rows are dealt by loan before that, and the groupings that follow keep
-    to this, so what is shuffled does not grow with the number of dates.
-    """
-    return df.repartition(tasks, "applyid").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_days))))
+def _expand(df: DataFrame, k_days: int) -> DataFrame:
+    """One row per input row and date index 1..K."""
+    return df.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_days))))
 
 
 def _day_of_index(days) -> Column:
@@ -92,7 +92,7 @@ def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules =
     K = len(days)
     col = F.col
     # Each charge's date-free tests and its two date indices, computed once.
-    flags = (schedule.where(col("applyid").isNotNull())
+    flags = (schedule.where(col("applyid").isNotNull()).repartition(tasks or _tasks(schedule, K), "applyid")
              .select("applyid", "seqno", "resultflg", "realpaiddate",
                      L.cents().alias("c"), L.due_day().alias("due_day"),
                      L.is_principal(rules).alias("prin"), L.is_interest(rules).alias("intr"),
@@ -129,7 +129,7 @@ def in_house_facts_over_days(schedule: DataFrame, days: Sequence, rules: Rules =
     matured = F.col("m_idx") <= F.col("k")
     zero_sums = ["remainseed", "remaininterest", "remainremain", "realreceiverefundamount",
                  "legalfee", "collectfee", "unpaid_principal_rows", "unpaid_balloon_rows"]
-    terms = (_expand(buckets, K, tasks or _tasks(schedule, K))
+    terms = (_expand(buckets, K)
              .groupBy("applyid", "seqno", "k")
              .agg(*[F.sum(x).alias(x) for x in zero_sums],
                   F.sum(F.when(F.col("r_idx") >= F.col("k"), F.col("to_fall_due")).otherwise(F.lit(0)))
@@ -160,8 +160,9 @@ def in_house_positions_over_days(applications: DataFrame, schedule: DataFrame, e
     eligible = (exclude_contracts(rows, exclusions)
                 .select("applyid", "applycd",
                         F.array_position(F.array(*[F.lit(x) for x in iso_days]), F.col("dt")).cast("int").alias("k"))
-                .repartition(tasks, "applyid").distinct())
-    facts = in_house_facts_over_days(schedule, days, rules, tasks)
+                .repartition(tasks, "applyid", "k").distinct())
+    # Dealt by number here too: Spark would put small parts together by their compressed size, many loans to a task.
+    facts = in_house_facts_over_days(schedule, days, rules, tasks).repartition(tasks, "applyid", "k")
     as_of = _day_of_index(days)
     return (eligible.join(facts, ["applyid", "k"], "left")
             .select(as_of.alias("as_of"), *in_house._report_columns(as_of, rules, fill_missing_loan=True)))
@@ -178,7 +179,7 @@ def partner_positions_over_days(terms: DataFrame, summary: DataFrame, exclusions
     end = F.col("termenddate")
     # Dates on which the term has not ended yet (end >= D): a prefix of the
     # sorted dates; NULL when the end date is unknown (then neither test holds).
-    buckets = (terms.withColumn("e_idx", _dates_until(days, end))
+    buckets = (terms.repartition(_tasks(terms, K), "applyid").withColumn("e_idx", _dates_until(days, end))
                .groupBy("applyid", "applycd", "e_idx")
                .agg(L.count_if(st == rules.overdue_status).alias("dueterms"),
                     L.count_if(open_).alias("remaincount"),
@@ -195,7 +196,7 @@ def partner_positions_over_days(terms: DataFrame, summary: DataFrame, exclusions
                     F.max(F.when(arrears, end)).alias("maxduedate")))
     not_ended = F.col("e_idx") >= F.col("k")
     ended = F.col("e_idx") < F.col("k")
-    agg = (_expand(buckets, K, _tasks(terms, K))
+    agg = (_expand(buckets, K)
            .groupBy("applyid", "applycd", "k")
            .agg(*[F.sum(x).alias(x) for x in ["dueterms", "remaincount", "remainseed", "remaininterest",
                                                 "leasehold"]],

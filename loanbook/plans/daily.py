@@ -24,6 +24,8 @@ from loanbook.rules import DEFAULT_RULES, Rules
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables
 
+WRITTEN_ROWS = 100_000  # report rows that one task writes, into a file for each date
+
 
 class RefreshRefused(RuntimeError):
     """The report was not published; ``reason`` says why."""
@@ -91,10 +93,10 @@ def _replace_dates(report: DataFrame, days, folder: str) -> None:
     is empty gets an empty partition."""
     spark = report.sparkSession
     report = materialize(report)
-    present = {r[0] for r in report.select("as_of").distinct().collect()}
+    present = {r["as_of"]: r["count"] for r in report.groupBy("as_of").count().collect()}
     if present:
-        sinks.write_dated_partitions(report, folder)
-    for d in sorted(set(days) - present):
+        sinks.write_dated_partitions(report.coalesce(1 + sum(present.values()) // WRITTEN_ROWS), folder)
+    for d in sorted(set(days) - present.keys()):
         sinks.empty_dated_partition(spark, folder, d, schemas.REPORT_HISTORY)
 
 

@@ -60,3 +60,10 @@ def test_larger_books_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(history, "EXPANDED_ROWS", 4)
     assert history.in_house_facts_over_days(t.schedule, days).rdd.getNumPartitions() > t.schedule.count() * 2 // 4
     assert bag(history.delinquency_report_over_days(t, days)) == whole
+
+
+def test_charges_are_dealt_before_any_task_groups_them(spark, capsys):
+    history.in_house_facts_over_days(G.tables(spark).schedule, [dt.date(2020, 3, 14), G.AS_OF]).explain()
+    plan = capsys.readouterr().out  # the first step stands last
+    assert "HashAggregate" in plan
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
