@@ -32,6 +32,10 @@ class Vocabulary:
     words: int
     ends: int
 
+    @property
+    def place_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.codes))
+
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.codes):
             return np.zeros(len(codes), np.int64), np.zeros(len(codes), dtype=bool)
@@ -39,14 +43,11 @@ class Vocabulary:
         return at, self.codes[at] == codes
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 class GatedModel:
     """A minimal gated recurrent unit over word classes, with a softmax over the next class.
 
     state = (1 - z) * state + z * candidate; gate z and candidate see the last class and the state.
+    Texts are columns of every matrix, so that numpy works along rows of many texts, not of a few units.
     """
 
     def __init__(self, weights: np.ndarray | None = None):
@@ -57,16 +58,27 @@ class GatedModel:
         self.weights = weights.astype(np.float32)
         parts = np.split(self.weights, np.cumsum(sizes)[:-1])
         self.w_in, self.w_state, self.w_out, self.b_out = (p.reshape(s) for p, s in zip(parts, shapes))
+        self.by_class = np.ascontiguousarray(self.w_in.T)
 
     def step(self, last: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        drive = self.w_in[last] + state @ self.w_state
-        gate, candidate = _sigmoid(drive[:, :HIDDEN]), np.tanh(drive[:, HIDDEN:])
-        return state + gate * (candidate - state), gate, candidate
-
-    def log_softmax(self, state: np.ndarray) -> np.ndarray:
-        logits = state @ self.w_out + self.b_out
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        drive = self.w_state.T @ state
+        drive += np.take(self.by_class, last, axis=1, mode="clip")
+        drive[:HIDDEN] *= 0.5
+        np.tanh(drive, out=drive)
+        gate, candidate = drive[:HIDDEN], drive[HIDDEN:]
+        gate *= 0.5  # half a hyperbolic tangent of half the drive, and a half: the logistic function
+        gate += 0.5
+        after = candidate - state
+        after *= gate
+        after += state
+        return after, gate, candidate
+
+    def odds(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logits of the next class, less the largest of each text, and their exponentials."""
+        logits = self.w_out.T @ state
+        logits += self.b_out.T
+        logits -= logits.max(axis=0)
+        return logits, np.exp(logits)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, valid: np.ndarray):
         """Back-propagation through one window (steps x texts); returns the gradient and the state after it."""
@@ -75,19 +87,23 @@ class GatedModel:
             after, gate, candidate = self.step(last, state)
             kept.append((state, after, gate, candidate))
             state = after
-        back = np.zeros_like(state)
+        back, texts, classes = np.zeros_like(state), np.arange(state.shape[1]), np.arange(CLASSES)[:, None]
+        drive = np.empty((2 * HIDDEN, len(texts)), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
             before, after, gate, candidate = kept[t]
-            error = np.exp(self.log_softmax(after))
-            error[np.arange(len(error)), targets[t]] -= 1
-            error *= valid[t][:, None]
-            grads[2] += after.T @ error
-            grads[3] += error.sum(axis=0)
-            back = back + error @ self.w_out.T
-            drive = np.concatenate([back * (candidate - before) * gate * (1 - gate), back * gate * (1 - candidate**2)], axis=1)
-            grads[0] += (np.arange(CLASSES)[:, None] == inputs[t]).astype(np.float32) @ drive
-            grads[1] += before.T @ drive
-            back = back * (1 - gate) + drive @ self.w_state.T
+            _, error = self.odds(after)
+            error *= valid[t] / error.sum(axis=0)
+            error[targets[t], texts] -= valid[t]
+            grads[2] += after @ error.T
+            grads[3] += error.sum(axis=1)
+            back += self.w_out @ error
+            through = back * gate
+            back -= through
+            drive[:HIDDEN] = through * (candidate - before) * (1 - gate)
+            drive[HIDDEN:] = through * (1 - candidate * candidate)
+            grads[0] += (classes == inputs[t]).astype(np.float32) @ drive.T
+            grads[1] += before @ drive.T
+            back += self.w_state @ drive
         return np.concatenate([g.ravel() for g in grads]) / max(1.0, float(valid.sum())), state
 
 
@@ -115,11 +131,11 @@ def _train_on(model: GatedModel, groups: Iterator[tuple[np.ndarray, Iterator[np.
     weights, square, seen = model.weights.copy(), np.full_like(model.weights, 1e-6), 0
     for texts, windows in groups:
         live = GatedModel(weights)
-        state = np.zeros((len(texts), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(texts)), np.float32)
         previous = np.full((1, len(texts)), END)
         for targets in windows:
             width = targets.shape[1]
-            state = state[:width]
+            state = state[:, :width]
             inputs = np.concatenate([previous[:, :width], targets[:-1]])
             gradient, state = live.gradient(np.maximum(inputs, 0), np.maximum(targets, 0), state, (targets >= 0).astype(np.float32))
             square = 0.99 * square + 0.01 * gradient**2
@@ -131,12 +147,13 @@ def _train_on(model: GatedModel, groups: Iterator[tuple[np.ndarray, Iterator[np.
 
 def _score_classes(model: GatedModel, texts: int, windows: Iterator[np.ndarray]) -> np.ndarray:
     """Natural log-probability of each column's classes, with the state carried through the whole text."""
-    total, state, last = np.zeros(texts), np.zeros((texts, HIDDEN), np.float32), np.full(texts, END)
+    total, state, last = np.zeros(texts), np.zeros((HIDDEN, texts), np.float32), np.full(texts, END)
     for now in (step for window in windows for step in window):
         width = int((now >= 0).sum())
         now = now[:width]
-        state, _, _ = model.step(last[:width], state[:width])
-        total[:width] += model.log_softmax(state)[np.arange(width), now]
+        state, _, _ = model.step(last[:width], state[:, :width])
+        logits, odds = model.odds(state)
+        total[:width] += logits[now, np.arange(width)] - np.log(odds.sum(axis=0))
         last = now
     return total
 
@@ -156,7 +173,29 @@ def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return np.concatenate([c for c, _ in parts] or [np.zeros(0, np.int8)]), np.concatenate([*starts, before[-1:]]).astype(np.int64)
 
 
-def _topics(text: DataFrame, vocabulary: Vocabulary, rounds: int = 4) -> np.ndarray:
+def _encode(text: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each text as the places of its words in the vocabulary, its length for all rarer ones; hashed once, to be read many times."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
+            codes, first = word_codes(batch["text"])
+            at, frequent = vocabulary.look_up(codes)
+            places = np.where(frequent, at, len(vocabulary.codes)).astype(vocabulary.place_type)
+            whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int64) * places.itemsize), pa.py_buffer(places)])
+            yield pa.RecordBatch.from_arrays([whole.cast(pa.binary())], names=["places"])
+
+    return checkpoint(text.mapInArrow(encode, "places binary"))
+
+
+def _places(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all words of encoded texts, and the index of each text's first word, with the end appended."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return whole[at[0] : at[-1]].view(vocabulary.place_type), (at - at[0]) // vocabulary.place_type.itemsize
+
+
+def _topics(encoded: DataFrame, vocabulary: Vocabulary, rounds: int = 4) -> np.ndarray:
     """Topic of each frequent word: a mixture of unigrams fitted to all texts by expectation maximisation.
 
     Words first lean to topics by their codes, so that texts with the same words begin alike in every task.
@@ -166,10 +205,10 @@ def _topics(text: DataFrame, vocabulary: Vocabulary, rounds: int = 4) -> np.ndar
     def weigh(logs: np.ndarray):
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((TOPICS, len(vocabulary.codes)))
-            for batch in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
-                codes, first = word_codes(batch["text"])
-                at, frequent = vocabulary.look_up(codes)
-                words, sizes = at[frequent], np.diff(np.concatenate([[0], np.cumsum(frequent)])[first])
+            for batch in (part for whole in batches for part in slices(whole, "places")):
+                places, first = _places(batch["places"], vocabulary)
+                frequent = places < len(vocabulary.codes)
+                words, sizes = places[frequent].astype(np.int64), np.diff(np.concatenate([[0], np.cumsum(frequent)])[first])
                 sizes = sizes[sizes > 0]
                 if not len(sizes):
                     continue
@@ -187,7 +226,7 @@ def _topics(text: DataFrame, vocabulary: Vocabulary, rounds: int = 4) -> np.ndar
     names = [f"t{k}" for k in range(TOPICS)]
     for _ in range(rounds if len(vocabulary.codes) else 0):
         logs = np.ascontiguousarray(np.log((table + 0.01) / (table + 0.01).sum(axis=0)).T)
-        found = (text.mapInArrow(weigh(logs), "i long, " + ", ".join(f"{n} double" for n in names))
+        found = (encoded.mapInArrow(weigh(logs), "i long, " + ", ".join(f"{n} double" for n in names))
                  .groupBy("i").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
         table = np.zeros_like(table)
         table[found["i"].to_numpy(np.int64)] = found[names].to_numpy()
@@ -221,8 +260,8 @@ def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6) -> t
     vocabulary = Vocabulary(codes, times, np.zeros(len(codes), np.int64), np.zeros(CLASSES), totals["n"] + rows,
                             totals["v"] + (rows > 0), rows)
 
-    text = docs.select(F.col("text").cast("string").alias("text"))
-    topics = _topics(text, vocabulary)
+    encoded = _encode(docs.select(F.col("text").cast("string").alias("text")), vocabulary)
+    topics = _topics(encoded, vocabulary)
     rank = np.empty(len(codes), np.int64)
     rank[np.argsort(-times, kind="stable")] = np.arange(len(codes))
     mass = np.cumsum(times[np.argsort(rank)])[rank] / max(1, times.sum())
@@ -230,13 +269,15 @@ def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6) -> t
     vocabulary.class_totals = np.bincount(vocabulary.classes, times, CLASSES)
     vocabulary.class_totals[RARE] = totals["n"] - times.sum() + totals["v"] - len(codes) + 1  # add-one, with one unknown word
 
+    class_of = np.append(vocabulary.classes, RARE).astype(np.int8)
+
     def fit(start: np.ndarray | None, rate: float):
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, seen = GatedModel(start), 0
             for batch in batches:
-                parts = [_classes(vocabulary, part["text"])[:2] for part in slices(batch, "text")]
-                classes, first = _joined(parts)
-                model, n = _train_on(model, _side_by_side(classes, first), rate)
+                places, first = _places(batch["places"], vocabulary)
+                classes = np.insert(class_of[places], first[1:], END)
+                model, n = _train_on(model, _side_by_side(classes, first + np.arange(len(first))), rate)
                 seen += n
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(model.weights)), pa.int32()), pa.array(model.weights * float(seen), pa.float64()),
@@ -244,7 +285,7 @@ def train(docs: DataFrame, counts: DataFrame, frequent_share: float = 5e-6) -> t
         return part
 
     def averaged(start: np.ndarray | None, rate: float) -> np.ndarray | None:
-        found = (text.mapInArrow(fit(start, rate), "i int, weighted double, seen double").groupBy("i")
+        found = (encoded.mapInArrow(fit(start, rate), "i int, weighted double, seen double").groupBy("i")
                  .agg((F.sum("weighted") / F.sum("seen")).alias("w")).toPandas().sort_values("i"))
         return found["w"].to_numpy() if len(found) else start
 

@@ -11,11 +11,13 @@ from itertools import combinations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanbook.llm import decontaminate, exact, fluency, language, licences, near, packing, toxicity, urls, warc
+from loanbook.llm.wordcodes import word_codes
 
 DOCS = "doc_id long, text string, row string, text_key string, key string"  # the last three are extra columns with names used inside
 
@@ -207,6 +209,16 @@ def test_recurrent_model_learns_from_every_text(spark):
     assert (words.classes == others.classes).all() and np.allclose(model.weights, other.weights, atol=1e-5)
 
 
+def test_texts_are_encoded_once_for_all_passes(spark):
+    codes = np.sort(word_codes(pa.array(["a b c"]))[0])
+    words = fluency.Vocabulary(codes, np.ones(3), np.zeros(3, np.int64), np.zeros(fluency.CLASSES), 3, 3, 1)
+    texts = ["B a  unheard", None, "", "c c"]
+    encoded = fluency._encode(docs(spark, texts).select("text").coalesce(1), words).toArrow()["places"].combine_chunks()
+    places, first = fluency._places(encoded, words)
+    a, b, c = (int(np.searchsorted(codes, word_codes(pa.array([w]))[0][0])) for w in "abc")
+    assert places.tolist() == [b, a, 3, c, c] and first.tolist() == [0, 3, 3, 3, 5]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 100_000, "\r\n\r\n"]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
